@@ -63,7 +63,7 @@ def parse_feed_timestamp_sql(x: str) -> str:
     parts = f"regexp_extract_all({x}, {lit(r'(\d+)')}, 1)"
 
     def part(i: int) -> str:
-        return f"CAST(element_at({parts}, {i}) AS INT)"
+        return f"CAST(try_element_at({parts}, {i}) AS INT)"
 
     hour12, minute, second = part(4), part(5), part(6)
     hour24 = f"(({hour12} % 12) + CASE WHEN upper(substring({x}, -2, 2)) = 'PM' THEN 12 ELSE 0 END)"

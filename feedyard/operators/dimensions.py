@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.functions.coerce import leading_integer
+from feedyard.functions.coerce import leading_integer_sql
 from feedyard.functions.text import (
     advertiser_table_name,
     clean_match_text_sql,
@@ -106,18 +106,19 @@ def match_rows_long(match_lines: DataFrame) -> DataFrame:
         "line_no",
         F.posexplode(F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("v"))).alias("pos", "cell"),
     )
-    name = F.col("cell.h")
-    raw = F.col("cell.v")
-    return cells.select(
+    value = (
+        "CASE WHEN startswith(cell.h, 'ID') THEN "
+        f"CAST({leading_integer_sql('cell.v', INT32[0], INT32[1], 'BIGINT')} AS STRING) "
+        f"ELSE substring(cell.v, 1, {TEXT_WIDTH}) END"
+    )
+    return cells.selectExpr(
         "table_name",
         "file_name",
         "line_no",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        name.alias("column_name"),
-        F.when(name.startswith("ID"), F.lit("int")).otherwise(F.lit("string")).alias("column_type"),
-        F.when(name.startswith("ID"), leading_integer(raw, INT32[0], INT32[1], "bigint").cast("string"))
-        .otherwise(F.substring(raw, 1, TEXT_WIDTH))
-        .alias("value"),
+        "CAST(pos + 1 AS INT) AS position",
+        "cell.h AS column_name",
+        "CASE WHEN startswith(cell.h, 'ID') THEN 'int' ELSE 'string' END AS column_type",
+        f"{value} AS value",
     )
 
 

@@ -92,7 +92,7 @@ def parse_feed(
     # Stage 1: the raw field of every stored column (null when absent), computed once.
     raw = [
         f"CASE WHEN {ident('__p_' + n)} > 0 AND {ident('__p_' + n)} <= size(__fields) "
-        f"THEN element_at(__fields, {ident('__p_' + n)}) END AS {ident('__r_' + n)}"
+        f"THEN try_element_at(__fields, {ident('__p_' + n)}) END AS {ident('__r_' + n)}"
         for n in names
     ]
     staged = joined.selectExpr(
