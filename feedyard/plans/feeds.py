@@ -41,3 +41,104 @@ def daily_advertiser_events(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("EventTypeID") == 2, 1)).alias("clicks"),
         F.count(F.when(~F.col("EventTypeID").isin(1, 2), 1)).alias("other_events"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the Standard parse and the raw-feed daily counts, written
+# independently of the Spark expressions above, over tables registered under their names.
+
+_STD_INTS = {
+    "EventTypeID": (-128, 127, "TINYINT"),
+    "CampaignID": (-8388608, 8388607, "INTEGER"),
+    "SiteID": (-2147483648, 2147483647, "INTEGER"),
+    "EntityID": (-2147483648, 2147483647, "INTEGER"),
+    "PlacementID": (-2147483648, 2147483647, "INTEGER"),
+    "AdvertiserID": (-8388608, 8388607, "INTEGER"),
+}
+
+
+def _duck_int(v: str, lo: int, hi: int, t: str) -> str:
+    prefix = f"trim(regexp_extract({v}, '^\\s*[+-]?[0-9]*([.][0-9]?)?', 0))"
+    return f"CAST(coalesce(least(greatest(round(TRY_CAST({prefix} AS DOUBLE)), {lo}), {hi}), 0) AS {t})"
+
+
+def _duck_parse_standard() -> str:
+    names = STANDARD.names
+    raw = ",\n       ".join(
+        f"CASE WHEN list_position(header, '{n}') > 0 AND list_position(header, '{n}') <= len(fields) "
+        f"THEN fields[list_position(header, '{n}')] END AS r_{n}"
+        for n in names
+    )
+    parts = "regexp_extract_all(r_EventDate, '[0-9]+')"
+    ts = (
+        f"CASE WHEN regexp_full_match(r_EventDate, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}} [AaPp][Mm]') "
+        f"AND CAST({parts}[4] AS INT) BETWEEN 1 AND 12 AND CAST({parts}[5] AS INT) < 60 AND CAST({parts}[6] AS INT) < 60 "
+        f"THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', CAST({parts}[3] AS INT), CAST({parts}[1] AS INT), "
+        f"CAST({parts}[2] AS INT), CAST({parts}[4] AS INT) % 12 + CASE WHEN upper(right(r_EventDate, 2)) = 'PM' THEN 12 ELSE 0 END, "
+        f"CAST({parts}[5] AS INT), CAST({parts}[6] AS INT)) AS TIMESTAMP) END"
+    )
+    ints = {n: _duck_int(f"r_{n}", *v) for n, v in _STD_INTS.items()}
+    missing = " OR ".join(f"r_{n} IS NULL" for n in names)
+    return f"""
+WITH f AS (
+  SELECT * FROM feed_lines
+  WHERE NOT (suffix(file_name, 'done') OR file_name = 'info' OR contains(file_name, 'test'))
+    AND NOT contains(file_name, 'Match') AND contains(file_name, 'Standard')),
+h AS (
+  SELECT file_name, string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', ''), ',') AS header
+  FROM f WHERE line_no = 0),
+d AS (
+  SELECT f.file_name, f.line_no, string_split(replace(regexp_replace(f.line, '\\r$', ''), '''', ''), ',') AS fields, h.header
+  FROM f JOIN h USING (file_name) WHERE f.line_no > 0),
+r AS (
+  SELECT file_name, line_no, len(fields) > len(header) AS too_many,
+       {raw}
+  FROM d),
+t AS (
+  SELECT *, {ts} AS EventDate,
+         coalesce(regexp_full_match(r_AdvertiserID, '\\s*[+-]?[0-9]+\\s*'), false) AS adv_ok,
+         ({missing}) AS missing
+  FROM r)
+SELECT file_name, line_no, left(r_UserID, 36) AS UserID, left(r_EventID, 36) AS EventID,
+       {ints['EventTypeID']} AS EventTypeID, EventDate, {ints['CampaignID']} AS CampaignID,
+       {ints['SiteID']} AS SiteID, {ints['EntityID']} AS EntityID, {ints['PlacementID']} AS PlacementID,
+       left(r_IP, 16) AS IP, {ints['AdvertiserID']} AS AdvertiserID,
+       left(regexp_extract(r_Referrer, '^[^?;]*', 0), 255) AS Referrer, CAST(EventDate AS DATE) AS event_date
+FROM t WHERE NOT too_many AND NOT missing AND EventDate IS NOT NULL AND adv_ok
+"""
+
+
+PARSE_STANDARD_LINES_SQL = _duck_parse_standard()
+
+DAILY_ADVERTISER_EVENTS_SQL = f"""
+WITH p AS ({PARSE_STANDARD_LINES_SQL}),
+m AS (
+  SELECT file_name, line_no, string_split(replace(replace(replace(replace(regexp_replace(line, '\\r$', ''),
+         '\\x{{FEFF}}', ''), chr(65279), ''), '"', ''), chr(8482), ''), ',') AS fields
+  FROM match_lines
+  WHERE prefix(file_name, 'MM') AND NOT contains(file_name, 'CityMatchFile') AND contains(file_name, 'Match')
+    AND NOT (suffix(file_name, 'done') OR contains(file_name, 'test'))
+    AND regexp_replace(replace(file_name, 'MM_CLD_Match_', ''), 'Match[fF]ile.*', '') = 'Advertisers'),
+mh AS (SELECT file_name, fields AS header FROM m WHERE line_no = 0),
+md AS (SELECT m.file_name, m.line_no, m.fields, mh.header FROM m JOIN mh USING (file_name) WHERE m.line_no > 0),
+ok AS (SELECT file_name FROM md GROUP BY 1 HAVING bool_and(len(fields) = len(header))),
+a AS (
+  SELECT TRY_CAST(trim(fields[list_position(header, 'AdvertiserID')]) AS INTEGER) AS AdvertiserID,
+         left(fields[list_position(header, 'AdvertiserName')], 255) AS name, file_name, line_no
+  FROM md WHERE file_name IN (SELECT file_name FROM ok)
+    AND regexp_full_match(trim(fields[list_position(header, 'AdvertiserID')]), '[+-]?[0-9]+')),
+amap AS (SELECT AdvertiserID, 'Std_' || replace(arg_max(name, (file_name, line_no)), ' ', '_') AS advertiser_table
+         FROM a WHERE AdvertiserID IS NOT NULL GROUP BY 1),
+routed AS (
+  SELECT p.*, coalesce(amap.advertiser_table,
+                       (SELECT advertiser_table FROM amap WHERE AdvertiserID = 0), 'Std_Unknown') AS advertiser_table
+  FROM p LEFT JOIN amap USING (AdvertiserID)),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY advertiser_table, lower(rtrim(EventID)), EventDate
+                               ORDER BY file_name, line_no) AS rn
+  FROM routed)
+SELECT advertiser_table, event_date,
+       count(*) FILTER (WHERE EventTypeID = 1) AS impressions,
+       count(*) FILTER (WHERE EventTypeID = 2) AS clicks,
+       count(*) FILTER (WHERE EventTypeID NOT IN (1, 2)) AS other_events
+FROM firsts WHERE rn = 1 GROUP BY 1, 2
+"""

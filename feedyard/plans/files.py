@@ -146,3 +146,48 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
         "filter(header, c -> NOT array_contains(req, c)) AS extra_columns",
         "filter(header, c -> array_contains(req, c)) <> filter(req, c -> array_contains(header, c)) AS reordered",
     )
+
+
+# Reference SQL (DuckDB dialect) for the listing jobs, over tables registered under their names.
+
+_KIND_SQL = """CASE WHEN suffix(file_name, 'done') OR file_name = 'info' OR contains(file_name, 'test') THEN NULL
+            WHEN contains(file_name, 'Match') THEN 'Match' WHEN contains(file_name, 'Standard') THEN 'Standard'
+            WHEN contains(file_name, 'Rich') THEN 'Rich' WHEN contains(file_name, 'Conversion') THEN 'Conversion' END"""
+_LOADABLE_SQL = """coalesce(kind IS NOT NULL AND (suffix(file_name, 'zip')
+            OR (kind = 'Match' AND prefix(file_name, 'MM') AND NOT contains(file_name, 'CityMatchFile'))
+            OR kind = 'Standard' OR (kind IN ('Rich', 'Conversion') AND suffix(file_name, 'csv'))), false)"""
+_DATE_SQL = """TRY_CAST(try_strptime('20' || CASE
+              WHEN regexp_matches(replace(replace(file_name, '.csv', ''), '.zip', ''), '_[0-9]{6}$')
+                THEN right(replace(replace(file_name, '.csv', ''), '.zip', ''), 6)
+              WHEN regexp_matches(replace(replace(file_name, '.csv', ''), '.zip', ''), '[0-9]{6}_[0-9]{2}$')
+                THEN left(right(replace(replace(file_name, '.csv', ''), '.zip', ''), 9), 6) END, '%Y%m%d') AS DATE)"""
+
+CLASSIFY_FEED_FILES_SQL = f"""
+WITH k AS (SELECT path, file_name, {_KIND_SQL} AS kind FROM landing_files)
+SELECT path, file_name, kind, {_LOADABLE_SQL} AS loadable FROM k
+"""
+
+PENDING_FEED_FILES_SQL = f"""
+WITH k AS (SELECT path, file_name, {_KIND_SQL} AS kind FROM landing_files)
+SELECT path, file_name, kind FROM k
+WHERE {_LOADABLE_SQL} AND file_name NOT IN (SELECT filename FROM processed_files)
+"""
+
+FEED_FILE_DATES_SQL = f"SELECT path, file_name, {_DATE_SQL} AS file_date FROM landing_files"
+
+EXPIRED_FEED_FILES_SQL = f"""
+SELECT path, file_name, file_date FROM (SELECT path, file_name, {_DATE_SQL} AS file_date FROM landing_files)
+WHERE file_date < DATE '2026-07-05'
+"""
+
+LANDING_DAILY_VOLUME_SQL = f"""
+WITH k AS (SELECT *, {_KIND_SQL} AS kind, {_DATE_SQL} AS file_date FROM landing_files)
+SELECT file_date, kind, count(*) AS files, sum(length) AS bytes, count(*) FILTER (WHERE length = 0) AS empty_files,
+       max(modified) AS last_modified
+FROM k WHERE file_date IS NOT NULL AND kind IS NOT NULL GROUP BY 1, 2
+"""
+
+CHANGED_LEDGERED_FILES_SQL = """
+SELECT l.path, l.file_name, l.modified, p.ts AS recorded
+FROM landing_files l JOIN processed_files p ON p.filename = l.file_name WHERE l.modified > p.ts
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.plans.files import AS_OF, RETENTION_DAYS, expired_files
+from feedyard.plans.files import AS_OF, EXPIRED_FEED_FILES_SQL, RETENTION_DAYS, expired_files
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.warehouse import Warehouse
@@ -58,3 +58,17 @@ def run_cleanup(wh: Warehouse, landing: DataFrame, as_of: dt.date = AS_OF, days:
     items = cleanup_items(wh.facts("std_events"), landing, as_of, days).checkpoint()
     wh.mark_retention("std_events", keep_from(as_of, days), as_of)
     return items
+
+
+# Reference SQL (DuckDB dialect) for the retention run at as_of 2027-01-01 with 180 days.
+
+EXPIRE_PARTITIONS_SQL = """
+SELECT event_date, count(*) AS rows FROM std_events WHERE event_date < DATE '2026-07-04' GROUP BY 1
+"""
+
+CLEANUP_JOB_SQL = f"""
+SELECT 'partition' AS item_kind, strftime(event_date, '%Y-%m-%d') AS item
+FROM std_events WHERE event_date < DATE '2026-07-04' GROUP BY event_date
+UNION ALL
+SELECT 'file' AS item_kind, path AS item FROM ({EXPIRED_FEED_FILES_SQL})
+"""

@@ -337,3 +337,159 @@ def enrich_standard_names(spark: SparkSession, folder: str) -> DataFrame:
         dim = bounded_broadcast(dim, size_expr).withColumnRenamed("id_value", f"__id_{table}")
         out = out.join(dim, out[id_col].cast("string") == dim[f"__id_{table}"], "left")
     return out.select("advertiser_table", "EventID", "EventDate", "CampaignName", "SiteName", "PlacementName", "AdName", "AdFormat")
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over tables registered
+# under their own names.  Tests compare the jobs above with these.
+
+STANDARD_VIEW_SQL = """
+SELECT UserID, EventID, EventTypeID, EventDate, CampaignID, SiteID, EntityID, PlacementID, IP, AdvertiserID, Referrer
+FROM std_events
+"""
+
+STORED_DAILY_COUNTS_SQL = """
+SELECT advertiser_table, event_date,
+       count(*) FILTER (WHERE EventTypeID = 1) AS impressions,
+       count(*) FILTER (WHERE EventTypeID = 2) AS clicks,
+       count(*) FILTER (WHERE EventTypeID NOT IN (1, 2)) AS other_events,
+       count(DISTINCT UserID) AS users
+FROM std_events GROUP BY advertiser_table, event_date
+"""
+
+CAMPAIGN_REACH_DAILY_SQL = """
+SELECT CampaignID, event_date, count(*) AS impressions, count(DISTINCT UserID) AS reach,
+       count(*)::DOUBLE / count(DISTINCT UserID) AS frequency
+FROM std_events WHERE EventTypeID = 1 GROUP BY CampaignID, event_date
+"""
+
+FREQUENCY_DISTRIBUTION_SQL = """
+SELECT advertiser_table, n AS impressions, count(*) AS users
+FROM (SELECT advertiser_table, UserID, count(*) AS n FROM std_events WHERE EventTypeID = 1 GROUP BY 1, 2)
+GROUP BY 1, 2
+"""
+
+HIGH_FREQUENCY_USERS_SQL = """
+SELECT UserID, date_trunc('hour', EventDate) AS hour, count(*) AS events,
+       count(*) FILTER (WHERE EventTypeID = 2) AS clicks,
+       count(DISTINCT AdvertiserID) AS advertisers, count(DISTINCT IP) AS ips
+FROM std_events GROUP BY 1, 2 HAVING count(*) >= 50
+"""
+
+USER_SESSIONS_SQL = """
+WITH e AS (
+  SELECT UserID, EventDate, EventTypeID, AdvertiserID,
+         CASE WHEN lag(EventDate) OVER w IS NULL
+                OR date_diff('second', lag(EventDate) OVER w, EventDate) > 1800 THEN 1 ELSE 0 END AS starts
+  FROM std_events WINDOW w AS (PARTITION BY UserID ORDER BY EventDate)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY UserID ORDER BY EventDate, starts DESC ROWS UNBOUNDED PRECEDING) AS sid FROM e)
+SELECT UserID, min(EventDate) AS session_start, max(EventDate) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE EventTypeID = 2) AS clicks, count(DISTINCT AdvertiserID) AS advertisers
+FROM s GROUP BY UserID, sid
+"""
+
+NEW_VS_RETURNING_USERS_SQL = """
+WITH d AS (SELECT DISTINCT AdvertiserID, UserID, event_date FROM std_events),
+f AS (SELECT AdvertiserID, UserID, min(event_date) AS first_day FROM d GROUP BY 1, 2)
+SELECT d.AdvertiserID, d.event_date, count(*) AS users,
+       count(*) FILTER (WHERE d.event_date = f.first_day) AS new_users,
+       count(*) FILTER (WHERE d.event_date <> f.first_day) AS returning_users
+FROM d JOIN f USING (AdvertiserID, UserID) GROUP BY 1, 2
+"""
+
+AUDIENCE_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT AdvertiserID, UserID FROM std_events
+           WHERE UserID <> '00000000-0000-0000-0000-000000000000'),
+t AS (SELECT AdvertiserID, count(*) AS users FROM p GROUP BY 1)
+SELECT a.AdvertiserID AS advertiser_a, b.AdvertiserID AS advertiser_b, count(*) AS shared_users,
+       any_value(ta.users) AS users_a, any_value(tb.users) AS users_b
+FROM p a JOIN p b ON a.UserID = b.UserID AND a.AdvertiserID < b.AdvertiserID
+JOIN t ta ON ta.AdvertiserID = a.AdvertiserID JOIN t tb ON tb.AdvertiserID = b.AdvertiserID
+GROUP BY 1, 2
+"""
+
+SHARED_IP_USERS_SQL = """
+SELECT IP, event_date, count(DISTINCT UserID) AS users, count(*) AS events
+FROM std_events GROUP BY 1, 2 HAVING count(DISTINCT UserID) >= 20
+"""
+
+LAST_TOUCH_ATTRIBUTION_SQL = """
+WITH m AS (
+  SELECT c.ConversionID, s.EventID, s.EventDate, s.EventTypeID, s.EntityID,
+         row_number() OVER (PARTITION BY c.ConversionID
+                            ORDER BY s.EventDate DESC, s.EventTypeID DESC, s.EventID, s.advertiser_table) AS rn
+  FROM conv_events c JOIN std_events s
+    ON s.UserID = c.UserID AND s.AdvertiserID = c.AdvertiserID AND s.EventDate <= c.ConversionDate)
+SELECT c.ConversionID, m.EventID AS touch_event_id, m.EventDate AS touch_date, m.EventTypeID AS touch_type,
+       m.EntityID AS touch_entity,
+       CASE WHEN m.ConversionID IS NULL THEN NULL
+            ELSE coalesce(CAST(m.EntityID AS VARCHAR) = c.WinnerEntityID, false) END AS matches_winner
+FROM conv_events c LEFT JOIN m ON m.ConversionID = c.ConversionID AND m.rn = 1
+"""
+
+CONVERSION_PATHS_SQL = """
+SELECT c.ConversionID,
+       count(s.EventID) FILTER (WHERE s.EventTypeID = 1) AS impressions,
+       count(s.EventID) FILTER (WHERE s.EventTypeID = 2) AS clicks,
+       min(s.EventDate) AS first_touch
+FROM conv_events c LEFT JOIN std_events s
+  ON s.UserID = c.UserID AND s.AdvertiserID = c.AdvertiserID
+ AND s.EventDate BETWEEN c.ConversionDate - INTERVAL 30 DAY AND c.ConversionDate
+GROUP BY c.ConversionID
+"""
+
+CONVERSION_RATE_BY_CAMPAIGN_SQL = """
+WITH k AS (SELECT CampaignID, count(*) AS clicks FROM std_events WHERE EventTypeID = 2 GROUP BY 1),
+v AS (SELECT TRY_CAST(trim(CampaignID) AS INTEGER) AS CampaignID, count(*) AS conversions FROM conv_events
+      WHERE regexp_full_match(trim(CampaignID), '[+-]?[0-9]+') AND TRY_CAST(trim(CampaignID) AS INTEGER) IS NOT NULL
+      GROUP BY 1)
+SELECT coalesce(k.CampaignID, v.CampaignID) AS CampaignID, coalesce(clicks, 0) AS clicks,
+       coalesce(conversions, 0) AS conversions,
+       CASE WHEN coalesce(clicks, 0) = 0 THEN NULL ELSE coalesce(conversions, 0)::DOUBLE / clicks END AS conversion_rate
+FROM k FULL OUTER JOIN v ON k.CampaignID = v.CampaignID
+"""
+
+RICH_IMPRESSION_LINK_SQL = """
+WITH k AS (SELECT DISTINCT UserID, lower(rtrim(EventID)) AS e FROM std_events)
+SELECT r.AdvertiserID, count(*) AS interactions, count(k.e) AS linked, count(k.e)::DOUBLE / count(*) AS link_rate
+FROM rich_events r LEFT JOIN k ON k.UserID = r.UserID AND k.e = lower(rtrim(r.EventID))
+GROUP BY 1
+"""
+
+CAMPAIGN_SITE_DAILY_SQL = """
+SELECT CampaignID, SiteID, event_date,
+       count(*) FILTER (WHERE EventTypeID = 1) AS impressions, count(*) FILTER (WHERE EventTypeID = 2) AS clicks,
+       CASE WHEN count(*) FILTER (WHERE EventTypeID = 1) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE EventTypeID = 2))::DOUBLE / count(*) FILTER (WHERE EventTypeID = 1) END AS ctr
+FROM std_events GROUP BY 1, 2, 3
+"""
+
+CONVERSION_REVENUE_DAILY_SQL = """
+SELECT AdvertiserID, CAST(ConversionDate AS DATE) AS conversion_date, count(*) AS conversions,
+       sum(Revenue) AS revenue, sum(Quantity) AS quantity, count(DISTINCT UserID) AS users
+FROM conv_events GROUP BY 1, 2
+"""
+
+RICH_ENGAGEMENT_DAILY_SQL = """
+SELECT AdvertiserID, CAST(InteractionDate AS DATE) AS interaction_date, EventTypeID, count(*) AS interactions,
+       count(DISTINCT UserID) AS users,
+       sum(CASE WHEN regexp_full_match(trim(InteractionDuration), '[0-9]+([.][0-9]+)?')
+                THEN CAST(trim(InteractionDuration) AS DOUBLE) END) AS duration_seconds
+FROM rich_events GROUP BY 1, 2, 3
+"""
+
+VIDEO_ASSET_ENGAGEMENT_SQL = """
+SELECT VideoAssetID, count(*) AS interactions, count(DISTINCT UserID) AS users,
+       count(DISTINCT AdvertiserID) AS advertisers,
+       sum(CASE WHEN regexp_full_match(trim(InteractionDuration), '[0-9]+([.][0-9]+)?')
+                THEN CAST(trim(InteractionDuration) AS DOUBLE) END) AS duration_seconds,
+       min(InteractionDate) AS first_seen, max(InteractionDate) AS last_seen
+FROM rich_events WHERE VideoAssetID IS NOT NULL AND VideoAssetID <> '' GROUP BY 1
+"""
+
+TOP_REFERRER_HOSTS_SQL = """
+WITH h AS (SELECT advertiser_table, lower(regexp_extract(Referrer, '://([^/#]*)', 1)) AS host
+           FROM std_events WHERE contains(Referrer, '://')),
+g AS (SELECT advertiser_table, host, count(*) AS events FROM h WHERE host <> '' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY advertiser_table ORDER BY events DESC, host) AS rank FROM g)
+SELECT advertiser_table, CAST(rank AS INTEGER) AS rank, host, events FROM r WHERE rank <= 10
+"""
