@@ -29,8 +29,9 @@ def leading_integer_sql(x: str, lo: int, hi: int, dtype: str) -> str:
     wherever it lies inside the clamp range.
     """
     prefix = f"trim(regexp_extract({x}, {lit(INT_PREFIX)}, 0))"
-    v = f"round(try_cast({prefix} AS DOUBLE), 0)"
-    return f"CAST(coalesce(least(greatest({v}, {float(lo)}D), {float(hi)}D), 0D) AS {dtype})"
+    # empty or sign-only text has no number: 0, before clamping (greatest/least skip nulls)
+    v = f"coalesce(round(try_cast({prefix} AS DOUBLE), 0), 0D)"
+    return f"CAST(least(greatest({v}, {float(lo)}D), {float(hi)}D) AS {dtype})"
 
 
 def leading_decimal_sql(x: str, precision: int = 19, scale: int = 4) -> str:

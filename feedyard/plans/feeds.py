@@ -58,7 +58,7 @@ _STD_INTS = {
 
 def _duck_int(v: str, lo: int, hi: int, t: str) -> str:
     prefix = f"trim(regexp_extract({v}, '^\\s*[+-]?[0-9]*([.][0-9]?)?', 0))"
-    return f"CAST(coalesce(least(greatest(round(TRY_CAST({prefix} AS DOUBLE)), {lo}), {hi}), 0) AS {t})"
+    return f"CAST(least(greatest(coalesce(round(TRY_CAST({prefix} AS DOUBLE)), 0), {lo}), {hi}) AS {t})"
 
 
 def _duck_parse_standard() -> str:
