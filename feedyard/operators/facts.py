@@ -104,9 +104,13 @@ def standard_parsed(feed_lines: DataFrame) -> DataFrame:
     return parse_feed(files_of_kind(feed_lines, "Standard"), STANDARD)
 
 
-def standard_rows(feed_lines: DataFrame, amap: DataFrame) -> DataFrame:
-    """Valid Standard rows routed to their advertiser table, before de-duplication."""
-    rows = valid_rows(standard_parsed(feed_lines), STANDARD)
+def standard_rows(feed_lines: DataFrame, amap: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Valid Standard rows routed to their advertiser table, before de-duplication.
+
+    `parsed` may carry an already parsed (and staged) Standard frame to reuse.
+    """
+    parsed = parsed if parsed is not None else standard_parsed(feed_lines)
+    rows = valid_rows(parsed, STANDARD)
     return route_by_advertiser(rows, amap).withColumn("event_date", F.to_date("EventDate"))
 
 
@@ -118,9 +122,14 @@ def new_standard_rows(routed: DataFrame, stored: DataFrame | None) -> DataFrame:
     return first.select(*STANDARD_OUTPUT)
 
 
-def kind_rows(feed_lines: DataFrame, kind: FeedKind) -> DataFrame:
+def parsed_kind(feed_lines: DataFrame, kind: FeedKind) -> DataFrame:
+    return parse_feed(files_of_kind(feed_lines, kind.name), kind)
+
+
+def kind_rows(feed_lines: DataFrame, kind: FeedKind, parsed: DataFrame | None = None) -> DataFrame:
     """Valid typed rows of one non-Standard kind, before de-duplication."""
-    return valid_rows(parse_feed(files_of_kind(feed_lines, kind.name), kind), kind)
+    parsed = parsed if parsed is not None else parsed_kind(feed_lines, kind)
+    return valid_rows(parsed, kind)
 
 
 def new_kind_rows(rows: DataFrame, stored: DataFrame | None, kind: FeedKind) -> DataFrame:
@@ -130,9 +139,13 @@ def new_kind_rows(rows: DataFrame, stored: DataFrame | None, kind: FeedKind) ->
     return first.select(*kind.names, *SOURCE)
 
 
-def all_rejects(feed_lines: DataFrame) -> DataFrame:
+def all_rejects(feed_lines: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rejected data lines of every Standard, Conversion and Rich file, with reasons."""
-    parts = [rejected_lines(parse_feed(files_of_kind(feed_lines, k.name), k)) for k in (STANDARD, CONVERSION, RICH)]
+    parsed = parsed or {}
+    parts = [
+        rejected_lines(parsed[k.name] if k.name in parsed else parse_feed(files_of_kind(feed_lines, k.name), k))
+        for k in (STANDARD, CONVERSION, RICH)
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

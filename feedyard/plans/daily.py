@@ -19,7 +19,7 @@ from feedyard.operators import dimensions as dims
 from feedyard.operators import facts
 from feedyard.operators.files import classify_files, unrecorded
 from feedyard.plans.files import AS_OF, RETENTION_DAYS, expired_files, pending_files
-from feedyard.schemas import CONVERSION, RICH
+from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.archives import archive_lines
 from feedyard.sources.tables import FeedTables
@@ -59,8 +59,10 @@ class DailyPlan:
 
 
 def plan_daily_update(
-    landing: Landing, wh: Warehouse, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS
+    landing: Landing, wh: Warehouse, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS, stage: bool = False
 ) -> DailyPlan:
+    """All outputs of one run as DataFrames.  With `stage`, the parsed feed lines are written once
+    to the shared checkpoint folder (cutting their lineage) and every output reads them there."""
     ledger = wh.ledger()
     pending = pending_files(landing.files, ledger).filter(F.col("length") > 0)
     names = pending.select("file_name", "kind")
@@ -71,6 +73,10 @@ def plan_daily_update(
         "archive_name",
     )
     unpacked = archive_lines(zips.drop("archive_kind"))
+    if stage:
+        # a zip is opened once per run: its lines are written to the shared checkpoint folder
+        ensure_checkpoint_dir(wh.spark)
+        unpacked = unpacked.checkpoint()
     bad_archives = unpacked.filter(F.col("error").isNotNull()).select("archive_name", F.col("error").alias("reason"))
     members = unrecorded(unpacked.filter(F.col("error").isNull()), ledger, "member_name")
     members = members.join(zips.select("archive_name", "archive_kind"), "archive_name")
@@ -86,13 +92,19 @@ def plan_daily_update(
     all_match = landing.match_lines.unionByName(member_lines.filter(F.col("archive_kind") == "Match").drop("archive_kind"))
     amap = dims.advertiser_map(all_match)
     dimension_rows = dims.match_rows_long(pending_match)
+    if stage:
+        dimension_rows = dimension_rows.checkpoint()
     refused = dims.rejected_match_files(pending_match).select("file_name")
 
-    routed = facts.standard_rows(event_lines, amap)
+    parsed = {k.name: facts.parsed_kind(event_lines, k) for k in (STANDARD, CONVERSION, RICH)}
+    if stage:
+        ensure_checkpoint_dir(wh.spark)
+        parsed = {k: p.checkpoint() for k, p in parsed.items()}
+    routed = facts.standard_rows(event_lines, amap, parsed["Standard"])
     std_rows = facts.new_standard_rows(routed, wh.facts("std_events"))
-    conv_rows = facts.new_kind_rows(facts.kind_rows(event_lines, CONVERSION), wh.facts("conv_events"), CONVERSION)
-    rich_rows = facts.new_kind_rows(facts.kind_rows(event_lines, RICH), wh.facts("rich_events"), RICH)
-    rejects = facts.all_rejects(event_lines)
+    conv_rows = facts.new_kind_rows(facts.kind_rows(event_lines, CONVERSION, parsed["Conversion"]), wh.facts("conv_events"), CONVERSION)
+    rich_rows = facts.new_kind_rows(facts.kind_rows(event_lines, RICH, parsed["Rich"]), wh.facts("rich_events"), RICH)
+    rejects = facts.all_rejects(event_lines, parsed)
 
     # the ledger rows this run adds
     event_files = classify_files(event_lines.select("file_name").distinct()).select(
@@ -133,18 +145,17 @@ PHASES = ("dimensions", "facts", "ledger", "retention")
 
 def _append_dimensions(wh: Warehouse, rows_long: DataFrame) -> None:
     """Write each dimension table wide, typed by its header; files already stored are skipped."""
-    spark = wh.spark
-    # one row per (table, file, header) -- a handful of dimension files per run
-    layouts = rows_long.select("table_name", "file_name", "position", "column_name", "column_type").distinct()
-    tables = [r["table_name"] for r in layouts.select("table_name").distinct().collect()]
-    for table in tables:
-        cols = (
-            layouts.filter(F.col("table_name") == table)
-            .groupBy("column_name")
-            .agg(F.max("column_type").alias("column_type"), F.min("position").alias("p"))
-            .orderBy("p")
-            .collect()
-        )
+    # one row per dimension table and column: a handful per run, fetched once
+    layouts = (
+        rows_long.groupBy("table_name", "column_name")
+        .agg(F.max("column_type").alias("column_type"), F.min("position").alias("p"))
+        .orderBy("table_name", "p")
+        .collect()
+    )
+    tables: dict[str, list] = {}
+    for r in layouts:
+        tables.setdefault(r["table_name"], []).append(r)
+    for table, cols in tables.items():
         part = rows_long.filter(F.col("table_name") == table)
         stored = wh.dimension(table)
         if stored is not None:
@@ -175,7 +186,7 @@ def run_daily_update(
     `phases` selects which steps run (all by default); running the remaining phases later, or
     the whole run again, completes the update without duplicates.
     """
-    plan = plan_daily_update(landing, wh, as_of, days)
+    plan = plan_daily_update(landing, wh, as_of, days, stage=True)
     recorded = plan.records.withColumn("ts", F.lit(run_ts))
     if "dimensions" in phases:
         _append_dimensions(wh, plan.dimension_rows)
