@@ -26,6 +26,24 @@ def feed_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return facts.all_rejects(FeedTables(spark, folder).feed_lines)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality summary of the quarantine: per kind and reason, lines, files and the first example."""
+    rejects = facts.all_rejects(FeedTables(spark, folder).feed_lines)
+    first = F.min_by(F.struct("file_name", "line_no", "line"), F.struct("file_name", "line_no"))
+    g = rejects.groupBy("kind", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files"), first.alias("__first")
+    )
+    return g.select(
+        "kind",
+        "reason",
+        "lines",
+        "files",
+        F.col("__first.file_name").alias("first_file"),
+        F.col("__first.line_no").alias("first_line_no"),
+        F.col("__first.line").alias("example_line"),
+    )
+
+
 def full_reload_standard(spark: SparkSession, folder: str) -> DataFrame:
     """The Standard table rebuilt from every Standard file, ignoring the ledger and the store."""
     t = FeedTables(spark, folder)
