@@ -77,7 +77,8 @@ def frequency_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_frequency_users(spark: SparkSession, folder: str, threshold: int = 50) -> DataFrame:
     """Users with at least `threshold` events in one hour; distinct counts only for those hours."""
-    std = FeedTables(spark, folder).std_events.withColumn("hour", F.date_trunc("hour", "EventDate"))
+    hour = F.expr("make_timestamp_ntz(year(EventDate), month(EventDate), day(EventDate), hour(EventDate), 0, 0)")
+    std = FeedTables(spark, folder).std_events.withColumn("hour", hour)
     heavy = std.groupBy("UserID", "hour").agg(
         F.count(F.lit(1)).alias("events"), F.count(F.when(_click(), 1)).alias("clicks")
     ).filter(F.col("events") >= threshold)

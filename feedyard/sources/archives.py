@@ -1,94 +1,116 @@
 """Zip deliveries: unpack archives held as binary rows into feed lines.
 
 A zip cannot be split, so each archive is one row and one unit of parallelism; a Python UDTF
-(run with Arrow batches on the executors) opens it with `zipfile` and streams its members'
-lines out.  An archive is first verified whole (every member's CRC), so a damaged archive
-yields no lines at all, only a row naming the problem.  Lines are cut at LF exactly as the
-text source cuts plain files: a trailing CR is kept and a final empty piece is not a line.
+opens it with `zipfile` on an executor and streams its members' lines out.  An archive is
+first verified whole (every member's CRC), so a damaged archive yields no lines at all, only a
+row naming the problem.  Lines are cut at LF exactly as the text source cuts plain files: a
+trailing CR is kept and a final empty piece is not a line.
+
+The UDTF classes are built inside functions, with their helpers as static methods, so Spark
+ships them to the Python workers by value: executors need only PySpark, not this package.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 
-def _open_verified(content: bytes):
-    """Open a zip and check every member; returns (ZipFile, None) or (None, reason)."""
-    if content is None:
-        return None, "no content"
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        bad = zf.testzip()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as e:
-        return None, f"not a readable zip: {type(e).__name__}: {e}"
-    if bad is not None:
-        return None, f"member fails its checksum: {bad}"
-    return zf, None
+def _zip_helpers():
+    """Reading helpers, defined per call so that they travel with the UDTFs."""
+
+    class Zip:
+
+        @staticmethod
+        def open_verified(content):
+            """Open a zip and check every member; returns (ZipFile, None) or (None, reason)."""
+            import io
+            import zipfile
+
+            if content is None:
+                return None, "no content"
+            try:
+                zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
+                bad = zf.testzip()
+            except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as e:
+                return None, f"not a readable zip: {type(e).__name__}: {e}"
+            if bad is not None:
+                return None, f"member fails its checksum: {bad}"
+            return zf, None
+
+        @staticmethod
+        def members(zf):
+            return [i for i in zf.infolist() if not i.is_dir()]
+
+        @staticmethod
+        def base_name(name: str) -> str:
+            return name.rsplit("/", 1)[-1]
+
+        @staticmethod
+        def split_lines(data: bytes) -> list[str]:
+            pieces = data.decode("utf-8", errors="replace").split("\n")
+            if pieces and pieces[-1] == "":
+                pieces.pop()
+            return pieces
+
 
 
-def _members(zf: zipfile.ZipFile):
-    return [i for i in zf.infolist() if not i.is_dir()]
+    return Zip
 
 
-def _base_name(name: str) -> str:
-    return name.rsplit("/", 1)[-1]
+def _zip_lines_udtf():
+    z = _zip_helpers()
 
+    class ZipLines:
+        """One row per line of every member; a single row with `error` for an unreadable archive."""
 
-def _split_lines(data: bytes) -> list[str]:
-    text = data.decode("utf-8", errors="replace")
-    pieces = text.split("\n")
-    if pieces and pieces[-1] == "":
-        pieces.pop()
-    return pieces
+        def eval(self, content: bytes):
+            zf, error = z.open_verified(content)
+            if zf is None:
+                yield None, None, None, error
+                return
+            for info in z.members(zf):
+                name = z.base_name(info.filename)
+                for i, line in enumerate(z.split_lines(zf.read(info))):
+                    yield name, i, line, None
 
+    return udtf(ZipLines, returnType="member_name string, line_no bigint, line string, error string")
 
-@udtf(returnType="member_name string, line_no bigint, line string, error string")
-class ZipLines:
-    """One row per line of every member; a single row with `error` for an unreadable archive."""
 
-    def eval(self, content: bytes):
-        zf, error = _open_verified(content)
-        if zf is None:
-            yield None, None, None, error
-            return
-        for info in _members(zf):
-            name = _base_name(info.filename)
-            for i, line in enumerate(_split_lines(zf.read(info))):
-                yield name, i, line, None
+def _zip_inventory_udtf():
+    z = _zip_helpers()
 
+    class ZipInventory:
+        """One row per member (its line count), or one row for an archive that cannot be read."""
 
-@udtf(returnType="readable boolean, members int, lines bigint, member_name string, error string")
-class ZipInventory:
-    """One row per member (lines per member) or one row for an archive that cannot be read."""
+        def eval(self, content: bytes):
+            zf, error = z.open_verified(content)
+            if zf is None:
+                yield False, 0, 0, None, error
+                return
+            members = z.members(zf)
+            if not members:
+                yield True, 0, 0, None, None
+                return
+            for info in members:
+                yield True, len(members), len(z.split_lines(zf.read(info))), z.base_name(info.filename), None
 
-    def eval(self, content: bytes):
-        zf, error = _open_verified(content)
-        if zf is None:
-            yield False, 0, 0, None, error
-            return
-        members = _members(zf)
-        if not members:
-            yield True, 0, 0, None, None
-            return
-        for info in members:
-            yield True, len(members), len(_split_lines(zf.read(info))), _base_name(info.filename), None
+    return udtf(ZipInventory, returnType="readable boolean, members int, lines bigint, member_name string, error string")
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """archive_name, member_name, line_no, line, error for every archive row."""
-    return archives.select("archive_name", "content").lateralJoin(ZipLines(F.col("content").outer())).drop("content")
+    zip_lines = _zip_lines_udtf()
+    return archives.select("archive_name", "content").lateralJoin(zip_lines(F.col("content").outer())).drop("content")
 
 
 def archive_inventory_rows(archives: DataFrame) -> DataFrame:
-    return archives.select("archive_name", "content").lateralJoin(ZipInventory(F.col("content").outer())).drop("content")
+    zip_inventory = _zip_inventory_udtf()
+    return archives.select("archive_name", "content").lateralJoin(zip_inventory(F.col("content").outer())).drop("content")
 
 
 def register(spark: SparkSession) -> None:
     """Make the UDTFs callable from SQL as zip_lines(content) and zip_inventory(content)."""
-    spark.udtf.register("zip_lines", ZipLines)
-    spark.udtf.register("zip_inventory", ZipInventory)
+    spark.udtf.register("zip_lines", _zip_lines_udtf())
+    spark.udtf.register("zip_inventory", _zip_inventory_udtf())
