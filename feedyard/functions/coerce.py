@@ -31,7 +31,11 @@ def leading_integer_sql(x: str, lo: int, hi: int, dtype: str) -> str:
     prefix = f"trim(regexp_extract({x}, {lit(INT_PREFIX)}, 0))"
     # empty or sign-only text has no number: 0, before clamping (greatest/least skip nulls)
     v = f"coalesce(round(try_cast({prefix} AS DOUBLE), 0), 0D)"
-    return f"CAST(least(greatest({v}, {float(lo)}D), {float(hi)}D) AS {dtype})"
+    slow = f"least(greatest({v}, {float(lo)}D), {float(hi)}D)"
+    # most fields are plain integers: cast them directly and use the regular expression only
+    # for the rest (decimals, trailing junk, empty text, out-of-range values)
+    plain = f"try_cast({x} AS BIGINT)"
+    return f"CAST(CASE WHEN {plain} IS NOT NULL THEN least(greatest({plain}, {lo}), {hi}) ELSE {slow} END AS {dtype})"
 
 
 def leading_decimal_sql(x: str, precision: int = 19, scale: int = 4) -> str:
@@ -61,7 +65,8 @@ def parse_feed_timestamp_sql(x: str) -> str:
 
     Anything else, or an impossible time such as 2/30 or 13 PM, gives null.
     """
-    parts = f"regexp_extract_all({x}, {lit(r'(\d+)')}, 1)"
+    # once the whole text has the feed form, splitting at '/', ' ' and ':' yields its parts
+    parts = f"split({x}, {lit('[/ :]')}, -1)"
 
     def part(i: int) -> str:
         return f"CAST(try_element_at({parts}, {i}) AS INT)"

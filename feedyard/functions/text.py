@@ -29,7 +29,7 @@ def _wrap(fn):
 
 def drop_trailing_cr_sql(x: str) -> str:
     """Remove one trailing carriage return (CRLF files)."""
-    return f"regexp_replace({x}, {lit(chr(13) + '$')}, '')"
+    return f"CASE WHEN endswith({x}, {lit(chr(13))}) THEN substring({x}, 1, length({x}) - 1) ELSE {x} END"
 
 
 def strip_apostrophes_sql(x: str) -> str:

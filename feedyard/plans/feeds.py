@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedyard.operators import facts
 from feedyard.operators.dimensions import advertiser_map as build_advertiser_map
-from feedyard.operators.parse import files_of_kind, parse_feed
 from feedyard.schemas import STANDARD
 from feedyard.sources.tables import FeedTables
 

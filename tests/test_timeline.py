@@ -24,26 +24,10 @@ def test_sessions_match_brute_force(spark):
     rows = make_events()
     df = spark.createDataFrame(rows, "UserID string, EventDate timestamp_ntz, EventTypeID int, AdvertiserID int, EventID string")
     got = sorted(tuple(r) for r in sessions(df).collect())
-    expect = []
     by_user = {}
     for u, t, ty, adv, _ in rows:
         by_user.setdefault(u, []).append((t, ty, adv))
-    for u, evs in by_user.items():
-        evs.sort()
-        cur = [evs[0]]
-        for e in evs[1:]:
-            if (e[0] - cur[-1][0]).total_seconds() > 1800:
-                expect.append(cur)
-                cur = [e]
-            else:
-                cur.append(e)
-        expect.append(cur)
-        for s in expect[-len(expect):]:
-            pass
-    flat = []
-    for s in expect:
-        pass
-    result = []
+    expect = []
     for u, evs in by_user.items():
         evs.sort()
         groups, cur = [], [evs[0]]
@@ -55,8 +39,8 @@ def test_sessions_match_brute_force(spark):
                 cur.append(e)
         groups.append(cur)
         for g in groups:
-            result.append((u, g[0][0], g[-1][0], len(g), sum(1 for e in g if e[1] == 2), len({e[2] for e in g})))
-    assert got == sorted(result)
+            expect.append((u, g[0][0], g[-1][0], len(g), sum(1 for e in g if e[1] == 2), len({e[2] for e in g})))
+    assert got == sorted(expect)
 
 
 def test_latest_before_and_window_counts_match_brute_force(spark):
