@@ -10,6 +10,8 @@ are read, so a daily load never scans the whole history of the Standard table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,19 +60,35 @@ def first_per_key(rows: DataFrame, kind: FeedKind) -> DataFrame:
     return keyed.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+# Up to this many distinct batch days are listed exactly in the partition filter.
+MAX_LISTED_DAYS = 1000
+
+
 def _stored_in_range(batch: DataFrame, stored: DataFrame, kind: FeedKind) -> DataFrame:
-    """Stored rows that could collide with the batch: for time-keyed kinds, only its time range."""
+    """Stored rows that could collide with the batch: for time-keyed kinds, only the batch's days.
+
+    The batch's distinct days are fetched (at most MAX_LISTED_DAYS + 1 dates) and, when few,
+    listed exactly, so one far-off late row does not widen the read to every day in between;
+    with more days the filter falls back to the batch's time range.  On the day-partitioned
+    Standard table the filter prunes whole partitions.
+    """
     if kind.time_column not in kind.key:
         return stored
-    bounds = batch.agg(F.min(kind.time_column).alias("lo"), F.max(kind.time_column).alias("hi")).first()
-    if bounds["lo"] is None:
+    day = F.to_date(kind.time_column)
+    days = [r[0] for r in batch.select(day.alias("d")).distinct().limit(MAX_LISTED_DAYS + 1).collect()]
+    days = [d for d in days if d is not None]
+    if not days:
         return stored.limit(0)
+    lo, hi = min(days), max(days)
     t = F.col(kind.time_column)
-    kept = stored.filter((t >= F.lit(bounds["lo"])) & (t <= F.lit(bounds["hi"])))
-    if "event_date" in stored.columns:
-        # partition pruning on the day column (pruning does not fire on the timestamp itself)
-        kept = kept.filter(F.col("event_date").between(F.lit(bounds["lo"].date()), F.lit(bounds["hi"].date())))
-    return kept
+    # a range on the time column reaches the Parquet scan as a pushed filter
+    start = F.expr(f"TIMESTAMP_NTZ '{lo.isoformat()} 00:00:00'")
+    end = F.expr(f"TIMESTAMP_NTZ '{(hi + dt.timedelta(days=1)).isoformat()} 00:00:00'")
+    kept = stored.filter((t >= start) & (t < end))
+    part = F.col("event_date") if "event_date" in stored.columns else F.to_date(kind.time_column)
+    if len(days) <= MAX_LISTED_DAYS:
+        return kept.filter(part.isin(days))
+    return kept.filter(part.between(F.lit(lo), F.lit(hi)))
 
 
 def mark_new(rows: DataFrame, stored: DataFrame | None, kind: FeedKind) -> DataFrame:

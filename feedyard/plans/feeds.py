@@ -126,11 +126,21 @@ FROM t WHERE NOT too_many AND NOT missing AND EventDate IS NOT NULL AND adv_ok
 
 PARSE_STANDARD_LINES_SQL = _duck_parse_standard()
 
-DAILY_ADVERTISER_EVENTS_SQL = f"""
-WITH p AS ({PARSE_STANDARD_LINES_SQL}),
+def kept_standard_sql(pending_only: bool) -> str:
+    """Rows a Standard load keeps: parsed, routed by the newest advertiser row, first per key;
+    for a pending-only load, files not in the ledger and keys not already stored."""
+    pending = "WHERE file_name NOT IN (SELECT filename FROM processed_files)" if pending_only else ""
+    stored = (
+        "AND NOT EXISTS (SELECT 1 FROM std_events s WHERE s.advertiser_table = firsts.advertiser_table "
+        "AND lower(rtrim(s.EventID)) = lower(rtrim(firsts.EventID)) AND s.EventDate = firsts.EventDate)"
+        if pending_only
+        else ""
+    )
+    return f"""
+WITH p AS (SELECT * FROM ({PARSE_STANDARD_LINES_SQL}) {pending}),
 m AS (
-  SELECT file_name, line_no, string_split(replace(replace(replace(replace(regexp_replace(line, '\\r$', ''),
-         '\\x{{FEFF}}', ''), chr(65279), ''), '"', ''), chr(8482), ''), ',') AS fields
+  SELECT file_name, line_no, string_split(replace(replace(replace(regexp_replace(line, '\\r$', ''),
+         chr(65279), ''), '"', ''), chr(8482), ''), ',') AS fields
   FROM match_lines
   WHERE prefix(file_name, 'MM') AND NOT contains(file_name, 'CityMatchFile') AND contains(file_name, 'Match')
     AND NOT (suffix(file_name, 'done') OR contains(file_name, 'test'))
@@ -153,9 +163,18 @@ firsts AS (
   SELECT *, row_number() OVER (PARTITION BY advertiser_table, lower(rtrim(EventID)), EventDate
                                ORDER BY file_name, line_no) AS rn
   FROM routed)
+SELECT UserID, EventID, EventTypeID, EventDate, CampaignID, SiteID, EntityID, PlacementID, IP, AdvertiserID,
+       Referrer, advertiser_table, event_date, file_name, line_no
+FROM firsts WHERE rn = 1 {stored}
+"""
+
+
+FULL_RELOAD_STANDARD_SQL = kept_standard_sql(pending_only=False)
+
+DAILY_ADVERTISER_EVENTS_SQL = f"""
 SELECT advertiser_table, event_date,
        count(*) FILTER (WHERE EventTypeID = 1) AS impressions,
        count(*) FILTER (WHERE EventTypeID = 2) AS clicks,
        count(*) FILTER (WHERE EventTypeID NOT IN (1, 2)) AS other_events
-FROM firsts WHERE rn = 1 GROUP BY 1, 2
+FROM ({FULL_RELOAD_STANDARD_SQL}) GROUP BY 1, 2
 """
