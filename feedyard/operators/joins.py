@@ -27,3 +27,17 @@ def measured(small: DataFrame, row_bytes: Column, *extra: Column):
         F.count(F.lit(1)).alias("__n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("__b"), *extra
     ).first()
     return int(row["__b"]) + 64 * int(row["__n"]), int(row["__n"]), list(row)[2:]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on CPU-heavy work over a scan that yields few partitions.
+
+    A small input (a few Parquet row groups) becomes a handful of tasks however many cores
+    there are; it is then redistributed round-robin, which costs a shuffle only as large as that
+    small input.  A large input already yields at least as many splits as the cluster has
+    cores and is left as the scan produced it, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

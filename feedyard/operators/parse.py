@@ -22,7 +22,7 @@ from feedyard.functions.coerce import (
 from feedyard.functions.sql import ident, lit
 from feedyard.functions.text import BOM, clean_referrer_sql, drop_trailing_cr_sql, strip_apostrophes_sql, truncate_sql
 from feedyard.operators.files import loadable_of_kind
-from feedyard.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast
+from feedyard.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast, spread
 from feedyard.schemas import FeedKind
 
 REJECT_COLUMNS = ["file_name", "line_no", "kind", "line", "reason"]
@@ -84,7 +84,7 @@ def parse_feed(
     text = clean_feed_line_sql()
     if kind.strip_all_apostrophes:
         text = strip_apostrophes_sql(text)
-    data = lines.filter(F.col("line_no") > 0).selectExpr(
+    data = spread(lines.filter(F.col("line_no") > 0)).selectExpr(
         "file_name", "line_no", "line", f"split({text}, ',', -1) AS __fields"
     )
     joined = data.join(heads, "file_name", "left")
