@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from feedyard.plans.files import AS_OF, RETENTION_DAYS, expired_files, pending_f
 from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.archives import archive_lines
+from feedyard.sources.landing import list_landing, read_archives, read_feed_files
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.warehouse import Warehouse
 
@@ -42,102 +44,133 @@ class Landing:
     def from_tables(cls, t: FeedTables) -> "Landing":
         return cls(t.landing_files, t.feed_lines, t.match_lines, t.feed_archives)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
+        """A landing folder on storage: plain feed files, dimension files and zips side by side."""
+        files = classify_files(list_landing(spark, folder)).filter(F.col("kind").isNotNull())
+
+        def paths(cond):
+            # one path per delivered file: the reader needs the list itself
+            return [r["path"] for r in files.filter(cond).select("path").collect()]
+
+        text = paths((F.col("length") > 0) & ~F.col("file_name").endswith("zip"))
+        zips = paths((F.col("length") > 0) & F.col("file_name").endswith("zip"))
+        empty_lines = spark.createDataFrame([], "file_name string, line_no bigint, line string")
+        lines = read_feed_files(spark, text) if text else empty_lines
+        archives = read_archives(spark, zips) if zips else spark.createDataFrame([], "archive_name string, content binary")
+        is_match = F.col("file_name").contains("Match")
+        return cls(list_landing(spark, folder), lines.filter(~is_match), lines.filter(is_match), archives)
+
 
-@dataclass
 class DailyPlan:
-    records: DataFrame  # filename, kind, status: names this run adds to the ledger
-    dimension_rows: DataFrame  # long form of the dimension rows to append
-    std_rows: DataFrame
-    conv_rows: DataFrame
-    rich_rows: DataFrame
-    rejects: DataFrame
-    bad_archives: DataFrame  # archive_name, reason
-    expired_days: DataFrame  # event_date, rows
-    expired_files: DataFrame  # path, file_name, file_date
-    keep_from: dt.date
-    as_of: dt.date
+    """All outputs of one run as lazy DataFrames over the landing inputs and the warehouse.
+
+    The file-level outputs (which names the run records) are built at once; the row-level
+    outputs (dimension rows, facts, quarantine) are built when first asked for, so a caller that
+    wants only the run's records pays for no parsing.  With `stage`, unpacked archives and
+    parsed feed lines are written once to the shared checkpoint folder, cutting their lineage,
+    and every output reads them there.
+    """
+
+    def __init__(self, landing: Landing, wh: Warehouse, as_of: dt.date, days: int, stage: bool):
+        self.landing, self.wh, self.as_of, self.days, self.stage = landing, wh, as_of, days, stage
+        if stage:
+            ensure_checkpoint_dir(wh.spark)
+        ledger = wh.ledger()
+        pending = pending_files(landing.files, ledger).filter(F.col("length") > 0)
+        names = pending.select("file_name", "kind")
+
+        # zip deliveries: members of readable pending archives, minus members already recorded
+        zips = landing.archives.join(
+            names.filter(F.col("file_name").endswith("zip")).select(
+                F.col("file_name").alias("archive_name"), F.col("kind").alias("archive_kind")
+            ),
+            "archive_name",
+        )
+        unpacked = archive_lines(zips.drop("archive_kind"))
+        if stage:
+            unpacked = unpacked.checkpoint()  # each zip is opened once per run
+        self.bad_archives = unpacked.filter(F.col("error").isNotNull()).select(
+            "archive_name", F.col("error").alias("reason")
+        )
+        members = unrecorded(unpacked.filter(F.col("error").isNull()), ledger, "member_name")
+        members = members.join(zips.select("archive_name", "archive_kind"), "archive_name")
+        member_lines = members.select(F.col("member_name").alias("file_name"), "line_no", "line", "archive_kind")
+        member_match = member_lines.filter(F.col("archive_kind") == "Match").drop("archive_kind")
+
+        plain = names.filter(~F.col("file_name").endswith("zip"))
+        event_lines = landing.feed_lines.join(
+            plain.filter(F.col("kind").isin(*EVENT_KINDS)).select("file_name"), "file_name", "left_semi"
+        )
+        self.event_lines = event_lines.unionByName(
+            member_lines.filter(F.col("archive_kind").isin(*EVENT_KINDS)).drop("archive_kind")
+        )
+        pending_match = landing.match_lines.join(plain.filter(F.col("kind") == "Match").select("file_name"), "file_name", "left_semi")
+        self.pending_match = pending_match.unionByName(member_match)
+        # the run's own dimension snapshots take part in routing
+        self.all_match = landing.match_lines.unionByName(member_match)
+
+        # the ledger rows this run adds
+        refused = dims.rejected_match_files(self.pending_match).select("file_name")
+        event_files = classify_files(self.event_lines.select("file_name").distinct()).select(
+            "file_name", "kind", F.lit("loaded").alias("status")
+        )
+        match_files = classify_files(self.pending_match.select("file_name").distinct()).join(
+            refused.withColumn("__refused", F.lit(True)), "file_name", "left"
+        ).select("file_name", "kind", F.when(F.col("__refused"), "rejected").otherwise("loaded").alias("status"))
+        good_archives = (
+            zips.select("archive_name", "archive_kind")
+            .join(self.bad_archives.select("archive_name").distinct(), "archive_name", "left_anti")
+            .select(F.col("archive_name").alias("file_name"), F.col("archive_kind").alias("kind"), F.lit("loaded").alias("status"))
+        )
+        records = event_files.unionByName(match_files).unionByName(good_archives)
+        records = unrecorded(records, ledger).dropDuplicates(["file_name"])
+        self.records = records.select(F.col("file_name").alias("filename"), "kind", "status")
+
+        self.keep_from = as_of - dt.timedelta(days=days + 1)
+        self.expired_files = expired_files(landing.files, as_of, days)
+
+    @cached_property
+    def dimension_rows(self) -> DataFrame:
+        rows = dims.match_rows_long(self.pending_match)
+        return rows.checkpoint() if self.stage else rows
+
+    @cached_property
+    def parsed(self) -> dict[str, DataFrame]:
+        parsed = {k.name: facts.parsed_kind(self.event_lines, k) for k in (STANDARD, CONVERSION, RICH)}
+        return {k: p.checkpoint() for k, p in parsed.items()} if self.stage else parsed
+
+    @cached_property
+    def std_rows(self) -> DataFrame:
+        amap = dims.advertiser_map(self.all_match)
+        routed = facts.standard_rows(self.event_lines, amap, self.parsed["Standard"])
+        return facts.new_standard_rows(routed, self.wh.facts("std_events"))
+
+    @cached_property
+    def conv_rows(self) -> DataFrame:
+        rows = facts.kind_rows(self.event_lines, CONVERSION, self.parsed["Conversion"])
+        return facts.new_kind_rows(rows, self.wh.facts("conv_events"), CONVERSION)
+
+    @cached_property
+    def rich_rows(self) -> DataFrame:
+        rows = facts.kind_rows(self.event_lines, RICH, self.parsed["Rich"])
+        return facts.new_kind_rows(rows, self.wh.facts("rich_events"), RICH)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return facts.all_rejects(self.event_lines, self.parsed)
+
+    @cached_property
+    def expired_days(self) -> DataFrame:
+        std = self.wh.facts("std_events")
+        old = std.filter(F.col("event_date") < F.lit(self.keep_from))
+        return old.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def plan_daily_update(
     landing: Landing, wh: Warehouse, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS, stage: bool = False
 ) -> DailyPlan:
-    """All outputs of one run as DataFrames.  With `stage`, the parsed feed lines are written once
-    to the shared checkpoint folder (cutting their lineage) and every output reads them there."""
-    ledger = wh.ledger()
-    pending = pending_files(landing.files, ledger).filter(F.col("length") > 0)
-    names = pending.select("file_name", "kind")
-
-    # zip deliveries: members of readable pending archives, minus members already recorded
-    zips = landing.archives.join(
-        names.filter(F.col("file_name").endswith("zip")).select(F.col("file_name").alias("archive_name"), F.col("kind").alias("archive_kind")),
-        "archive_name",
-    )
-    unpacked = archive_lines(zips.drop("archive_kind"))
-    if stage:
-        # a zip is opened once per run: its lines are written to the shared checkpoint folder
-        ensure_checkpoint_dir(wh.spark)
-        unpacked = unpacked.checkpoint()
-    bad_archives = unpacked.filter(F.col("error").isNotNull()).select("archive_name", F.col("error").alias("reason"))
-    members = unrecorded(unpacked.filter(F.col("error").isNull()), ledger, "member_name")
-    members = members.join(zips.select("archive_name", "archive_kind"), "archive_name")
-    member_lines = members.select(F.col("member_name").alias("file_name"), "line_no", "line", "archive_kind")
-
-    plain = names.filter(~F.col("file_name").endswith("zip"))
-    event_lines = landing.feed_lines.join(plain.filter(F.col("kind").isin(*EVENT_KINDS)).select("file_name"), "file_name", "left_semi")
-    event_lines = event_lines.unionByName(member_lines.filter(F.col("archive_kind").isin(*EVENT_KINDS)).drop("archive_kind"))
-    pending_match = landing.match_lines.join(plain.filter(F.col("kind") == "Match").select("file_name"), "file_name", "left_semi")
-    pending_match = pending_match.unionByName(member_lines.filter(F.col("archive_kind") == "Match").drop("archive_kind"))
-
-    # dimensions first: the run's own snapshots take part in routing
-    all_match = landing.match_lines.unionByName(member_lines.filter(F.col("archive_kind") == "Match").drop("archive_kind"))
-    amap = dims.advertiser_map(all_match)
-    dimension_rows = dims.match_rows_long(pending_match)
-    if stage:
-        dimension_rows = dimension_rows.checkpoint()
-    refused = dims.rejected_match_files(pending_match).select("file_name")
-
-    parsed = {k.name: facts.parsed_kind(event_lines, k) for k in (STANDARD, CONVERSION, RICH)}
-    if stage:
-        ensure_checkpoint_dir(wh.spark)
-        parsed = {k: p.checkpoint() for k, p in parsed.items()}
-    routed = facts.standard_rows(event_lines, amap, parsed["Standard"])
-    std_rows = facts.new_standard_rows(routed, wh.facts("std_events"))
-    conv_rows = facts.new_kind_rows(facts.kind_rows(event_lines, CONVERSION, parsed["Conversion"]), wh.facts("conv_events"), CONVERSION)
-    rich_rows = facts.new_kind_rows(facts.kind_rows(event_lines, RICH, parsed["Rich"]), wh.facts("rich_events"), RICH)
-    rejects = facts.all_rejects(event_lines, parsed)
-
-    # the ledger rows this run adds
-    event_files = classify_files(event_lines.select("file_name").distinct()).select(
-        "file_name", "kind", F.lit("loaded").alias("status")
-    )
-    match_files = classify_files(pending_match.select("file_name").distinct()).join(
-        refused.withColumn("__refused", F.lit(True)), "file_name", "left"
-    ).select("file_name", "kind", F.when(F.col("__refused"), "rejected").otherwise("loaded").alias("status"))
-    good_archives = (
-        zips.select("archive_name", "archive_kind")
-        .join(bad_archives.select("archive_name").distinct(), "archive_name", "left_anti")
-        .select(F.col("archive_name").alias("file_name"), F.col("archive_kind").alias("kind"), F.lit("loaded").alias("status"))
-    )
-    records = event_files.unionByName(match_files).unionByName(good_archives)
-    records = unrecorded(records, ledger).dropDuplicates(["file_name"])
-    records = records.select(F.col("file_name").alias("filename"), "kind", "status")
-
-    keep_from = as_of - dt.timedelta(days=days + 1)
-    std = wh.facts("std_events")
-    expired_days = std.filter(F.col("event_date") < F.lit(keep_from)).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
-    return DailyPlan(
-        records=records,
-        dimension_rows=dimension_rows,
-        std_rows=std_rows,
-        conv_rows=conv_rows,
-        rich_rows=rich_rows,
-        rejects=rejects,
-        bad_archives=bad_archives,
-        expired_days=expired_days,
-        expired_files=expired_files(landing.files, as_of, days),
-        keep_from=keep_from,
-        as_of=as_of,
-    )
+    return DailyPlan(landing, wh, as_of, days, stage)
 
 
 PHASES = ("dimensions", "facts", "ledger", "retention")
