@@ -34,3 +34,65 @@ def load_match_tables(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
     pending = unrecorded(t.match_lines, t.processed_files)
     return dims.match_rows_long(pending)
+
+
+# Reference SQL (DuckDB dialect) for the dimension jobs, over tables registered under their names.
+
+_MATCH_LINES_SQL = """
+SELECT file_name, line_no,
+       string_split(replace(replace(replace(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                    chr(65279), ''), '"', ''), chr(8482), ''), ',') AS fields,
+       regexp_replace(replace(file_name, 'MM_CLD_Match_', ''), 'Match[fF]ile.*', '') AS table_name
+FROM match_lines
+WHERE prefix(file_name, 'MM') AND NOT contains(file_name, 'CityMatchFile') AND contains(file_name, 'Match')
+  AND NOT (suffix(file_name, 'done') OR contains(file_name, 'test') OR file_name = 'info')
+"""
+
+_ACCEPTED_SQL = f"""
+WITH m AS ({_MATCH_LINES_SQL}),
+h AS (SELECT file_name, fields AS header FROM m WHERE line_no = 0),
+d AS (SELECT m.*, h.header FROM m JOIN h USING (file_name) WHERE m.line_no > 0),
+ok AS (SELECT file_name FROM d GROUP BY 1 HAVING bool_and(len(fields) = len(header)))
+SELECT * FROM d WHERE file_name IN (SELECT file_name FROM ok)
+"""
+
+MATCH_TABLE_SCHEMAS_SQL = f"""
+WITH m AS ({_MATCH_LINES_SQL})
+SELECT file_name, table_name, CAST(generate_subscripts(fields, 1) AS INTEGER) AS position, unnest(fields) AS column_name,
+       CASE WHEN prefix(unnest(fields), 'ID') THEN 'int' ELSE 'string' END AS column_type
+FROM m WHERE line_no = 0
+"""
+
+REJECTED_MATCH_FILES_SQL = f"""
+WITH m AS ({_MATCH_LINES_SQL}),
+h AS (SELECT file_name, fields AS header FROM m WHERE line_no = 0)
+SELECT m.file_name, any_value(m.table_name) AS table_name, count(*) AS bad_lines, min(m.line_no) AS first_bad_line
+FROM m JOIN h USING (file_name) WHERE m.line_no > 0 AND len(m.fields) <> len(h.header)
+GROUP BY 1
+"""
+
+LATEST_MATCH_ROWS_SQL = f"""
+SELECT table_name, fields[1] AS id_value, arg_max(file_name, (file_name, line_no)) AS file_name,
+       arg_max(line_no, (file_name, line_no)) AS line_no, arg_max(fields, (file_name, line_no)) AS fields
+FROM ({_ACCEPTED_SQL}) GROUP BY 1, 2
+"""
+
+_ADVERTISER_ROWS_SQL = f"""
+SELECT TRY_CAST(trim(fields[list_position(header, 'AdvertiserID')]) AS INTEGER) AS AdvertiserID,
+       left(fields[list_position(header, 'AdvertiserName')], 255) AS AdvertiserName, file_name, line_no
+FROM ({_ACCEPTED_SQL})
+WHERE table_name = 'Advertisers' AND regexp_full_match(trim(fields[list_position(header, 'AdvertiserID')]), '[+-]?[0-9]+')
+  AND TRY_CAST(trim(fields[list_position(header, 'AdvertiserID')]) AS INTEGER) IS NOT NULL
+"""
+
+ADVERTISER_MAP_SQL = f"""
+SELECT AdvertiserID, arg_max(AdvertiserName, (file_name, line_no)) AS AdvertiserName,
+       'Std_' || replace(arg_max(AdvertiserName, (file_name, line_no)), ' ', '_') AS advertiser_table
+FROM ({_ADVERTISER_ROWS_SQL}) GROUP BY 1
+"""
+
+ADVERTISER_RENAMES_SQL = f"""
+SELECT AdvertiserID, arg_min(AdvertiserName, (file_name, line_no)) AS first_name,
+       arg_max(AdvertiserName, (file_name, line_no)) AS last_name, count(DISTINCT AdvertiserName) AS names
+FROM ({_ADVERTISER_ROWS_SQL}) GROUP BY 1 HAVING count(DISTINCT AdvertiserName) > 1
+"""
