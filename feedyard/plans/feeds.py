@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedyard.operators import facts
 from feedyard.operators.dimensions import advertiser_map as build_advertiser_map
-from feedyard.schemas import STANDARD
+from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.sources.tables import FeedTables
 
 
@@ -63,67 +63,107 @@ def daily_advertiser_events(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the Standard parse and the raw-feed daily counts, written
 # independently of the Spark expressions above, over tables registered under their names.
 
-_STD_INTS = {
-    "EventTypeID": (-128, 127, "TINYINT"),
-    "CampaignID": (-8388608, 8388607, "INTEGER"),
-    "SiteID": (-2147483648, 2147483647, "INTEGER"),
-    "EntityID": (-2147483648, 2147483647, "INTEGER"),
-    "PlacementID": (-2147483648, 2147483647, "INTEGER"),
-    "AdvertiserID": (-8388608, 8388607, "INTEGER"),
-}
-
-
 def _duck_int(v: str, lo: int, hi: int, t: str) -> str:
     prefix = f"trim(regexp_extract({v}, '^\\s*[+-]?[0-9]*([.][0-9]?)?', 0))"
     return f"CAST(least(greatest(coalesce(round(TRY_CAST({prefix} AS DOUBLE)), 0), {lo}), {hi}) AS {t})"
 
 
-def _duck_parse_standard() -> str:
-    names = STANDARD.names
-    raw = ",\n       ".join(
-        f"CASE WHEN list_position(header, '{n}') > 0 AND list_position(header, '{n}') <= len(fields) "
-        f"THEN fields[list_position(header, '{n}')] END AS r_{n}"
-        for n in names
+def _duck_decimal(v: str) -> str:
+    prefix = f"trim(regexp_extract({v}, '^\\s*[+-]?[0-9]*([.][0-9]{{0,5}})?', 0))"
+    m = f"TRY_CAST({prefix} AS DOUBLE)"
+    return (
+        f"CASE WHEN {m} IS NULL THEN CAST(0 AS DECIMAL(19,4)) WHEN {m} >= 1e15 THEN CAST(999999999999999.9999 AS DECIMAL(19,4)) "
+        f"WHEN {m} <= -1e15 THEN CAST(-999999999999999.9999 AS DECIMAL(19,4)) "
+        f"ELSE CAST(round(TRY_CAST({prefix} AS DECIMAL(38,5)), 4) AS DECIMAL(19,4)) END"
     )
-    parts = "regexp_extract_all(r_EventDate, '[0-9]+')"
-    ts = (
-        f"CASE WHEN regexp_full_match(r_EventDate, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}} [AaPp][Mm]') "
+
+
+def _duck_ts(v: str) -> str:
+    parts = f"regexp_extract_all({v}, '[0-9]+')"
+    return (
+        f"CASE WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}} [AaPp][Mm]') "
         f"AND CAST({parts}[4] AS INT) BETWEEN 1 AND 12 AND CAST({parts}[5] AS INT) < 60 AND CAST({parts}[6] AS INT) < 60 "
         f"THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', CAST({parts}[3] AS INT), CAST({parts}[1] AS INT), "
-        f"CAST({parts}[2] AS INT), CAST({parts}[4] AS INT) % 12 + CASE WHEN upper(right(r_EventDate, 2)) = 'PM' THEN 12 ELSE 0 END, "
+        f"CAST({parts}[2] AS INT), CAST({parts}[4] AS INT) % 12 + CASE WHEN upper(right({v}, 2)) = 'PM' THEN 12 ELSE 0 END, "
         f"CAST({parts}[5] AS INT), CAST({parts}[6] AS INT)) AS TIMESTAMP) END"
     )
-    ints = {n: _duck_int(f"r_{n}", *v) for n, v in _STD_INTS.items()}
+
+
+_DUCK_TYPES = {"tinyint": "TINYINT", "int": "INTEGER"}
+_KIND_FILES = {
+    "Standard": "contains(file_name, 'Standard')",
+    "Rich": "NOT contains(file_name, 'Standard') AND contains(file_name, 'Rich') AND suffix(file_name, 'csv')",
+    "Conversion": "NOT contains(file_name, 'Standard') AND NOT contains(file_name, 'Rich') "
+    "AND contains(file_name, 'Conversion') AND suffix(file_name, 'csv')",
+}
+_APOSTROPHE = "''''"  # the SQL literal holding one apostrophe
+
+
+def duck_parse_sql(kind, valid_only: bool) -> str:
+    """DuckDB statement typing the data lines of one feed kind: the rejected lines with their
+    reason, or (with `valid_only`) the valid rows with file_name, line_no and the stored columns."""
+    names = kind.names
+    raw = ",\n       ".join(
+        f"CASE WHEN list_position(header, '{n}') > 0 AND list_position(header, '{n}') <= len(fields) "
+        f"THEN fields[list_position(header, '{n}')] END AS r_{n}"
+        for n in names
+    )
+    typed = []
+    for c in kind.columns:
+        v = f"r_{c.name}"
+        if c.kind == "string":
+            e = f"left({v}, {c.width})"
+        elif c.kind == "referrer":
+            e = f"left(regexp_extract(replace({v}, {_APOSTROPHE}, ''), '^[^?;]*', 0), {c.width})"
+        elif c.kind == "int":
+            e = _duck_int(v, c.lo, c.hi, _DUCK_TYPES[c.spark_type.simpleString()])
+        elif c.kind == "decimal":
+            e = _duck_decimal(v)
+        else:
+            e = _duck_ts(v)
+        typed.append(f"{e} AS {c.name}")
     missing = " OR ".join(f"r_{n} IS NULL" for n in names)
+    text = f"replace(d.clean, {_APOSTROPHE}, '')" if kind.strip_all_apostrophes else "d.clean"
+    adv = (
+        "WHEN NOT coalesce(regexp_full_match(r_AdvertiserID, '\\s*[+-]?[0-9]+\\s*'), false) THEN 'bad_advertiser' "
+        if kind.check_advertiser
+        else ""
+    )
+    reason = (
+        "CASE WHEN too_many THEN 'too_many_fields' WHEN missing THEN 'missing_field' "
+        f"WHEN {kind.time_column} IS NULL THEN 'bad_timestamp' {adv}END"
+    )
+    out_cols = "file_name, line_no, " + ", ".join(names)
+    tail = (
+        f"SELECT {out_cols} FROM t WHERE reason IS NULL"
+        if valid_only
+        else f"SELECT file_name, line_no, '{kind.name}' AS kind, line, reason FROM t WHERE reason IS NOT NULL"
+    )
     return f"""
 WITH f AS (
-  SELECT * FROM feed_lines
+  SELECT file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS clean
+  FROM feed_lines
   WHERE NOT (suffix(file_name, 'done') OR file_name = 'info' OR contains(file_name, 'test'))
-    AND NOT contains(file_name, 'Match') AND contains(file_name, 'Standard')),
-h AS (
-  SELECT file_name, string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', ''), ',') AS header
-  FROM f WHERE line_no = 0),
-d AS (
-  SELECT f.file_name, f.line_no, string_split(replace(regexp_replace(f.line, '\\r$', ''), '''', ''), ',') AS fields, h.header
-  FROM f JOIN h USING (file_name) WHERE f.line_no > 0),
-r AS (
-  SELECT file_name, line_no, len(fields) > len(header) AS too_many,
+    AND NOT contains(file_name, 'Match') AND {_KIND_FILES[kind.name]}),
+h AS (SELECT file_name, string_split(regexp_replace(clean, '^\\x{{FEFF}}', ''), ',') AS header FROM f WHERE line_no = 0),
+d AS (SELECT f.* FROM f WHERE line_no > 0),
+s AS (SELECT d.file_name, d.line_no, d.line, string_split({text}, ',') AS fields, h.header
+      FROM d LEFT JOIN h USING (file_name)),
+r AS (SELECT file_name, line_no, line, coalesce(len(fields) > len(header), false) AS too_many,
        {raw}
-  FROM d),
-t AS (
-  SELECT *, {ts} AS EventDate,
-         coalesce(regexp_full_match(r_AdvertiserID, '\\s*[+-]?[0-9]+\\s*'), false) AS adv_ok,
-         ({missing}) AS missing
-  FROM r)
-SELECT file_name, line_no, left(r_UserID, 36) AS UserID, left(r_EventID, 36) AS EventID,
-       {ints['EventTypeID']} AS EventTypeID, EventDate, {ints['CampaignID']} AS CampaignID,
-       {ints['SiteID']} AS SiteID, {ints['EntityID']} AS EntityID, {ints['PlacementID']} AS PlacementID,
-       left(r_IP, 16) AS IP, {ints['AdvertiserID']} AS AdvertiserID,
-       left(regexp_extract(r_Referrer, '^[^?;]*', 0), 255) AS Referrer, CAST(EventDate AS DATE) AS event_date
-FROM t WHERE NOT too_many AND NOT missing AND EventDate IS NOT NULL AND adv_ok
+      FROM s),
+v AS (SELECT *, ({missing}) AS missing, {", ".join(typed)} FROM r),
+t AS (SELECT *, {reason} AS reason FROM v)
+{tail}
 """
 
 
+def _duck_parse_standard() -> str:
+    base = duck_parse_sql(STANDARD, valid_only=True)
+    return f"SELECT *, CAST(EventDate AS DATE) AS event_date FROM ({base})"
+
+
 PARSE_STANDARD_LINES_SQL = _duck_parse_standard()
 
 def kept_standard_sql(pending_only: bool) -> str:
@@ -171,6 +211,10 @@ FROM firsts WHERE rn = 1 {stored}
 
 FULL_RELOAD_STANDARD_SQL = kept_standard_sql(pending_only=False)
 
+FEED_LINE_REJECTS_SQL = " UNION ALL ".join(
+    f"({duck_parse_sql(k, valid_only=False)})" for k in (STANDARD, CONVERSION, RICH)
+)
+
 DAILY_ADVERTISER_EVENTS_SQL = f"""
 SELECT advertiser_table, event_date,
        count(*) FILTER (WHERE EventTypeID = 1) AS impressions,

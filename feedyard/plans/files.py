@@ -156,7 +156,7 @@ _KIND_SQL = """CASE WHEN suffix(file_name, 'done') OR file_name = 'info' OR cont
 _LOADABLE_SQL = """coalesce(kind IS NOT NULL AND (suffix(file_name, 'zip')
             OR (kind = 'Match' AND prefix(file_name, 'MM') AND NOT contains(file_name, 'CityMatchFile'))
             OR kind = 'Standard' OR (kind IN ('Rich', 'Conversion') AND suffix(file_name, 'csv'))), false)"""
-_DATE_SQL = """TRY_CAST(try_strptime('20' || CASE
+FILE_DATE_SQL = """TRY_CAST(try_strptime('20' || CASE
               WHEN regexp_matches(replace(replace(file_name, '.csv', ''), '.zip', ''), '_[0-9]{6}$')
                 THEN right(replace(replace(file_name, '.csv', ''), '.zip', ''), 6)
               WHEN regexp_matches(replace(replace(file_name, '.csv', ''), '.zip', ''), '[0-9]{6}_[0-9]{2}$')
@@ -173,15 +173,15 @@ SELECT path, file_name, kind FROM k
 WHERE {_LOADABLE_SQL} AND file_name NOT IN (SELECT filename FROM processed_files)
 """
 
-FEED_FILE_DATES_SQL = f"SELECT path, file_name, {_DATE_SQL} AS file_date FROM landing_files"
+FEED_FILE_DATES_SQL = f"SELECT path, file_name, {FILE_DATE_SQL} AS file_date FROM landing_files"
 
 EXPIRED_FEED_FILES_SQL = f"""
-SELECT path, file_name, file_date FROM (SELECT path, file_name, {_DATE_SQL} AS file_date FROM landing_files)
+SELECT path, file_name, file_date FROM (SELECT path, file_name, {FILE_DATE_SQL} AS file_date FROM landing_files)
 WHERE file_date < DATE '2026-07-05'
 """
 
 LANDING_DAILY_VOLUME_SQL = f"""
-WITH k AS (SELECT *, {_KIND_SQL} AS kind, {_DATE_SQL} AS file_date FROM landing_files)
+WITH k AS (SELECT *, {_KIND_SQL} AS kind, {FILE_DATE_SQL} AS file_date FROM landing_files)
 SELECT file_date, kind, count(*) AS files, sum(length) AS bytes, count(*) FILTER (WHERE length = 0) AS empty_files,
        max(modified) AS last_modified
 FROM k WHERE file_date IS NOT NULL AND kind IS NOT NULL GROUP BY 1, 2
