@@ -222,3 +222,10 @@ SELECT advertiser_table, event_date,
        count(*) FILTER (WHERE EventTypeID NOT IN (1, 2)) AS other_events
 FROM ({FULL_RELOAD_STANDARD_SQL}) GROUP BY 1, 2
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT kind, reason, count(*) AS lines, count(DISTINCT file_name) AS files,
+       arg_min(file_name, (file_name, line_no)) AS first_file, arg_min(line_no, (file_name, line_no)) AS first_line_no,
+       arg_min(line, (file_name, line_no)) AS example_line
+FROM ({FEED_LINE_REJECTS_SQL}) GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.sql import lit
 from feedyard.operators.files import classify_files, unrecorded, with_file_date
-from feedyard.schemas import FEED_KINDS
+from feedyard.schemas import CONVERSION, FEED_KINDS, RICH, STANDARD
 from feedyard.sources.archives import archive_inventory_rows, archive_lines
 from feedyard.sources.tables import FeedTables
 
@@ -191,3 +191,21 @@ CHANGED_LEDGERED_FILES_SQL = """
 SELECT l.path, l.file_name, l.modified, p.ts AS recorded
 FROM landing_files l JOIN processed_files p ON p.filename = l.file_name WHERE l.modified > p.ts
 """
+
+FEED_HEADER_CHECK_SQL = f"""
+WITH k AS (SELECT file_name, line, {_KIND_SQL} AS kind FROM feed_lines WHERE line_no = 0),
+h AS (
+  SELECT file_name, kind, prefix(line, chr(65279)) AS bom, suffix(line, chr(13)) AS crlf,
+         string_split(regexp_replace(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                                     '^\\x{{FEFF}}', ''), ',') AS header,
+         CASE kind
+           WHEN 'Standard' THEN {[c for c in STANDARD.names]}
+           WHEN 'Conversion' THEN {[c for c in CONVERSION.names]}
+           WHEN 'Rich' THEN {[c for c in RICH.names]} END AS req
+  FROM k WHERE kind IN ('Standard', 'Conversion', 'Rich'))
+SELECT file_name, kind, bom, crlf,
+       list_filter(req, lambda c: NOT list_contains(header, c)) AS missing_columns,
+       list_filter(header, lambda c: NOT list_contains(req, c)) AS extra_columns,
+       list_filter(header, lambda c: list_contains(req, c)) <> list_filter(req, lambda c: list_contains(header, c)) AS reordered
+FROM h
+"""
