@@ -96,3 +96,16 @@ SELECT AdvertiserID, arg_min(AdvertiserName, (file_name, line_no)) AS first_name
        arg_max(AdvertiserName, (file_name, line_no)) AS last_name, count(DISTINCT AdvertiserName) AS names
 FROM ({_ADVERTISER_ROWS_SQL}) GROUP BY 1 HAVING count(DISTINCT AdvertiserName) > 1
 """
+
+
+def dimension_lookup_sql(table: str, wanted: list[str]) -> str:
+    """Current row per id_value of one dimension table, named columns bound by their file's header."""
+    cols = ", ".join(
+        f"CASE WHEN list_position(h.fields, '{w}') > 0 THEN l.fields[list_position(h.fields, '{w}')] END AS {w}" for w in wanted
+    )
+    return f"""
+SELECT l.id_value, {cols}
+FROM ({LATEST_MATCH_ROWS_SQL}) l
+JOIN (SELECT file_name, fields FROM ({_MATCH_LINES_SQL}) WHERE line_no = 0) h USING (file_name)
+WHERE l.table_name = '{table}'
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.text import url_host
 from feedyard.operators.dimensions import dimension_lookup
+from feedyard.plans.dimensions import dimension_lookup_sql
 from feedyard.operators.graph import connected_components
 from feedyard.operators.joins import bounded_broadcast
 from feedyard.operators.timeline import latest_before, sessions, window_counts
@@ -494,3 +495,35 @@ g AS (SELECT advertiser_table, host, count(*) AS events FROM h WHERE host <> ''
 r AS (SELECT *, row_number() OVER (PARTITION BY advertiser_table ORDER BY events DESC, host) AS rank FROM g)
 SELECT advertiser_table, CAST(rank AS INTEGER) AS rank, host, events FROM r WHERE rank <= 10
 """
+
+AD_FORMAT_DAILY_SQL = f"""
+WITH ads AS ({dimension_lookup_sql("Ads", ["AdName", "AdFormat"])})
+SELECT ads.AdFormat, s.event_date,
+       count(*) FILTER (WHERE s.EventTypeID = 1) AS impressions, count(*) FILTER (WHERE s.EventTypeID = 2) AS clicks,
+       CASE WHEN count(*) FILTER (WHERE s.EventTypeID = 1) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE s.EventTypeID = 2))::DOUBLE / count(*) FILTER (WHERE s.EventTypeID = 1) END AS ctr
+FROM std_events s LEFT JOIN ads ON ads.id_value = CAST(s.EntityID AS VARCHAR)
+GROUP BY 1, 2
+"""
+
+REVENUE_BY_WINNING_AD_SQL = f"""
+WITH ads AS ({dimension_lookup_sql("Ads", ["AdName", "AdFormat"])}),
+c AS (SELECT CAST(trim(WinnerEntityID) AS DECIMAL(38,0))::BIGINT AS WinnerEntityID, Revenue FROM conv_events
+      WHERE regexp_full_match(trim(WinnerEntityID), '[0-9]+')),
+g AS (SELECT WinnerEntityID, count(*) AS conversions, sum(Revenue) AS revenue FROM c GROUP BY 1)
+SELECT g.WinnerEntityID, g.conversions, CAST(g.revenue AS DECIMAL(29,4)) AS revenue, ads.AdName, ads.AdFormat
+FROM g LEFT JOIN ads ON ads.id_value = CAST(g.WinnerEntityID AS VARCHAR)
+"""
+
+ENRICH_STANDARD_NAMES_SQL = f"""
+WITH c AS ({dimension_lookup_sql("Campaigns", ["CampaignName"])}),
+si AS ({dimension_lookup_sql("Sites", ["SiteName"])}),
+p AS ({dimension_lookup_sql("Placements", ["PlacementName"])}),
+a AS ({dimension_lookup_sql("Ads", ["AdName", "AdFormat"])})
+SELECT s.advertiser_table, s.EventID, s.EventDate, c.CampaignName, si.SiteName, p.PlacementName, a.AdName, a.AdFormat
+FROM std_events s
+LEFT JOIN c ON c.id_value = CAST(s.CampaignID AS VARCHAR)
+LEFT JOIN si ON si.id_value = CAST(s.SiteID AS VARCHAR)
+LEFT JOIN p ON p.id_value = CAST(s.PlacementID AS VARCHAR)
+LEFT JOIN a ON a.id_value = CAST(s.EntityID AS VARCHAR)
+"""
