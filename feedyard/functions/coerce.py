@@ -1,4 +1,4 @@
-"""Numeric and time coercion of feed text, with the lenient semantics of the original loader.
+"""Numeric and time coercion of feed text, with lenient MySQL-style conversion.
 
 A numeric column takes the leading decimal number of its text (after blanks), rounded half
 away from zero and clamped to the column's range; text without a number becomes 0.  Rounding

@@ -6,7 +6,6 @@ use in DataFrame code, as a Column function of the same name without the suffix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedyard.functions.sql import ident, lit
@@ -15,10 +14,6 @@ BOM = "﻿"
 TRADE_MARK = "™"
 
 
-def _name(c: Column | str) -> str:
-    return ident(c) if isinstance(c, str) else None
-
-
 def _wrap(fn):
     def column_fn(c: str, *args):
         return F.expr(fn(ident(c), *args))

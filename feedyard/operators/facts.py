@@ -1,7 +1,7 @@
 """Event fact loads: routing by advertiser, first-delivery-wins de-duplication, insert-if-absent.
 
-A row's key compares its text key columns ignoring case and trailing spaces (the collation the
-original tables used), so 'E-1' and 'e-1 ' are one event.  Among new rows the first in
+A row's key compares its text key columns ignoring case and trailing spaces (a case-insensitive
+collation with trailing blanks ignored), so 'E-1' and 'e-1 ' are one event.  Among new rows the first in
 (file_name, line_no) order wins: a `row_number() = 1` window, which Spark plans with a partial
 per-partition group limit before the shuffle.  Rows whose key is already stored are dropped by
 an anti join; for keys that include a time only the stored rows inside the batch's time range

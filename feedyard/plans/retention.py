@@ -1,8 +1,8 @@
 """Retention: Standard days older than the window, and raw landing files older than it.
 
 A day partition is dropped when its upper bound is before as_of - 180 days, so rows dated
-before as_of - 181 days go (the day bound of the original partitioning keeps one day more than
-raw-file expiry).  Conversion and rich-media facts never expire.  Dropping is a retention mark
+before as_of - 181 days go (a day partition is bounded by the next day, so Standard days are kept one day longer than
+raw files).  Conversion and rich-media facts never expire.  Dropping is a retention mark
 in the warehouse that every read applies as a partition filter; raw files are only listed.
 """
 

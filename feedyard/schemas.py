@@ -2,7 +2,7 @@
 
 Each feed kind lists its stored columns in stored order with how a field's text becomes the
 stored value: a string cut to a width, an integer clamped to a range, a decimal, or the feed's
-timestamp.  Widths and ranges are those of the original MySQL tables (char(36), varchar(n),
+timestamp.  Widths and ranges follow the MySQL column types the feeds were designed for (char(36), varchar(n),
 tinyint, mediumint, int, decimal(19,4), datetime).
 """
 
