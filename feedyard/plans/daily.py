@@ -170,6 +170,7 @@ class DailyPlan:
 def plan_daily_update(
     landing: Landing, wh: Warehouse, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS, stage: bool = False
 ) -> DailyPlan:
+    """All outputs of one daily run over `landing` and the warehouse, as a lazy DailyPlan."""
     return DailyPlan(landing, wh, as_of, days, stage)
 
 

@@ -10,22 +10,27 @@ from feedyard.sources.tables import FeedTables
 
 
 def advertiser_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertiser ID to its newest name and Standard table, from every advertiser dimension file."""
     return dims.advertiser_map(FeedTables(spark, folder).match_lines)
 
 
 def match_table_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Table name and per-column type of every loadable dimension file, from its header."""
     return dims.match_table_schemas(FeedTables(spark, folder).match_lines)
 
 
 def latest_match_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest line per dimension table and first-field value, across all snapshots."""
     return dims.latest_match_rows(FeedTables(spark, folder).match_lines)
 
 
 def rejected_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension files refused whole because some line's field count differs from the header's."""
     return dims.rejected_match_files(FeedTables(spark, folder).match_lines)
 
 
 def advertiser_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertisers whose name changed between snapshots, with first and last name."""
     return dims.advertiser_renames(FeedTables(spark, folder).match_lines)
 
 

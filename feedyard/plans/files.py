@@ -30,6 +30,7 @@ def pending_files(landing: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def pending_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Loadable landing files whose name the processed-files ledger does not hold."""
     t = FeedTables(spark, folder)
     return pending_files(t.landing_files, t.processed_files).select("path", "file_name", "kind")
 
@@ -46,6 +47,7 @@ def expired_files(landing: DataFrame, as_of: dt.date, days: int = RETENTION_DAYS
 
 
 def expired_feed_files(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
+    """Landing files dated before as_of minus the retention days, loaded or not (nothing is deleted)."""
     return expired_files(FeedTables(spark, folder).landing_files, as_of, days)
 
 
@@ -120,6 +122,7 @@ def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def required_columns_sql(kind: str) -> str:
+    """SQL array literal of a feed kind's stored column names, in stored order."""
     return "array(" + ", ".join(lit(n) for n in FEED_KINDS[kind].names) + ")"
 
 

@@ -31,10 +31,12 @@ def expired_days(std: DataFrame, as_of: dt.date, days: int = RETENTION_DAYS) ->
 
 
 def expire_partitions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
+    """Standard days the retention rule drops at as_of, with their row counts."""
     return expired_days(FeedTables(spark, folder).std_events, as_of, days)
 
 
 def cleanup_items(std: DataFrame, landing: DataFrame, as_of: dt.date, days: int = RETENTION_DAYS) -> DataFrame:
+    """The retention run's items: expired Standard days and expired raw landing files."""
     parts = expired_days(std, as_of, days).select(
         F.lit("partition").alias("item_kind"), F.date_format("event_date", "yyyy-MM-dd").alias("item")
     )

@@ -45,6 +45,7 @@ def standard_view(spark: SparkSession, folder: str, advertiser_table: str | None
 
 
 def stored_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, clicks, other events and distinct users per advertiser table and day."""
     std = FeedTables(spark, folder).std_events
     return std.groupBy("advertiser_table", "event_date").agg(
         F.count(F.when(_impression(), 1)).alias("impressions"),
@@ -55,6 +56,7 @@ def stored_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_reach_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, exact reach (distinct users) and average frequency per campaign and day."""
     std = FeedTables(spark, folder).std_events.filter(_impression())
     g = std.groupBy("CampaignID", "event_date").agg(
         F.count(F.lit(1)).alias("impressions"), F.count_distinct("UserID").alias("reach")
@@ -71,6 +73,7 @@ def approx_campaign_reach_daily(spark: SparkSession, folder: str, rsd: float = 0
 
 
 def frequency_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per advertiser table, how many users saw exactly n impressions, for each n that occurs."""
     std = FeedTables(spark, folder).std_events.filter(_impression())
     per_user = std.groupBy("advertiser_table", "UserID").agg(F.count(F.lit(1)).alias("impressions"))
     return per_user.groupBy("advertiser_table", "impressions").agg(F.count(F.lit(1)).alias("users"))
@@ -91,6 +94,7 @@ def high_frequency_users(spark: SparkSession, folder: str, threshold: int = 50)
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's events cut into sessions at gaps of more than 30 minutes (skew-safe buckets)."""
     return sessions(FeedTables(spark, folder).std_events)
 
 
@@ -134,6 +138,7 @@ def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_ip_users(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
+    """IP addresses used by at least `threshold` distinct users on one day."""
     std = FeedTables(spark, folder).std_events
     g = std.groupBy("IP", "event_date").agg(F.count_distinct("UserID").alias("users"), F.count(F.lit(1)).alias("events"))
     return g.filter(F.col("users") >= threshold)
@@ -207,6 +212,7 @@ def _ads(match_lines: DataFrame) -> DataFrame:
 
 
 def revenue_by_winning_ad(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and revenue per ad the ad server credited, with the ad's current name and format."""
     t = FeedTables(spark, folder)
     conv = t.conv_events.withColumn("__w", F.trim("WinnerEntityID")).filter(F.col("__w").rlike(r"^\d+$"))
     conv = conv.withColumn("WinnerEntityID", F.col("__w").try_cast("decimal(38,0)").cast("bigint"))
@@ -219,6 +225,7 @@ def revenue_by_winning_ad(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_rate_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and conversions per campaign and their ratio (null without clicks)."""
     t = FeedTables(spark, folder)
     clicks = t.std_events.filter(_click()).groupBy("CampaignID").agg(F.count(F.lit(1)).alias("clicks"))
     c = t.conv_events.withColumn("__c", F.trim("CampaignID"))
@@ -245,6 +252,7 @@ def approx_revenue_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
 
 
 def ad_format_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, clicks and click-through rate per current ad format and day."""
     t = FeedTables(spark, folder)
     ads = _ads(t.match_lines).select("id_value", "AdFormat")
     std = t.std_events.select("EntityID", "EventTypeID", "event_date")
@@ -256,6 +264,7 @@ def ad_format_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rich_impression_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Per advertiser, the share of rich-media interactions whose event is a stored Standard event of the same user."""
     t = FeedTables(spark, folder)
     keys = t.std_events.select("UserID", F.lower(F.rtrim("EventID")).alias("__e")).distinct()
     keys = keys.withColumn("__linked", F.lit(True))
@@ -268,6 +277,7 @@ def rich_impression_link(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_site_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, clicks and click-through rate per campaign, site and day."""
     std = FeedTables(spark, folder).std_events
     g = std.groupBy("CampaignID", "SiteID", "event_date").agg(
         F.count(F.when(_impression(), 1)).alias("impressions"), F.count(F.when(_click(), 1)).alias("clicks")
@@ -276,6 +286,7 @@ def campaign_site_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions, revenue, quantity and converting users per advertiser and conversion day."""
     conv = FeedTables(spark, folder).conv_events
     return conv.groupBy("AdvertiserID", F.to_date("ConversionDate").alias("conversion_date")).agg(
         F.count(F.lit(1)).alias("conversions"),
@@ -292,6 +303,7 @@ def _duration():
 
 
 def rich_engagement_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rich-media interactions, users and seconds spent per advertiser, day and interaction type."""
     rich = FeedTables(spark, folder).rich_events
     return rich.groupBy("AdvertiserID", F.to_date("InteractionDate").alias("interaction_date"), "EventTypeID").agg(
         F.count(F.lit(1)).alias("interactions"),
@@ -301,6 +313,7 @@ def rich_engagement_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_asset_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Interactions, users, advertisers, seconds spent and active period per video asset."""
     rich = FeedTables(spark, folder).rich_events.filter(F.col("VideoAssetID").isNotNull() & (F.col("VideoAssetID") != ""))
     return rich.groupBy("VideoAssetID").agg(
         F.count(F.lit(1)).alias("interactions"),
