@@ -64,7 +64,7 @@ def first_per_key(rows: DataFrame, kind: FeedKind) -> DataFrame:
 MAX_LISTED_DAYS = 1000
 
 
-def _stored_in_range(batch: DataFrame, stored: DataFrame, kind: FeedKind) -> DataFrame:
+def stored_in_batch_days(batch: DataFrame, stored: DataFrame, kind: FeedKind) -> DataFrame:
     """Stored rows that could collide with the batch: for time-keyed kinds, only the batch's days.
 
     The batch's distinct days are fetched (at most MAX_LISTED_DAYS + 1 dates) and, when few,
@@ -102,7 +102,7 @@ def mark_new(rows: DataFrame, stored: DataFrame | None, kind: FeedKind) -> DataF
     keyed = keyed.withColumn("__first", F.row_number().over(w) == 1)
     if stored is None:
         return keyed.withColumn("is_new", F.col("__first"))
-    stored_keys = _stored_in_range(keyed, stored, kind).select(*key_columns(kind)).distinct()
+    stored_keys = stored_in_batch_days(keyed, stored, kind).select(*key_columns(kind)).distinct()
     stored_keys = stored_keys.withColumn("__stored", F.lit(True))
     marked = keyed.join(stored_keys, keys, "left")
     return marked.withColumn("is_new", F.col("__first") & F.col("__stored").isNull()).drop("__stored")
@@ -113,7 +113,7 @@ def drop_stored(batch: DataFrame, stored: DataFrame, kind: FeedKind) -> DataFram
     keys = [f"__k_{k}" for k in kind.key]
     if not all(k in batch.columns for k in keys):
         batch = batch.select("*", *key_columns(kind))
-    stored_keys = _stored_in_range(batch, stored, kind).select(*key_columns(kind)).distinct()
+    stored_keys = stored_in_batch_days(batch, stored, kind).select(*key_columns(kind)).distinct()
     return batch.join(stored_keys, keys, "left_anti")
 
 

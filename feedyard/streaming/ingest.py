@@ -83,21 +83,25 @@ SEEN_SCHEMA = "advertiser_table string, __k_EventID string, EventDate timestamp_
 
 
 def count_batch(batch: DataFrame, state_root: str, match_lines: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch's first-seen Standard events to the key table and publish touched days."""
+    """Add one micro-batch's first-seen Standard events to the key table and publish touched days.
+
+    The key table is partitioned by day and only the batch's days are read, so the check does
+    not grow with the history the stream has seen.
+    """
     spark = batch.sparkSession
     seen_path = f"{state_root}/seen_events"
-    seen = _read_or_empty(spark, seen_path, SEEN_SCHEMA)
     routed = facts.standard_rows(batch, dims.advertiser_map(match_lines))
-    first = facts.first_per_key(routed, STANDARD)
+    first = facts.first_per_key(routed, STANDARD).persist()
     keys = ["advertiser_table", "__k_EventID", "EventDate"]
-    new = first.select(*keys, "EventTypeID", "event_date").join(seen.select(*keys), keys, "left_anti").persist()
     try:
-        new.write.mode("append").parquet(seen_path)
-        touched = new.select("advertiser_table", "event_date").distinct()
-        totals = daily_totals(_read_or_empty(spark, seen_path, SEEN_SCHEMA)).join(touched, ["advertiser_table", "event_date"], "left_semi")
-        totals.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{state_root}/updates")
+        seen = facts.stored_in_batch_days(first, _read_or_empty(spark, seen_path, SEEN_SCHEMA), STANDARD)
+        new = first.select(*keys, "EventTypeID", "event_date").join(seen.select(*keys), keys, "left_anti")
+        new.write.mode("append").partitionBy("event_date").parquet(seen_path)
+        days = [r[0] for r in first.select("event_date").distinct().collect()]
+        touched = _read_or_empty(spark, seen_path, SEEN_SCHEMA).filter(F.col("event_date").isin(days))
+        daily_totals(touched).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{state_root}/updates")
     finally:
-        new.unpersist()
+        first.unpersist()
 
 
 def daily_totals(seen: DataFrame) -> DataFrame:
