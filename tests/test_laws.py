@@ -47,3 +47,36 @@ def test_load_plan_shape(spark):
     assert "BroadcastHashJoin" in plan  # headers and the advertiser map are broadcast
     assert "WindowGroupLimit" in plan  # first-wins is limited before the shuffle
     assert "EvalPython" not in plan and "PythonUDTF" not in plan  # no Python on the load path
+
+
+def test_approximate_reach_is_within_five_percent(spark):
+    approx = stored.approx_campaign_reach_daily(spark, folder()).withColumnRenamed("impressions", "approx_impressions")
+    exact = stored.campaign_reach_daily(spark, folder())
+    joined = approx.join(exact, ["CampaignID", "event_date"], "full_outer")
+    bad = joined.filter(
+        F.col("reach").isNull()
+        | F.col("approx_reach").isNull()
+        | (F.abs(F.col("approx_reach") - F.col("reach")) > F.greatest(F.lit(1.0), F.col("reach") * 0.05))
+        | (F.col("impressions") != F.col("approx_impressions"))
+    )
+    assert bad.count() == 0
+
+
+def test_approximate_quantiles_are_values_near_the_exact_rank(spark):
+    import math
+
+    q = {r["AdvertiserID"]: r for r in stored.approx_revenue_quantiles(spark, folder()).collect()}
+    conv = spark.read.parquet(os.path.join(folder(), "conv_events.parquet")).filter("Revenue IS NOT NULL")
+    groups = {}
+    for r in conv.select("AdvertiserID", "Revenue").collect():
+        groups.setdefault(r["AdvertiserID"], []).append(float(r["Revenue"]))
+    assert set(groups) == set(q)
+    for adv, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert q[adv]["conversions"] == n
+        slack = max(1, math.ceil(0.01 * n))
+        for col, p in (("p50", 0.5), ("p90", 0.9)):
+            target = max(1, math.ceil(p * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == q[adv][col]]
+            assert ranks and min(abs(r - target) for r in ranks) <= slack, (adv, col)
