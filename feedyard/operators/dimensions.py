@@ -190,12 +190,3 @@ def advertiser_renames(match_lines: DataFrame) -> DataFrame:
         )
         .filter(F.col("names") > 1)
     )
-
-
-def fallback_table(amap: DataFrame) -> str:
-    """Table for advertiser IDs the map lacks: advertiser 0's table, else 'Std_Unknown'.
-
-    A single value is fetched, never the map itself.
-    """
-    row = amap.filter(F.col("AdvertiserID") == 0).select("advertiser_table").first()
-    return row["advertiser_table"] if row is not None and row["advertiser_table"] is not None else FALLBACK_TABLE
