@@ -82,3 +82,38 @@ def test_archive_jobs(spark):
     members = {name for m in inv.values() if m for name in m}
     orphans = {r["filename"] for r in files.ledger_orphans(spark, folder()).collect()}
     assert orphans == {n for n in ledger if n not in landing and n not in members}
+
+
+def test_daily_update_records(spark):
+    import duckdb
+
+    from feedyard.plans import daily
+    from feedyard.plans import dimensions as dim_sql
+    from tests.compare import TABLES
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder()}/{t}.parquet')")
+    pending = con.sql(
+        f"SELECT p.file_name, p.kind FROM ({files.PENDING_FEED_FILES_SQL}) p JOIN landing_files l USING (path) WHERE l.length > 0"
+    ).fetchall()
+    feed_names = {r[0] for r in con.sql("SELECT DISTINCT file_name FROM feed_lines").fetchall()}
+    match_names = {r[0] for r in con.sql("SELECT DISTINCT file_name FROM match_lines").fetchall()}
+    refused = {r[0] for r in con.sql(f"SELECT file_name FROM ({dim_sql.REJECTED_MATCH_FILES_SQL})").fetchall()}
+    ledger = {r[0] for r in con.sql("SELECT filename FROM processed_files").fetchall()}
+    archives = {r["archive_name"]: r for r in spark.read.parquet(os.path.join(folder(), "feed_archives.parquet")).collect()}
+    inv = _python_inventory(list(archives.values()))
+    expect = {}
+    for name, kind in pending:
+        if name.endswith("zip"):
+            if name in inv and inv[name] is not None:
+                expect[name] = (kind, "loaded")
+                for member in inv[name]:
+                    if member not in ledger:
+                        expect.setdefault(member, (kind, "loaded"))
+        elif kind == "Match" and name in match_names:
+            expect[name] = (kind, "rejected" if name in refused else "loaded")
+        elif kind != "Match" and name in feed_names:
+            expect[name] = (kind, "loaded")
+    got = {r["filename"]: (r["kind"], r["status"]) for r in daily.daily_update(spark, folder()).collect()}
+    assert got == expect
