@@ -96,10 +96,10 @@ _KIND_FILES = {
     "Conversion": "NOT contains(file_name, 'Standard') AND NOT contains(file_name, 'Rich') "
     "AND contains(file_name, 'Conversion') AND suffix(file_name, 'csv')",
 }
-_APOSTROPHE = "''''"  # the SQL literal holding one apostrophe
+APOSTROPHE_SQL = "''''"  # the SQL literal holding one apostrophe
 
 
-def duck_parse_sql(kind, valid_only: bool) -> str:
+def duck_parse_sql(kind, valid_only: bool, raw_fields: bool = False) -> str:
     """DuckDB statement typing the data lines of one feed kind: the rejected lines with their
     reason, or (with `valid_only`) the valid rows with file_name, line_no and the stored columns."""
     names = kind.names
@@ -114,7 +114,7 @@ def duck_parse_sql(kind, valid_only: bool) -> str:
         if c.kind == "string":
             e = f"left({v}, {c.width})"
         elif c.kind == "referrer":
-            e = f"left(regexp_extract(replace({v}, {_APOSTROPHE}, ''), '^[^?;]*', 0), {c.width})"
+            e = f"left(regexp_extract(replace({v}, {APOSTROPHE_SQL}, ''), '^[^?;]*', 0), {c.width})"
         elif c.kind == "int":
             e = _duck_int(v, c.lo, c.hi, _DUCK_TYPES[c.spark_type.simpleString()])
         elif c.kind == "decimal":
@@ -123,7 +123,7 @@ def duck_parse_sql(kind, valid_only: bool) -> str:
             e = _duck_ts(v)
         typed.append(f"{e} AS {c.name}")
     missing = " OR ".join(f"r_{n} IS NULL" for n in names)
-    text = f"replace(d.clean, {_APOSTROPHE}, '')" if kind.strip_all_apostrophes else "d.clean"
+    text = f"replace(d.clean, {APOSTROPHE_SQL}, '')" if kind.strip_all_apostrophes else "d.clean"
     adv = (
         "WHEN NOT coalesce(regexp_full_match(r_AdvertiserID, '\\s*[+-]?[0-9]+\\s*'), false) THEN 'bad_advertiser' "
         if kind.check_advertiser
@@ -134,6 +134,8 @@ def duck_parse_sql(kind, valid_only: bool) -> str:
         f"WHEN {kind.time_column} IS NULL THEN 'bad_timestamp' {adv}END"
     )
     out_cols = "file_name, line_no, " + ", ".join(names)
+    if raw_fields:
+        out_cols += ", " + ", ".join(f"r_{n}" for n in names)
     tail = (
         f"SELECT {out_cols} FROM t WHERE reason IS NULL"
         if valid_only
