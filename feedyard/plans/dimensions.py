@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.operators import dimensions as dims
 from feedyard.operators.files import unrecorded
+from feedyard.plans.feeds import duck_int_sql
 from feedyard.sources.tables import FeedTables
 
 
@@ -114,3 +115,18 @@ FROM ({LATEST_MATCH_ROWS_SQL}) l
 JOIN (SELECT file_name, fields FROM ({_MATCH_LINES_SQL}) WHERE line_no = 0) h USING (file_name)
 WHERE l.table_name = '{table}'
 """
+
+
+def _load_match_tables_sql() -> str:
+    value = duck_int_sql("fields[pos]", -2147483648, 2147483647, "BIGINT")
+    return f"""
+WITH a AS (SELECT * FROM ({_ACCEPTED_SQL}) WHERE file_name NOT IN (SELECT filename FROM processed_files)),
+e AS (SELECT table_name, file_name, line_no, fields, header, generate_subscripts(fields, 1) AS pos FROM a)
+SELECT table_name, file_name, line_no, CAST(pos AS INTEGER) AS position, header[pos] AS column_name,
+       CASE WHEN prefix(header[pos], 'ID') THEN 'int' ELSE 'string' END AS column_type,
+       CASE WHEN prefix(header[pos], 'ID') THEN CAST({value} AS VARCHAR) ELSE left(fields[pos], 255) END AS value
+FROM e
+"""
+
+
+LOAD_MATCH_TABLES_SQL = _load_match_tables_sql()

@@ -63,7 +63,7 @@ def daily_advertiser_events(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the Standard parse and the raw-feed daily counts, written
 # independently of the Spark expressions above, over tables registered under their names.
 
-def _duck_int(v: str, lo: int, hi: int, t: str) -> str:
+def duck_int_sql(v: str, lo: int, hi: int, t: str) -> str:
     prefix = f"trim(regexp_extract({v}, '^\\s*[+-]?[0-9]*([.][0-9]?)?', 0))"
     return f"CAST(least(greatest(coalesce(round(TRY_CAST({prefix} AS DOUBLE)), 0), {lo}), {hi}) AS {t})"
 
@@ -90,7 +90,7 @@ def _duck_ts(v: str) -> str:
 
 
 _DUCK_TYPES = {"tinyint": "TINYINT", "int": "INTEGER"}
-_KIND_FILES = {
+KIND_FILES_SQL = {
     "Standard": "contains(file_name, 'Standard')",
     "Rich": "NOT contains(file_name, 'Standard') AND contains(file_name, 'Rich') AND suffix(file_name, 'csv')",
     "Conversion": "NOT contains(file_name, 'Standard') AND NOT contains(file_name, 'Rich') "
@@ -116,7 +116,7 @@ def duck_parse_sql(kind, valid_only: bool, raw_fields: bool = False) -> str:
         elif c.kind == "referrer":
             e = f"left(regexp_extract(replace({v}, {APOSTROPHE_SQL}, ''), '^[^?;]*', 0), {c.width})"
         elif c.kind == "int":
-            e = _duck_int(v, c.lo, c.hi, _DUCK_TYPES[c.spark_type.simpleString()])
+            e = duck_int_sql(v, c.lo, c.hi, _DUCK_TYPES[c.spark_type.simpleString()])
         elif c.kind == "decimal":
             e = _duck_decimal(v)
         else:
@@ -147,7 +147,7 @@ WITH f AS (
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS clean
   FROM feed_lines
   WHERE NOT (suffix(file_name, 'done') OR file_name = 'info' OR contains(file_name, 'test'))
-    AND NOT contains(file_name, 'Match') AND {_KIND_FILES[kind.name]}),
+    AND NOT contains(file_name, 'Match') AND {KIND_FILES_SQL[kind.name]}),
 h AS (SELECT file_name, string_split(regexp_replace(clean, '^\\x{{FEFF}}', ''), ',') AS header FROM f WHERE line_no = 0),
 d AS (SELECT f.* FROM f WHERE line_no > 0),
 s AS (SELECT d.file_name, d.line_no, d.line, string_split({text}, ',') AS fields, h.header
