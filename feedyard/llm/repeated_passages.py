@@ -126,7 +126,7 @@ def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.repeat(~settled, size)
         data[np.repeat(~settled, width)] = hashes[kept].astype("<u4").view(np.uint8)
         data[ends[:-1][settled]] = size[settled]
-        block = np.where(settled, same, block).view(np.int64)
+        block = np.where(settled, mixed((doc ^ place << 20).view(np.uint64)), block).view(np.int64)
         for i in range(0, len(doc), 1 << 16):
             n = min(1 << 16, len(doc) - i)
             part = ends[i : i + n + 1]
