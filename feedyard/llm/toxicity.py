@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.tables import read_table
 
-# Labelled documents used for training, at most, for each of the two labels.
-SAMPLE_PER_LABEL = 3000
+# Labelled documents used for training, at most, for each of the two labels, and how long they may be.
+SAMPLE_PER_LABEL = 2000
+SAMPLE_CHARS = 20_000
 BUCKET_BITS = 17
 DIMENSIONS = 4
 # Pull of n-gram vectors towards zero, so that n-grams seen once or twice say little.
@@ -159,11 +160,12 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 100, seed: int
     owner, gram = [], []
     for bucket, valid in ngrams(data):
         at = np.flatnonzero(valid)
-        owner.append(np.searchsorted(starts, at + 1, side="right") - 1)
-        gram.append(bucket[at].astype(np.int64))
+        owner.append((np.searchsorted(starts, at + 1, side="right") - 1).astype(np.int32))
+        gram.append(bucket[at].astype(np.int32))
     owner, gram = np.concatenate(owner), np.concatenate(gram)
     order = np.argsort(owner, kind="stable")
     owner, gram = owner[order], gram[order]
+    del order
     at = np.searchsorted(owner, np.arange(len(vocabulary) + 1))
     sizes = np.maximum(np.diff(at), 1)
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in (model.vectors, model.weights, model.bias)]
@@ -229,13 +231,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
         )
         picked = part if picked is None else picked.unionByName(part)
     # bounded by per_label rows of two numbers each
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS)
+    return texts.join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers."""
-    sample = labelled_sample(docs, labels, per_label).toPandas()
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy())
+    """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers.
+
+    The sample is fitted in one task, which keeps it off the driver; only the model comes back.
+    """
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])
+        model = fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+        parts = (model.vectors, model.weights, model.bias)
+        yield pd.DataFrame([[p.tobytes() for p in parts]], columns=["vectors", "weights", "bias"])
+
+    sample = labelled_sample(docs, labels, per_label).repartition(1)
+    row = sample.mapInPandas(fitted, "vectors binary, weights binary, bias binary").first()
+    vectors, weights, bias = (np.frombuffer(p) for p in row)
+    return ToxicityModel(vectors.reshape(-1, DIMENSIONS), weights.reshape(DIMENSIONS, 2), bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
