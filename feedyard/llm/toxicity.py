@@ -26,18 +26,18 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.tables import read_table
 
-# Labelled documents used for training, at most, for each of the two labels, and how long they may be.
-SAMPLE_PER_LABEL = 2000
-SAMPLE_CHARS = 20_000
+# Labelled documents used for training, at most, by label (0 clean, 1 toxic), and how long they may be.
+SAMPLE_SIZES = {0: 5000, 1: 2000}
+SAMPLE_CHARS = 8000
 BUCKET_BITS = 17
 DIMENSIONS = 4
 # Pull of n-gram vectors towards zero, so that n-grams seen once or twice say little.
-DECAY = 1e-6
+DECAY = 3e-6
 PASSAGE_WORDS = 4
 NGRAM_SIZES = (3, 4, 5)
 # Weight of all toxic documents together in the training loss; below a half, so that text
 # unlike anything seen in training counts as clean.
-TOXIC_SHARE = 0.3
+TOXIC_SHARE = 0.1
 # Texts are scored in groups of about this many bytes, which bounds a task's memory.
 CHUNK_BYTES = 2_000_000
 
@@ -215,27 +215,27 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 100, seed: int
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
-    """At most `per_label` labelled documents of each label, picked by a hash of doc_id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] = SAMPLE_SIZES) -> DataFrame:
+    """At most `sizes[label]` labelled documents of each label, picked by a hash of doc_id.
 
     Labels other than 0 and 1, null ids and documents without a label take no part.
     """
     picked = None
-    for value in (0, 1):
+    for value, size in sizes.items():
         part = (
             labels.filter((F.col("toxic") == value) & F.col("doc_id").isNotNull())
             .groupBy("doc_id")
             .agg(F.max("toxic").alias("toxic"))
             .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(per_label)
+            .limit(size)
         )
         picked = part if picked is None else picked.unionByName(part)
-    # bounded by per_label rows of two numbers each
+    # bounded by the sample's rows, two numbers each
     texts = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS)
     return texts.join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] = SAMPLE_SIZES) -> ToxicityModel:
     """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers.
 
     The sample is fitted in one task, which keeps it off the driver; only the model comes back.
@@ -247,7 +247,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
         parts = (model.vectors, model.weights, model.bias)
         yield pd.DataFrame([[p.tobytes() for p in parts]], columns=["vectors", "weights", "bias"])
 
-    sample = labelled_sample(docs, labels, per_label).repartition(1)
+    sample = labelled_sample(docs, labels, sizes).repartition(1)
     row = sample.mapInPandas(fitted, "vectors binary, weights binary, bias binary").first()
     vectors, weights, bias = (np.frombuffer(p) for p in row)
     return ToxicityModel(vectors.reshape(-1, DIMENSIONS), weights.reshape(DIMENSIONS, 2), bias)
