@@ -19,7 +19,7 @@ INT_PREFIX = r"^\s*[+-]?\d*(?:\.\d?)?"
 # the same with up to five fractional digits, enough to round to four places
 DEC_PREFIX = r"^\s*[+-]?\d*(?:\.\d{0,5})?"
 # the feed's time form: M/d/yyyy h:m:s AM, parts of one or two digits
-FEED_TS_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]$"
+FEED_TS_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]\z"
 
 
 def leading_integer_sql(x: str, lo: int, hi: int, dtype: str) -> str:
@@ -45,19 +45,17 @@ def leading_decimal_sql(x: str, precision: int = 19, scale: int = 4) -> str:
     hi = "9" * int_room + "." + "9" * scale
     prefix = f"trim(regexp_extract({x}, {lit(DEC_PREFIX)}, 0))"
     magnitude = f"try_cast({prefix} AS DOUBLE)"
-    exact = f"CAST(round(try_cast({prefix} AS DECIMAL(38,{scale + 1})), {scale}) AS {dec})"
-    limit = f"{10.0 ** int_room}D"
+    exact = f"try_cast(round(try_cast({prefix} AS DECIMAL(38,{scale + 1})), {scale}) AS {dec})"
+    # a value whose rounded decimal does not fit lies beyond the range; its double tells the side
     return (
         f"CASE WHEN {magnitude} IS NULL THEN CAST(0 AS {dec}) "
-        f"WHEN {magnitude} >= {limit} THEN CAST({lit(hi)} AS {dec}) "
-        f"WHEN {magnitude} <= -{limit} THEN CAST({lit('-' + hi)} AS {dec}) "
-        f"ELSE coalesce({exact}, CAST(0 AS {dec})) END"
+        f"ELSE coalesce({exact}, CAST(CASE WHEN {magnitude} > 0 THEN {lit(hi)} ELSE {lit('-' + hi)} END AS {dec})) END"
     )
 
 
 def is_plain_integer_sql(x: str) -> str:
     """True when the text is an integer with optional sign and surrounding blanks."""
-    return f"coalesce({x} RLIKE {lit(r'^\s*[+-]?\d+\s*$')}, false)"
+    return f"coalesce({x} RLIKE {lit(r'^\s*[+-]?\d+\s*\z')}, false)"
 
 
 def parse_feed_timestamp_sql(x: str) -> str:

@@ -160,7 +160,7 @@ def advertiser_rows(match_lines: DataFrame) -> DataFrame:
         id_text.alias("__id"),
         F.substring(F.when(p_name > 0, F.try_element_at("fields", p_name)), 1, TEXT_WIDTH).alias("AdvertiserName"),
     )
-    rows = rows.filter(F.col("__id").rlike(r"^[+-]?\d+$"))
+    rows = rows.filter(F.col("__id").rlike(r"^[+-]?\d+\z"))
     return rows.select(F.col("__id").try_cast("int").alias("AdvertiserID"), "AdvertiserName", "file_name", "line_no").filter(
         F.col("AdvertiserID").isNotNull()
     )

@@ -67,19 +67,18 @@ MAX_LISTED_DAYS = 1000
 def stored_in_batch_days(batch: DataFrame, stored: DataFrame, kind: FeedKind) -> DataFrame:
     """Stored rows that could collide with the batch: for time-keyed kinds, only the batch's days.
 
-    The batch's distinct days are fetched (at most MAX_LISTED_DAYS + 1 dates) and, when few,
-    listed exactly, so one far-off late row does not widen the read to every day in between;
-    with more days the filter falls back to the batch's time range.  On the day-partitioned
-    Standard table the filter prunes whole partitions.
+    The batch's first and last day and its distinct days come from one aggregate over the whole
+    batch.  Few days are listed exactly, so one far-off late row does not widen the read to every
+    day in between; many days are covered by the range from the first to the last.  On the
+    day-partitioned Standard table the filter prunes whole partitions.
     """
     if kind.time_column not in kind.key:
         return stored
-    day = F.to_date(kind.time_column)
-    days = [r[0] for r in batch.select(day.alias("d")).distinct().limit(MAX_LISTED_DAYS + 1).collect()]
-    days = [d for d in days if d is not None]
-    if not days:
+    # distinct dates are few whatever the batch's size: a year has 366
+    seen = batch.select(F.to_date(kind.time_column).alias("d")).distinct().agg(F.min("d"), F.max("d"), F.collect_set("d"))
+    lo, hi, days = seen.first()
+    if lo is None:
         return stored.limit(0)
-    lo, hi = min(days), max(days)
     t = F.col(kind.time_column)
     # a range on the time column reaches the Parquet scan as a pushed filter
     start = F.expr(f"TIMESTAMP_NTZ '{lo.isoformat()} 00:00:00'")

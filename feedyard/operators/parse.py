@@ -29,7 +29,12 @@ REJECT_COLUMNS = ["file_name", "line_no", "kind", "line", "reason"]
 
 
 def files_of_kind(lines: DataFrame, kind: str) -> DataFrame:
-    """Lines of the loadable files of one kind (by file name, as the loaders select them)."""
+    """Lines of the loadable files of one kind.
+
+    Lines that carry a `feed_kind` (archive members take their archive's) go by that, others by file name.
+    """
+    if "feed_kind" in lines.columns:
+        return lines.filter(F.col("feed_kind") == kind).drop("feed_kind")
     return loadable_of_kind(lines, kind)
 
 

@@ -13,19 +13,19 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.operators import dimensions as dims
 from feedyard.operators import facts
-from feedyard.operators.files import classify_files, unrecorded
+from feedyard.operators.files import classify_files, unrecorded, with_file_date
 from feedyard.plans.files import AS_OF, RETENTION_DAYS, expired_files, pending_files
 from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.archives import archive_lines
 from feedyard.sources.landing import list_landing, read_archives, read_feed_files
 from feedyard.sources.tables import FeedTables
-from feedyard.sources.warehouse import Warehouse
+from feedyard.sources.warehouse import Warehouse, scratch_warehouse
 
 RUN_TS = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 EVENT_KINDS = ("Standard", "Rich", "Conversion")
@@ -93,18 +93,26 @@ class DailyPlan:
         self.bad_archives = unpacked.filter(F.col("error").isNotNull()).select(
             "archive_name", F.col("error").alias("reason")
         )
-        members = unrecorded(unpacked.filter(F.col("error").isNull()), ledger, "member_name")
-        members = members.join(zips.select("archive_name", "archive_kind"), "archive_name")
-        member_lines = members.select(F.col("member_name").alias("file_name"), "line_no", "line", "archive_kind")
-        member_match = member_lines.filter(F.col("archive_kind") == "Match").drop("archive_kind")
-
         plain = names.filter(~F.col("file_name").endswith("zip"))
-        event_lines = landing.feed_lines.join(
-            plain.filter(F.col("kind").isin(*EVENT_KINDS)).select("file_name"), "file_name", "left_semi"
+        members = unrecorded(unpacked.filter(F.col("error").isNull() & F.col("member_name").isNotNull()), ledger, "member_name")
+        members = members.join(zips.select("archive_name", "archive_kind"), "archive_name")
+        # one member for each base name: a plain file of that name goes first, then the first archive
+        chosen = members.groupBy("member_name").agg(F.min("archive_name").alias("archive_name"))
+        chosen = chosen.join(plain, chosen["member_name"] == plain["file_name"], "left_anti")
+        members = members.join(chosen, ["archive_name", "member_name"], "left_semi")
+        member_files = members.select(F.col("member_name").alias("file_name"), F.col("archive_kind").alias("kind")).distinct()
+        # which delivered file each loaded file came in
+        self.deliveries = plain.select("file_name", F.col("file_name").alias("delivered_in")).unionByName(
+            members.select(F.col("member_name").alias("file_name"), F.col("archive_name").alias("delivered_in")).distinct()
         )
-        self.event_lines = event_lines.unionByName(
-            member_lines.filter(F.col("archive_kind").isin(*EVENT_KINDS)).drop("archive_kind")
+        member_lines = members.filter(F.col("line_no").isNotNull()).select(
+            F.col("member_name").alias("file_name"), "line_no", "line", F.col("archive_kind").alias("feed_kind")
         )
+        member_match = member_lines.filter(F.col("feed_kind") == "Match").drop("feed_kind")
+
+        plain_events = plain.filter(F.col("kind").isin(*EVENT_KINDS)).select("file_name", F.col("kind").alias("feed_kind"))
+        event_lines = landing.feed_lines.join(plain_events, "file_name").select("file_name", "line_no", "line", "feed_kind")
+        self.event_lines = event_lines.unionByName(member_lines.filter(F.col("feed_kind").isin(*EVENT_KINDS)))
         pending_match = landing.match_lines.join(plain.filter(F.col("kind") == "Match").select("file_name"), "file_name", "left_semi")
         self.pending_match = pending_match.unionByName(member_match)
         # the run's own dimension snapshots take part in routing
@@ -112,10 +120,12 @@ class DailyPlan:
 
         # the ledger rows this run adds
         refused = dims.rejected_match_files(self.pending_match).select("file_name")
-        event_files = classify_files(self.event_lines.select("file_name").distinct()).select(
+        plain_files = self.event_lines.select("file_name", F.col("feed_kind").alias("kind")).distinct()
+        event_files = plain_files.unionByName(member_files.filter(F.col("kind").isin(*EVENT_KINDS))).select(
             "file_name", "kind", F.lit("loaded").alias("status")
         )
-        match_files = classify_files(self.pending_match.select("file_name").distinct()).join(
+        match_names = self.pending_match.select("file_name").unionByName(member_files.filter("kind = 'Match'").select("file_name"))
+        match_files = match_names.distinct().withColumn("kind", F.lit("Match")).join(
             refused.withColumn("__refused", F.lit(True)), "file_name", "left"
         ).select("file_name", "kind", F.when(F.col("__refused"), "rejected").otherwise("loaded").alias("status"))
         good_archives = (
@@ -189,21 +199,18 @@ def _append_dimensions(wh: Warehouse, rows_long: DataFrame) -> None:
     tables: dict[str, list] = {}
     for r in layouts:
         tables.setdefault(r["table_name"], []).append(r)
+    # the rows of all tables are put together in one shuffle
+    cells = F.map_from_entries(F.collect_list(F.struct("column_name", "value")))
+    wide = rows_long.groupBy("table_name", "file_name", "line_no").agg(cells.alias("cells")).checkpoint()
     for table, cols in tables.items():
-        part = rows_long.filter(F.col("table_name") == table)
+        part = wide.filter(F.col("table_name") == table)
         stored = wh.dimension(table)
         if stored is not None:
             part = part.join(stored.select("file_name").distinct(), "file_name", "left_anti")
-        wide = part.groupBy("file_name", "line_no").pivot("column_name", [c["column_name"] for c in cols]).agg(F.first("value"))
-        wide = wide.select(
-            "file_name",
-            "line_no",
-            *[
-                (F.col(c["column_name"]).cast("int") if c["column_type"] == "int" else F.col(c["column_name"])).alias(c["column_name"])
-                for c in cols
-            ],
-        )
-        wh.append_dimension(table, wide)
+        values = [
+            F.col("cells")[c["column_name"]].cast(c["column_type"]).alias(c["column_name"]) for c in cols
+        ]
+        wh.append_dimension(table, part.select("file_name", "line_no", *values))
 
 
 def run_daily_update(
@@ -241,16 +248,43 @@ def run_daily_update(
 
 
 def daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    """The names one daily run over the folder's landing tables records, with kind and status."""
+    """Run one daily update over the folder's landing tables; the names it records, with kind and status."""
     t = FeedTables(spark, folder)
-    return plan_daily_update(Landing.from_tables(t), _scratch_free_warehouse(spark, t)).records
+    return run_daily_update(spark, Landing.from_tables(t), scratch_warehouse(spark, t))
 
 
 def record_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after one daily run: existing rows unchanged plus this run's names at the run time."""
     t = FeedTables(spark, folder)
-    records = daily_update(spark, folder).select("filename", F.lit(RUN_TS).alias("ts"))
-    return t.processed_files.select("filename", "ts").unionByName(records)
+    wh = scratch_warehouse(spark, t)
+    run_daily_update(spark, Landing.from_tables(t), wh)
+    return wh.ledger().select("filename", "ts")
+
+
+def late_row_backfill_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery date, the earlier Standard days that its load adds rows to.
+
+    Tells which downstream day reports to compute again.  Deliveries load in the order of their dates, undated
+    ones last; an event counts for the first delivery that has it, unless it is already stored.  `rows_before` is
+    what the day held just before that delivery.
+    """
+    t = FeedTables(spark, folder)
+    plan = plan_daily_update(Landing.from_tables(t), _scratch_free_warehouse(spark, t))
+    dates = with_file_date(plan.deliveries.withColumnRenamed("delivered_in", "path").selectExpr("file_name AS name", "path AS file_name"))
+    dates = dates.select(F.col("name").alias("file_name"), F.col("file_date").alias("run_date"))
+    routed = facts.standard_rows(plan.event_lines, dims.advertiser_map(plan.all_match)).join(dates, "file_name")
+    # the first delivery of an event is the one with the lowest date, undated after all dated ones
+    keys = [k.alias(f"k{i}") for i, k in enumerate(facts.key_columns(STANDARD))]
+    order = F.struct(F.col("run_date").isNull(), "run_date", "file_name", "line_no")
+    first = routed.groupBy("event_date", *keys).agg(F.min(order).alias("first"))
+    stored = t.std_events.select("event_date", *keys).distinct()
+    new = first.join(stored, ["event_date", *(f"k{i}" for i in range(len(keys)))], "left_anti")
+    added = new.groupBy(F.col("first.run_date").alias("run_date"), "event_date").agg(F.count("*").alias("new_rows"))
+    held = t.std_events.groupBy("event_date").agg(F.count("*").alias("held"))
+    earlier = Window.partitionBy("event_date").orderBy(F.asc_nulls_last("run_date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = added.withColumn("earlier", F.coalesce(F.sum("new_rows").over(earlier), F.lit(0))).join(held, "event_date", "left")
+    days = days.filter("run_date IS NULL OR event_date < run_date")
+    return days.select("run_date", "event_date", "new_rows", (F.coalesce("held", F.lit(0)) + F.col("earlier")).alias("rows_before"))
 
 
 def _scratch_free_warehouse(spark: SparkSession, t: FeedTables) -> Warehouse:

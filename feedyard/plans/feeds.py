@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from feedyard.operators import facts
 from feedyard.operators.dimensions import advertiser_map as build_advertiser_map
 from feedyard.schemas import CONVERSION, RICH, STANDARD
+from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.tables import FeedTables
+from feedyard.sources.warehouse import Warehouse, scratch_warehouse
 
 
 def parse_standard_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,16 +45,32 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def full_reload_standard(spark: SparkSession, folder: str) -> DataFrame:
-    """The Standard table rebuilt from every Standard file, ignoring the ledger and the store."""
-    t = FeedTables(spark, folder)
+def rebuilt_standard_rows(t: FeedTables) -> DataFrame:
+    """Rows of the Standard table as every Standard file gives them, ignoring the ledger and the store."""
     routed = facts.standard_rows(t.feed_lines, build_advertiser_map(t.match_lines))
     return facts.new_standard_rows(routed, None)
 
 
+def reload_standard(t: FeedTables, wh: Warehouse) -> DataFrame:
+    """Replace the warehouse's Standard table by one rebuilt from every Standard file; returns its rows.
+
+    Reads use the old table until the new one is complete, so a reload that stops halfway changes nothing.
+    """
+    ensure_checkpoint_dir(t.spark)
+    rows = rebuilt_standard_rows(t).checkpoint()
+    wh.replace("std_events", rows.drop("file_name", "line_no"))
+    return rows
+
+
+def full_reload_standard(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the Standard table into a fresh warehouse and return its rows with their source lines."""
+    t = FeedTables(spark, folder)
+    return reload_standard(t, scratch_warehouse(spark, t))
+
+
 def daily_advertiser_events(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions, clicks and other events per advertiser table and day, from the raw feed."""
-    rows = full_reload_standard(spark, folder)
+    rows = rebuilt_standard_rows(FeedTables(spark, folder))
     return rows.groupBy("advertiser_table", "event_date").agg(
         F.count(F.when(F.col("EventTypeID") == 1, 1)).alias("impressions"),
         F.count(F.when(F.col("EventTypeID") == 2, 1)).alias("clicks"),

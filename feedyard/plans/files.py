@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.sql import lit
+from feedyard.functions.text import drop_trailing_cr_sql
 from feedyard.operators.files import classify_files, unrecorded, with_file_date
 from feedyard.schemas import CONVERSION, FEED_KINDS, RICH, STANDARD
 from feedyard.sources.archives import archive_inventory_rows, archive_lines
@@ -51,6 +52,24 @@ def expired_feed_files(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
     return expired_files(FeedTables(spark, folder).landing_files, as_of, days)
 
 
+def ledger_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily run that met a file name and the status it got there, to audit skipped and stopped files.
+
+    A resumed run may log a name several times; its latest entry counts.  Recorded names that no run met have
+    one row without a run.
+    """
+    log = FeedTables(spark, folder).run_log
+    starts = log.groupBy("run_id").agg(F.min("logged").alias("run_start"))
+    met = log.groupBy("filename", "run_id").agg(
+        F.max_by("status", F.struct("logged", "entry_id")).alias("status"), F.count("*").alias("entries")
+    )
+    runs = Window.partitionBy("filename").orderBy("run_start", "run_id")
+    met = met.join(starts, "run_id").withColumn("previous_status", F.lag("status").over(runs))
+    ledger = FeedTables(spark, folder).processed_files.select("filename", F.col("ts").alias("recorded"))
+    history = met.join(ledger, "filename", "full_outer").withColumn("entries", F.coalesce("entries", F.lit(0)))
+    return history.select("filename", "run_id", "run_start", "status", "entries", "previous_status", "recorded")
+
+
 def landing_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Files, bytes and empty files per delivery date and kind in the landing folder."""
     files = with_file_date(classify_files(FeedTables(spark, folder).landing_files))
@@ -109,7 +128,7 @@ def expand(archives: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame
     """(lines of pending readable archives' unrecorded members, unreadable pending archives with reasons)."""
     pending = unrecorded(archives, ledger, "archive_name")
     lines = archive_lines(pending)
-    good = lines.filter(F.col("error").isNull()).drop("error")
+    good = lines.filter(F.col("error").isNull() & F.col("line_no").isNotNull()).drop("error")
     good = unrecorded(good, ledger, "member_name")
     bad = lines.filter(F.col("error").isNotNull()).select("archive_name", F.col("error").alias("reason"))
     return good.select("archive_name", "member_name", "line_no", "line"), bad
@@ -137,7 +156,7 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
         "kind",
         f"startswith(line, {lit(bom)}) AS bom",
         f"endswith(line, {lit(chr(13))}) AS crlf",
-        f"split(regexp_replace(regexp_replace(line, {lit(chr(13) + '$')}, ''), {lit('^' + bom)}, ''), ',', -1) AS header",
+        f"split(regexp_replace({drop_trailing_cr_sql('line')}, {lit('^' + bom)}, ''), ',', -1) AS header",
         f"{required} AS req",
     )
     return heads.selectExpr(
@@ -190,6 +209,16 @@ SELECT file_date, kind, count(*) AS files, sum(length) AS bytes, count(*) FILTER
 FROM k WHERE file_date IS NOT NULL AND kind IS NOT NULL GROUP BY 1, 2
 """
 
+LEDGER_STATUS_HISTORY_SQL = """
+WITH s AS (SELECT run_id, min(logged) AS run_start FROM run_log GROUP BY run_id),
+m AS (SELECT filename, run_id, count(*) AS entries, arg_max(status, (logged, entry_id)) AS status FROM run_log GROUP BY ALL),
+h AS (SELECT m.*, run_start, lag(status) OVER (PARTITION BY filename ORDER BY run_start, run_id) AS previous_status
+      FROM m JOIN s USING (run_id))
+SELECT coalesce(h.filename, p.filename) AS filename, run_id, run_start, status, coalesce(entries, 0) AS entries,
+       previous_status, p.ts AS recorded
+FROM h FULL JOIN processed_files p ON p.filename = h.filename
+"""
+
 CHANGED_LEDGERED_FILES_SQL = """
 SELECT l.path, l.file_name, l.modified, p.ts AS recorded
 FROM landing_files l JOIN processed_files p ON p.filename = l.file_name WHERE l.modified > p.ts

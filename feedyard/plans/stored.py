@@ -214,8 +214,9 @@ def _ads(match_lines: DataFrame) -> DataFrame:
 def revenue_by_winning_ad(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions and revenue per ad the ad server credited, with the ad's current name and format."""
     t = FeedTables(spark, folder)
-    conv = t.conv_events.withColumn("__w", F.trim("WinnerEntityID")).filter(F.col("__w").rlike(r"^\d+$"))
-    conv = conv.withColumn("WinnerEntityID", F.col("__w").try_cast("decimal(38,0)").cast("bigint"))
+    conv = t.conv_events.withColumn("__w", F.trim("WinnerEntityID")).filter(F.col("__w").rlike(r"^\d+\z"))
+    # an ID too long for the column names no ad
+    conv = conv.withColumn("WinnerEntityID", F.col("__w").try_cast("bigint")).filter("WinnerEntityID IS NOT NULL")
     g = conv.groupBy("WinnerEntityID").agg(F.count(F.lit(1)).alias("conversions"), F.sum("Revenue").alias("revenue"))
     ads = _ads(t.match_lines)
     out = g.join(ads, g["WinnerEntityID"].cast("string") == ads["id_value"], "left")
@@ -229,7 +230,7 @@ def conversion_rate_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
     clicks = t.std_events.filter(_click()).groupBy("CampaignID").agg(F.count(F.lit(1)).alias("clicks"))
     c = t.conv_events.withColumn("__c", F.trim("CampaignID"))
-    c = c.filter(F.col("__c").rlike(r"^[+-]?\d+$")).withColumn("__id", F.col("__c").try_cast("int"))
+    c = c.filter(F.col("__c").rlike(r"^[+-]?\d+\z")).withColumn("__id", F.col("__c").try_cast("int"))
     conv = c.filter(F.col("__id").isNotNull()).groupBy(F.col("__id").alias("CampaignID")).agg(
         F.count(F.lit(1)).alias("conversions")
     )

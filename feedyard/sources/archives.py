@@ -33,7 +33,7 @@ def _zip_helpers():
             try:
                 zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
                 bad = zf.testzip()
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as e:
+            except Exception as e:  # damage shows as many kinds of error: bad headers, streams, passwords
                 return None, f"not a readable zip: {type(e).__name__}: {e}"
             if bad is not None:
                 return None, f"member fails its checksum: {bad}"
@@ -41,20 +41,23 @@ def _zip_helpers():
 
         @staticmethod
         def members(zf):
-            return [i for i in zf.infolist() if not i.is_dir()]
+            """Files of the archive; of several with one base name the first."""
+            first = {}
+            for info in zf.infolist():
+                if not info.is_dir():
+                    first.setdefault(info.filename.rsplit("/", 1)[-1], info)
+            return list(first.values())
 
         @staticmethod
         def base_name(name: str) -> str:
             return name.rsplit("/", 1)[-1]
 
         @staticmethod
-        def split_lines(data: bytes) -> list[str]:
-            pieces = data.decode("utf-8", errors="replace").split("\n")
-            if pieces and pieces[-1] == "":
-                pieces.pop()
-            return pieces
-
-
+        def lines(zf, info):
+            """The member's lines, read as a stream."""
+            with zf.open(info) as member:
+                for line in member:
+                    yield line.removesuffix(b"\n").decode("utf-8", errors="replace")
 
     return Zip
 
@@ -63,7 +66,7 @@ def _zip_lines_udtf():
     z = _zip_helpers()
 
     class ZipLines:
-        """One row per line of every member; a single row with `error` for an unreadable archive."""
+        """One row per line of every member, one without a line for an empty member, one with `error` for an unreadable archive."""
 
         def eval(self, content: bytes):
             zf, error = z.open_verified(content)
@@ -72,8 +75,11 @@ def _zip_lines_udtf():
                 return
             for info in z.members(zf):
                 name = z.base_name(info.filename)
-                for i, line in enumerate(z.split_lines(zf.read(info))):
+                i = -1
+                for i, line in enumerate(z.lines(zf, info)):
                     yield name, i, line, None
+                if i < 0:
+                    yield name, None, None, None
 
     return udtf(ZipLines, returnType="member_name string, line_no bigint, line string, error string")
 
@@ -94,7 +100,7 @@ def _zip_inventory_udtf():
                 yield True, 0, 0, None, None
                 return
             for info in members:
-                yield True, len(members), len(z.split_lines(zf.read(info))), z.base_name(info.filename), None
+                yield True, len(members), sum(1 for _ in z.lines(zf, info)), z.base_name(info.filename), None
 
     return udtf(ZipInventory, returnType="readable boolean, members int, lines bigint, member_name string, error string")
 

@@ -9,6 +9,7 @@ Tables (directories under `root`):
 - `processed_files` the ledger: filename, ts, kind, status
 - `rejects`         quarantined feed lines: file_name, line_no, kind, line, reason
 - `retention`       expiry marks: table_name, keep_from, as_of
+- `switches`        names of the folders that replaced a table's own
 
 A seed folder (`FeedTables`) holds tables an earlier system wrote; reads return the seed's rows
 together with this root's appended rows, and writes only ever go to this root.  Nothing is
@@ -19,13 +20,15 @@ which prunes whole `event_date` partitions at the scan.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from feedyard.schemas import CONVERSION, RICH, STANDARD
-from feedyard.sources.tables import FeedTables
+from feedyard.session import ensure_checkpoint_dir
+from feedyard.sources.tables import SWITCHES, FeedTables, hadoop_path, path_exists, switched_folder
 
 LEDGER_SCHEMA = StructType(
     [
@@ -61,13 +64,10 @@ class Warehouse:
         self.seed = seed
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{switched_folder(self.spark, self.root, table) or table}"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return path_exists(self.spark, self.path(table))
 
     def _own(self, table: str, schema) -> DataFrame:
         if self.exists(table):
@@ -80,7 +80,7 @@ class Warehouse:
         """A fact table: seed rows (if any) plus appended rows; std_events minus expired days."""
         schema = FACT_SCHEMAS[table]
         own = self._own(table, schema).select(*schema.names)
-        if self.seed is not None:
+        if self.seed is not None and switched_folder(self.spark, self.root, table) is None:
             own = self.seed.read(table).select(*schema.names).unionByName(own)
         if table == "std_events":
             keep_from = self.keep_from("std_events")
@@ -108,23 +108,44 @@ class Warehouse:
 
     def dimension(self, table: str) -> DataFrame | None:
         name = f"match_{table}"
-        return self.spark.read.parquet(self.path(name)) if self.exists(name) else None
+        # files differ in their columns; a column that a later file added is null in earlier rows
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path(name)) if self.exists(name) else None
 
     # --- writes (append only) ---
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Write `df` as the table's new content; reads go on with the old one until it is complete.
+
+        The new rows go to a folder of their own, and a switch names it once they are all there.  The old
+        folder stays for the storage's own lifecycle rules.
+        """
+        number = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        folder = f"{table}-{number}"
+        self._write(table, df, f"{self.root}/{folder}")
+        fs, mark = hadoop_path(self.spark, f"{self.root}/{SWITCHES}/{table}={number}={folder}")
+        fs.create(mark, False).close()
+
     def append(self, table: str, df: DataFrame) -> None:
+        self._write(table, df, self.path(table))
+
+    def _write(self, table: str, df: DataFrame, path: str) -> None:
         writer = df.write.mode("append")
         if table == "std_events":
-            # No shuffle: each task writes its own rows into the day folders they belong to,
-            # sorted by advertiser inside a day so Parquet min/max statistics skip other
-            # advertisers; a busy day is spread over all tasks instead of landing in one.
-            df = df.sortWithinPartitions("event_date", "advertiser_table")
+            # rows are gathered by day, small days together in one task and large days split over
+            # several, so a run adds few files per day; within a day they are sorted by advertiser,
+            # so Parquet min/max statistics skip other advertisers
+            df = df.hint("rebalance", "event_date").sortWithinPartitions("event_date", "advertiser_table")
             writer = df.write.mode("append").option("maxRecordsPerFile", 5_000_000).partitionBy("event_date")
-        writer.parquet(self.path(table))
+        writer.parquet(path)
 
     def append_dimension(self, table: str, df: DataFrame) -> None:
-        df.write.mode("append").option("mergeSchema", "true").parquet(self.path(f"match_{table}"))
+        df.write.mode("append").parquet(self.path(f"match_{table}"))
 
     def mark_retention(self, table: str, keep_from: dt.date, as_of: dt.date) -> None:
         row = self.spark.createDataFrame([(table, keep_from, as_of)], RETENTION_SCHEMA)
         row.write.mode("append").parquet(self.path("retention"))
+
+
+def scratch_warehouse(spark: SparkSession, seed: FeedTables) -> Warehouse:
+    """A fresh warehouse in the shared checkpoint folder that continues the seed's stored tables."""
+    return Warehouse(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}", seed=seed)

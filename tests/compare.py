@@ -14,6 +14,7 @@ TABLES = (
     "feed_archives",
     "landing_files",
     "processed_files",
+    "run_log",
     "std_events",
     "conv_events",
     "rich_events",

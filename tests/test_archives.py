@@ -20,12 +20,13 @@ def test_lines_members_and_damage(spark):
     rows = [("good.zip", bytearray(good)), ("cut.zip", bytearray(cut)), ("junk.zip", bytearray(b"made-up junk bytes"))]
     df = spark.createDataFrame(rows, "archive_name string, content binary")
     lines = archive_lines(df).collect()
-    got = sorted((r["archive_name"], r["member_name"], r["line_no"], r["line"]) for r in lines if r["error"] is None)
+    got = sorted((r["archive_name"], r["member_name"], r["line_no"], r["line"]) for r in lines if r["error"] is None)  # an empty member is named
     assert got == [
         ("good.zip", "a.csv", 0, "h1,h2\r"),
         ("good.zip", "a.csv", 1, "1,2\r"),
         ("good.zip", "b.csv", 0, "x"),
         ("good.zip", "b.csv", 1, "y"),
+        ("good.zip", "empty.csv", None, None),
     ]
     errors = {r["archive_name"] for r in lines if r["error"] is not None}
     assert errors == {"cut.zip", "junk.zip"}
