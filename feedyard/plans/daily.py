@@ -269,7 +269,7 @@ def late_row_backfill_days(spark: SparkSession, folder: str) -> DataFrame:
     what the day held just before that delivery.
     """
     t = FeedTables(spark, folder)
-    plan = plan_daily_update(Landing.from_tables(t), _scratch_free_warehouse(spark, t))
+    plan = plan_daily_update(Landing.from_tables(t), _scratch_free_warehouse(spark, t), stage=True)
     dates = with_file_date(plan.deliveries.withColumnRenamed("delivered_in", "path").selectExpr("file_name AS name", "path AS file_name"))
     dates = dates.select(F.col("name").alias("file_name"), F.col("file_date").alias("run_date"))
     routed = facts.standard_rows(plan.event_lines, dims.advertiser_map(plan.all_match)).join(dates, "file_name")
