@@ -29,6 +29,17 @@ def measured(small: DataFrame, row_bytes: Column, *extra: Column):
     return int(row["__b"]) + 64 * int(row["__n"]), int(row["__n"]), list(row)[2:]
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """`rows` whose `keys` occur in `wanted`, dropped at the scan before anything is shuffled.
+
+    For a large table of which a later step ignores all other rows.  Where the wanted keys are too
+    many to send to every task, `rows` come back as they are and that step drops them itself.
+    """
+    distinct = wanted.select(*keys).distinct()
+    size, _, _ = measured(distinct, F.length(F.concat_ws("", *keys)))
+    return rows.join(F.broadcast(distinct), keys, "left_semi") if size <= DEFAULT_BROADCAST_BYTES else rows
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core on CPU-heavy work over a scan that yields few partitions.
 

@@ -45,16 +45,20 @@ class Landing:
         return cls(t.landing_files, t.feed_lines, t.match_lines, t.feed_archives)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
-        """A landing folder on storage: plain feed files, dimension files and zips side by side."""
-        files = classify_files(list_landing(spark, folder)).filter(F.col("kind").isNotNull())
-
-        def paths(cond):
-            # one path per delivered file: the reader needs the list itself
-            return [r["path"] for r in files.filter(cond).select("path").collect()]
-
-        text = paths((F.col("length") > 0) & ~F.col("file_name").endswith("zip"))
-        zips = paths((F.col("length") > 0) & F.col("file_name").endswith("zip"))
+    def from_folder(cls, spark: SparkSession, folder: str, ledger: DataFrame | None = None) -> "Landing":
+        """A landing folder on storage: plain feed files, dimension files and zips side by side.
+
+        Event files and zips that `ledger` (filename) holds are listed but not read.  Dimension files
+        are always read, since new events are routed by the advertisers of earlier ones too.
+        """
+        files = classify_files(list_landing(spark, folder)).filter(F.col("kind").isNotNull() & (F.col("length") > 0))
+        files = files.select("path", "file_name", (F.col("file_name").endswith("zip")).alias("zip"), "kind")
+        if ledger is not None:
+            dimension = (F.col("kind") == "Match") & ~F.col("zip")
+            files = files.filter(dimension).unionByName(unrecorded(files.filter(~dimension), ledger))
+        # one path per file to read: the reader needs the list itself
+        found = files.select("path", "zip").collect()
+        text, zips = [r["path"] for r in found if not r["zip"]], [r["path"] for r in found if r["zip"]]
         empty_lines = spark.createDataFrame([], "file_name string, line_no bigint, line string")
         lines = read_feed_files(spark, text) if text else empty_lines
         archives = read_archives(spark, zips) if zips else spark.createDataFrame([], "archive_name string, content binary")
@@ -235,8 +239,7 @@ def run_daily_update(
         wh.append("conv_events", plan.conv_rows.drop("file_name", "line_no"))
         wh.append("rich_events", plan.rich_rows.drop("file_name", "line_no"))
         wh.append("std_events", plan.std_rows.drop("file_name", "line_no"))
-        quarantine = plan.rejects.join(wh.rejects().select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        wh.append("rejects", quarantine)
+        wh.append_source_lines("rejects", plan.rejects, plan.deliveries)
     if "ledger" in phases:
         # the records were planned against the ledger before this run; fix them before writing
         ensure_checkpoint_dir(spark)

@@ -7,6 +7,8 @@ as already-combined partial results.  User-ordered work goes through `operators.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from feedyard.functions.text import url_host
 from feedyard.operators.dimensions import dimension_lookup
 from feedyard.plans.dimensions import dimension_lookup_sql
 from feedyard.operators.graph import connected_components
-from feedyard.operators.joins import bounded_broadcast
+from feedyard.operators.joins import bounded_broadcast, prefilter
 from feedyard.operators.timeline import latest_before, sessions, window_counts
 from feedyard.schemas import STD_COLUMNS
 from feedyard.sources.tables import FeedTables
@@ -160,17 +162,17 @@ def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversion's latest earlier Standard event of the same user and advertiser."""
     t = FeedTables(spark, folder)
     keys = ["UserID", "AdvertiserID"]
+    conv = t.conv_events.select("ConversionID", "UserID", "AdvertiserID", "ConversionDate", "WinnerEntityID")
+    probes = conv.filter(F.col("AdvertiserID").isNotNull()).select(
+        F.col("ConversionID").alias("__probe_id"), *keys, F.col("ConversionDate").alias("__probe_time")
+    )
     # ties at one time: higher EventTypeID, then smaller EventID, then smaller advertiser_table
-    per_time = t.std_events.groupBy(*keys, "EventDate", "EventTypeID").agg(
+    per_time = prefilter(t.std_events, probes, keys).groupBy(*keys, "EventDate", "EventTypeID").agg(
         F.min(F.struct("EventID", "advertiser_table", "EntityID")).alias("__pick")
     )
     payload = F.struct(
         F.col("EventDate").alias("__t"), F.col("EventTypeID").alias("type"), F.col("__pick").alias("pick")
     )
-    conv = t.conv_events.select("ConversionID", "UserID", "AdvertiserID", "ConversionDate", "WinnerEntityID")
-    probes = conv.filter(F.col("AdvertiserID").isNotNull()).select(
-        F.col("ConversionID").alias("__probe_id"), *keys, F.col("ConversionDate").alias("__probe_time")
-    )
     matched = latest_before(per_time, probes, keys, "EventDate", payload)
     out = conv.join(matched, conv["ConversionID"] == matched["__probe_id"], "left")
     m = F.col("__match")
@@ -196,7 +198,12 @@ def conversion_paths(spark: SparkSession, folder: str, days: int = 30) -> DataFr
         F.col("ConversionID").alias("__probe_id"), *keys, F.col("ConversionDate").alias("__probe_time")
     )
     counts = {"impressions": _impression().cast("int"), "clicks": _click().cast("int")}
-    found = window_counts(t.std_events, probes, keys, "EventDate", counts, days * 86400)
+    first, last = probes.agg(F.min("__probe_time"), F.max("__probe_time")).first()
+    events = t.std_events
+    if first is not None:
+        events = events.filter(F.col("EventDate").between(F.lit(first - dt.timedelta(days=days)), F.lit(last)))
+    events = prefilter(events, probes, keys)
+    found = window_counts(events, probes, keys, "EventDate", counts, days * 86400)
     out = conv.join(found, conv["ConversionID"] == found["__probe_id"], "left")
     return out.select(
         "ConversionID",
@@ -267,9 +274,9 @@ def ad_format_daily(spark: SparkSession, folder: str) -> DataFrame:
 def rich_impression_link(spark: SparkSession, folder: str) -> DataFrame:
     """Per advertiser, the share of rich-media interactions whose event is a stored Standard event of the same user."""
     t = FeedTables(spark, folder)
-    keys = t.std_events.select("UserID", F.lower(F.rtrim("EventID")).alias("__e")).distinct()
-    keys = keys.withColumn("__linked", F.lit(True))
     rich = t.rich_events.select("AdvertiserID", "UserID", F.lower(F.rtrim("EventID")).alias("__e"))
+    std = t.std_events.select("UserID", F.lower(F.rtrim("EventID")).alias("__e"))
+    keys = prefilter(std, rich, ["UserID", "__e"]).distinct().withColumn("__linked", F.lit(True))
     rows = rich.join(keys, ["UserID", "__e"], "left")
     g = rows.groupBy("AdvertiserID").agg(
         F.count(F.lit(1)).alias("interactions"), F.count(F.when(F.col("__linked"), 1)).alias("linked")

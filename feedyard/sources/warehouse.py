@@ -8,6 +8,7 @@ Tables (directories under `root`):
 - `match_<Table>`   one dimension table per match-file family, schema from the header
 - `processed_files` the ledger: filename, ts, kind, status
 - `rejects`         quarantined feed lines: file_name, line_no, kind, line, reason
+- `ingested`        feed lines that a stream has loaded: kind, file_name, line_no
 - `retention`       expiry marks: table_name, keep_from, as_of
 - `switches`        names of the folders that replaced a table's own
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
+from feedyard.operators.files import with_file_date
 from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.tables import SWITCHES, FeedTables, hadoop_path, path_exists, switched_folder
@@ -38,7 +40,11 @@ LEDGER_SCHEMA = StructType(
         StructField("status", StringType()),
     ]
 )
-REJECT_SCHEMA = "file_name string, line_no bigint, kind string, line string, reason string"
+# tables of feed lines, partitioned by `delivered`, the date in the lines' file name
+SOURCE_LINE_SCHEMAS = {
+    "rejects": "file_name string, line_no bigint, kind string, line string, reason string, delivered date",
+    "ingested": "kind string, file_name string, line_no bigint, delivered date",
+}
 RETENTION_SCHEMA = StructType(
     [StructField("table_name", StringType()), StructField("keep_from", DateType()), StructField("as_of", DateType())]
 )
@@ -98,7 +104,17 @@ class Warehouse:
         return own
 
     def rejects(self) -> DataFrame:
-        return self._own("rejects", REJECT_SCHEMA)
+        return self.source_lines("rejects")
+
+    def source_lines(self, table: str, files: DataFrame | None = None) -> DataFrame:
+        """Rows of `rejects` or `ingested`; given `files` (file_name), only of days on which these were delivered."""
+        rows = self._own(table, SOURCE_LINE_SCHEMAS[table])
+        if files is not None and self.exists(table):
+            # a year has 366 delivery dates
+            days = [r[0] for r in with_file_date(files.select("file_name")).select("file_date").distinct().collect()]
+            wanted = F.col("delivered").isin([d for d in days if d is not None])
+            rows = rows.filter(wanted | F.col("delivered").isNull() if None in days else wanted)
+        return rows.drop("delivered")
 
     def keep_from(self, table: str) -> dt.date | None:
         if not self.exists("retention"):
@@ -128,6 +144,14 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         self._write(table, df, self.path(table))
 
+    def append_source_lines(self, table: str, rows: DataFrame, files: DataFrame) -> None:
+        """Append `rows` to `rejects` or `ingested` where it lacks their file and line.
+
+        `files` (file_name) names at least the files of `rows`.
+        """
+        held = self.source_lines(table, files).select("file_name", "line_no")
+        self.append(table, rows.join(held, ["file_name", "line_no"], "left_anti"))
+
     def _write(self, table: str, df: DataFrame, path: str) -> None:
         writer = df.write.mode("append")
         if table == "std_events":
@@ -136,6 +160,9 @@ class Warehouse:
             # so Parquet min/max statistics skip other advertisers
             df = df.hint("rebalance", "event_date").sortWithinPartitions("event_date", "advertiser_table")
             writer = df.write.mode("append").option("maxRecordsPerFile", 5_000_000).partitionBy("event_date")
+        elif table in SOURCE_LINE_SCHEMAS:
+            df = with_file_date(df).withColumnRenamed("file_date", "delivered").hint("rebalance", "delivered")
+            writer = df.write.mode("append").partitionBy("delivered")
         writer.parquet(path)
 
     def append_dimension(self, table: str, df: DataFrame) -> None:

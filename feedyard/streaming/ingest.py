@@ -33,13 +33,6 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.parquet(folder)
 
 
-def _existing(wh: Warehouse, table: str, schema: str) -> DataFrame:
-    return wh.spark.read.schema(schema).parquet(wh.path(table)) if wh.exists(table) else wh.spark.createDataFrame([], schema)
-
-
-INGESTED_SCHEMA = "kind string, file_name string, line_no bigint"
-
-
 def ingest_batch(batch: DataFrame, wh: Warehouse, match_lines: DataFrame, run_ts) -> None:
     """Load one micro-batch of feed lines into the warehouse: facts, quarantine, then the ledger."""
     lines = unrecorded(batch, wh.ledger()).persist()
@@ -53,13 +46,10 @@ def ingest_batch(batch: DataFrame, wh: Warehouse, match_lines: DataFrame, run_ts
             # the source positions are recorded before the rows, so a replay after a stop in
             # between still reports them (the facts then drop out as already stored)
             done = rows.select(F.lit(kind.name).alias("kind"), "file_name", "line_no")
-            done = done.join(_existing(wh, "ingested", INGESTED_SCHEMA).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-            wh.append("ingested", done)
+            wh.append_source_lines("ingested", done, lines)
             wh.append(table, rows.drop("file_name", "line_no"))
             rows.unpersist()
-        rejects = facts.all_rejects(lines)
-        rejects = rejects.join(wh.rejects().select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        wh.append("rejects", rejects)
+        wh.append_source_lines("rejects", facts.all_rejects(lines), lines)
         files = lines.select(F.col("file_name").alias("filename")).distinct()
         files = files.join(wh.ledger().select("filename"), "filename", "left_anti")
         wh.append(
@@ -126,19 +116,10 @@ def current_daily_counts(spark: SparkSession, state_root: str) -> DataFrame:
     return daily_totals(_read_or_empty(spark, f"{state_root}/seen_events", SEEN_SCHEMA))
 
 
-REJECT_SCHEMA = "file_name string, line_no bigint, kind string, line string, reason string"
-
-
-def quarantine_batch(batch: DataFrame, quarantine: str) -> None:
-    spark = batch.sparkSession
-    rejects = facts.all_rejects(batch)
-    stored = _read_or_empty(spark, quarantine, REJECT_SCHEMA).select("file_name", "line_no")
-    rejects.join(stored, ["file_name", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
-
-
-def start_feed_rejects(stream: DataFrame, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_feed_rejects(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Quarantine the rejected lines of arriving files in the warehouse's `rejects`."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: quarantine_batch(df, quarantine)
+        lambda df, _id: wh.append_source_lines("rejects", facts.all_rejects(df), df)
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

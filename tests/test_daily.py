@@ -8,7 +8,9 @@ import zipfile
 from pyspark.sql import functions as F
 
 from feedyard.plans.daily import Landing, run_daily_update
+from feedyard.plans.loads import load_feed
 from feedyard.plans.retention import run_cleanup
+from feedyard.schemas import STANDARD
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.warehouse import Warehouse
 from tests.feeds import ADV_HEADER, ADV_ROWS, LINES_SCHEMA, STD_HEADER, STD_ROWS, file_lines
@@ -116,3 +118,16 @@ def test_unreadable_archive_stays_pending(spark, scratch_dir):
     names = {r["filename"] for r in wh.ledger().collect()}
     assert "MM_CLD_Rich_1_240107.zip" not in names
     assert "MM_CLD_Standard_1_240108_01.csv" not in names  # zero bytes: fetched again later
+
+
+def test_one_kind_loads_once_and_its_rejects_are_found_by_delivery_day(spark, scratch_dir):
+    landing = build_landing(spark, os.path.join(scratch_dir, "in"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    assert load_feed(wh, landing.feed_lines, landing.match_lines, STANDARD).count() == 3
+    stored = counts(wh)
+    assert stored == {"std_events": 3, "conv_events": 0, "rich_events": 0, "ledger": 2, "rejects": 2}
+    assert load_feed(wh, landing.feed_lines, landing.match_lines, STANDARD).isEmpty()
+    assert counts(wh) == stored
+    assert wh.source_lines("rejects", landing.feed_lines).count() == 2
+    other_day = spark.createDataFrame([("MM_CLD_Standard_1_240109_01.csv",), ("undated.csv",)], "file_name string")
+    assert wh.source_lines("rejects", other_day).isEmpty()

@@ -58,3 +58,10 @@ def test_daily_run_over_a_folder(spark, scratch_dir):
     }
     assert wh.facts("std_events").count() == 2
     assert wh.facts("rich_events").count() == 1
+
+    # a second run over the unchanged folder reads no event text and records nothing
+    again = Landing.from_folder(spark, root, wh.ledger())
+    assert again.feed_lines.isEmpty() and again.archives.isEmpty()
+    assert again.match_lines.count() == 1 + len(ADV_ROWS)
+    assert run_daily_update(spark, again, wh, as_of=dt.date(2024, 1, 11)).isEmpty()
+    assert wh.facts("std_events").count() == 2

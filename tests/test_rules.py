@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.coerce import leading_decimal, parse_feed_timestamp
 from feedyard.operators import facts
+from feedyard.operators.joins import prefilter
 from feedyard.plans import stored
 from feedyard.plans.daily import Landing, late_row_backfill_days, run_daily_update
 from feedyard.schemas import STANDARD
@@ -145,3 +146,9 @@ def test_late_rows_count_for_the_first_delivery_that_has_them(spark, scratch_dir
     got = sorted(tuple(r) for r in late_row_backfill_days(spark, scratch_dir + "/late").collect())
     late = dt.date(2026, 12, 28)
     assert got == [(dt.date(2026, 12, 29), late, 1, 1), (dt.date(2026, 12, 30), late, 1, 2)]
+
+
+def test_rows_without_a_wanted_key_go_before_any_shuffle(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1)], "u string, n int")
+    kept = prefilter(rows, spark.createDataFrame([("a", 1), ("a", 1), (None, 1), ("b", 2)], "u string, n int"), ["u", "n"])
+    assert [tuple(r) for r in kept.collect()] == [("a", 1)]
