@@ -140,24 +140,36 @@ def fit_rates(
 
     def sums(values, width: int) -> np.ndarray:
         """Sum of `values(tokens, membership)` over all documents."""
+        columns = [f"v{i}" for i in range(width)]
 
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros(width)
             for batch in batches:
                 if len(batch):
                     total += values(batch["tokens"].to_numpy(dtype=float), np.stack(batch["membership"].to_numpy()))
-            yield pd.DataFrame({"i": range(width), "v": total})
+            yield pd.DataFrame([total], columns=columns)
 
-        rows = memberships.select("tokens", "membership").mapInPandas(partial, "i int, v double").groupBy("i").sum("v").collect()
-        found = np.zeros(width)
-        for i, v in rows:
-            found[i] = v
-        return found
+        parts = memberships.select("tokens", "membership").mapInPandas(partial, ", ".join(f"{c} double" for c in columns))
+        return np.array([v or 0.0 for v in parts.agg(*(F.sum(c) for c in columns)).first()])
 
     moments = sums(lambda n, p: ((p * n[:, None]).T @ np.hstack([p, np.ones((len(p), 1))])).ravel(), k * (k + 1)).reshape(k, k + 1)
-    available, corpus = moments[:, k], max(moments[:, k].sum(), 1.0)
-    size = max(1.0, minimum * max((a / corpus / s for a, s in zip(available, shares, strict=True) if s), default=1.0))
-    step = 1 / max(np.linalg.eigvalsh(moments[:, :k] / corpus)[-1], 1e-9)
+    available, corpus = moments[:, k], moments[:, k].sum()
+    if not corpus:
+        return MixingRates(minimum, [])  # no document has words: all rates stay where they begin
+    gram = moments[:, :k] / corpus
+    # The most abundant domain's tokens at the minimum rate set the size.  Rates linear in the
+    # memberships then meet the shares if the mix is a little larger, for the documents of other
+    # domains add to that one too.
+    size = minimum * max((a / corpus / s for a, s in zip(available, shares, strict=True) if s), default=1.0)
+    linear = np.linalg.lstsq(gram, shares, rcond=None)[0]
+    rate = sum(F.col("membership")[i] * float(v) for i, v in enumerate(linear))
+    lowest = memberships.filter("tokens > 0").agg(F.min(rate)).first()[0]
+    if size < minimum / max(lowest, 1e-9) < 2 * size:
+        size = minimum / lowest
+    size = max(1.0, size)
+    # Errors are weighted by the inverse of the domains' moments, for which a step of 1 is safe and,
+    # where no rate is at the minimum, all but reaches the targets at once.
+    weight = np.linalg.inv(gram + max(1e-3 * np.trace(gram), 1e-9) * np.eye(k))
     rates, t = MixingRates(minimum, []), 1.0
     for _ in range(rounds):
         both = sums(
@@ -166,7 +178,7 @@ def fit_rates(
         if np.abs(both[:k] - size * shares).max() <= tolerance * size:
             break
         after = (1 + (1 + 4 * t * t) ** 0.5) / 2
-        rates.steps.append((step * (both[k:] - size * shares), (t - 1) / after))
+        rates.steps.append((weight @ (both[k:] - size * shares), (t - 1) / after))
         t = after
     return rates
 

@@ -181,6 +181,19 @@ def test_mix_meets_the_shares(spark):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == 803
 
 
+def test_mix_with_shared_memberships(spark):
+    # half of the tokens of each document of the scarce domain count for the abundant one
+    rows = [(100, [0.9, 0.1])] * 90 + [(100, [0.5, 0.5])] * 10
+    memberships = spark.createDataFrame(rows, "tokens long, membership array<double>")
+    rates = mixing.fit_rates(memberships, [0.7, 0.3], minimum=1.0)
+    tokens, p = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    rate = rates.replay(p)[0]
+    totals = (tokens * rate) @ p
+    assert len(rates.steps) < 10 and rate.min() >= 1 and np.allclose(totals / totals.sum(), [0.7, 0.3], atol=2e-4)
+    wordless = mixing.fit_rates(memberships.withColumn("tokens", F.lit(0).cast("long")), [0.7, 0.3], minimum=1.0)
+    assert (wordless.replay(p)[0] == 1).all()
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], DOCS)
     assert repeated_passages.without_copies(none).count() == 0
