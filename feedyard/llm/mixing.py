@@ -70,20 +70,22 @@ def fit(texts: list[str | None], domains: list[str], steps: int = 150) -> Domain
     return DomainClassifier(names, w, b)
 
 
-def train(labelled: DataFrame, domain: str, per_domain: int = SAMPLE_PER_DOMAIN) -> DomainClassifier:
-    """Fit on at most `per_domain` of the `labelled` documents (doc_id, text, `domain`) of each domain.
+def train(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = SAMPLE_PER_DOMAIN) -> DomainClassifier:
+    """Fit on at most `per_domain` documents of each domain, of those whose doc_id is in `labels`.
 
-    The sample is picked by a hash of doc_id; rows with a null domain take no part.
+    `docs` has doc_id, text and the column `domain`; rows where that is null take no part.  The
+    sample is picked by a hash of doc_id, and only its texts are fetched.
     """
-    known = labelled.filter(F.col(domain).isNotNull())
+    docs = docs.filter(F.col(domain).isNotNull())
+    known = docs.select("doc_id", domain).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     names = [r[0] for r in known.groupBy(domain).count().orderBy(F.desc("count"), domain).limit(1000).collect()]
     picked = None
     for name in names:
-        part = known.filter(F.col(domain) == name).select("doc_id", domain).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_domain)
+        part = known.filter(F.col(domain) == name).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_domain)
         picked = part if picked is None else picked.unionByName(part)
     if picked is None:
         raise ValueError(f"no labelled document has a value in {domain!r}")
-    sample = known.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id").select("text", domain).toPandas()
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id").select("text", domain).toPandas()
     return fit(sample["text"].tolist(), sample[domain].tolist())
 
 
@@ -196,8 +198,7 @@ def language_rates(docs: DataFrame, labels: DataFrame, minimum: float = 1.0) ->
     minimum rate of 1 repeats documents of scarce languages and leaves none out.
     """
     rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", "lang")
-    labelled = rows.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    classifier = train(labelled.filter(F.col("lang").isin(list(LANGUAGE_SHARES))), "lang")
+    classifier = train(rows.filter(F.col("lang").isin(list(LANGUAGE_SHARES))), labels, "lang")
     scored = with_memberships(rows, classifier)
     shares = [LANGUAGE_SHARES[d] for d in classifier.domains]
     rates = fit_rates(stage(scored.select("tokens", "membership")), shares, minimum)
