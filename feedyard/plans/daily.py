@@ -82,7 +82,7 @@ class DailyPlan:
             ensure_checkpoint_dir(wh.spark)
         ledger = wh.ledger()
         pending = pending_files(landing.files, ledger).filter(F.col("length") > 0)
-        names = pending.select("file_name", "kind")
+        names = self._settled(pending.select("file_name", "kind"))
 
         # zip deliveries: members of readable pending archives, minus members already recorded
         zips = landing.archives.join(
@@ -98,16 +98,17 @@ class DailyPlan:
             "archive_name", F.col("error").alias("reason")
         )
         plain = names.filter(~F.col("file_name").endswith("zip"))
-        members = unrecorded(unpacked.filter(F.col("error").isNull() & F.col("member_name").isNotNull()), ledger, "member_name")
-        members = members.join(zips.select("archive_name", "archive_kind"), "archive_name")
+        lines = unpacked.filter(F.col("error").isNull() & F.col("member_name").isNotNull())
         # one member for each base name: a plain file of that name goes first, then the first archive
-        chosen = members.groupBy("member_name").agg(F.min("archive_name").alias("archive_name"))
+        chosen = unrecorded(lines.select("archive_name", "member_name"), ledger, "member_name")
+        chosen = chosen.groupBy("member_name").agg(F.min("archive_name").alias("archive_name"))
         chosen = chosen.join(plain, chosen["member_name"] == plain["file_name"], "left_anti")
-        members = members.join(chosen, ["archive_name", "member_name"], "left_semi")
-        member_files = members.select(F.col("member_name").alias("file_name"), F.col("archive_kind").alias("kind")).distinct()
+        chosen = self._settled(chosen.join(zips.select("archive_name", "archive_kind"), "archive_name"))
+        members = lines.join(chosen, ["archive_name", "member_name"])
+        member_files = chosen.select(F.col("member_name").alias("file_name"), F.col("archive_kind").alias("kind"))
         # which delivered file each loaded file came in
         self.deliveries = plain.select("file_name", F.col("file_name").alias("delivered_in")).unionByName(
-            members.select(F.col("member_name").alias("file_name"), F.col("archive_name").alias("delivered_in")).distinct()
+            chosen.select(F.col("member_name").alias("file_name"), F.col("archive_name").alias("delivered_in"))
         )
         member_lines = members.filter(F.col("line_no").isNotNull()).select(
             F.col("member_name").alias("file_name"), "line_no", "line", F.col("archive_kind").alias("feed_kind")
@@ -144,6 +145,10 @@ class DailyPlan:
         self.keep_from = as_of - dt.timedelta(days=days + 1)
         self.expired_files = expired_files(landing.files, as_of, days)
 
+    def _settled(self, files: DataFrame) -> DataFrame:
+        """A table of file names that many outputs join; staged, so their plans do not repeat its own."""
+        return files.checkpoint() if self.stage else files
+
     @cached_property
     def dimension_rows(self) -> DataFrame:
         rows = dims.match_rows_long(self.pending_match)
