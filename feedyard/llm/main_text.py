@@ -5,8 +5,10 @@ of its text is link text (Sun, Song and Liao, 2011).  An element's density sum a
 its children; articles, with many dense paragraphs side by side, have the highest.  From that
 element the choice widens to the elements around it for as long as they stay denser than the
 sparsest element on the way up to the body, which brings in a title beside the text but not the
-rest of the page.  Elements that say what they are (menus, footers, forms, adverts, comments)
-are left out before anything is measured.
+rest of the page.  Elements that say what they are (menus, footers, adverts, comments) are left
+out before anything is measured.  A form or a class name is only a hint, for it may also stand on
+the element around the whole article ("with-sidebar"); it counts where little of the page's text
+would go and no article with it.
 """
 
 from __future__ import annotations
@@ -33,17 +35,24 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 RAW = {"script", "style", "template", "textarea", "title", "noscript", "iframe", "svg", "math", "object", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that are never part of an article.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-# Words in class, id or role that say the same.
+ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
+# Elements that may stand in a head; any other one, or text, ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+# Words in class, id or role that hint at the same, as a form does.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related",
     "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Share of the page's unlinked text that all elements with one hint may hold and still be left out.
+# Readers' comments are often longer than the article.
+HINT_SHARE = 0.3
+COMMENT_SHARE = 0.75
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
-    "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol",
+    "figcaption", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol",
     "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | ASIDE
 # A start tag ends an open element of these kinds, unless one of the second kinds lies between.
@@ -60,25 +69,34 @@ SCOPE = {"table", "td", "th", "button", "object", "body", "html"}
 
 
 class Element:
-    __slots__ = ("name", "parent", "parts", "aside", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = (
+        "name", "parent", "parts", "aside", "hints", "own", "unlinked", "has_article",
+        "chars", "link_chars", "tags", "link_tags", "density", "sum",
+    )
 
-    def __init__(self, name: str, parent: Element | None, aside: bool = False):
-        self.name, self.parent, self.aside = name, parent, aside
+    def __init__(self, name: str, parent: Element | None, aside: bool = False, hints: frozenset[str] = frozenset()):
+        self.name, self.parent, self.aside, self.hints = name, parent, aside, hints
         self.parts: list[str | Element] = []
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.has_article = False
+        self.own = self.unlinked = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def is_aside(name: str, attributes: str, parent: Element) -> bool:
-    if name in ASIDE:
-        return True
+def is_aside(name: str, parent: Element) -> bool:
     if name == "header":
         while parent and parent.name not in ("article", "main"):
             parent = parent.parent
         return parent is None
-    if name in ("body", "html", "article", "main") or "=" not in attributes:
-        return False
-    return any(not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", v.lower())) for v in NAMED.findall(attributes))
+    return name in ASIDE
+
+
+def aside_hints(name: str, attributes: str) -> frozenset[str]:
+    """What hints that the element is no part of an article: words of its class, id and role, or being a form."""
+    found = {"form"} if name == "form" else set()
+    if "=" in attributes:
+        for value in NAMED.findall(attributes):
+            found |= ASIDE_NAMES.intersection(re.split(r"[^a-z]+", value.lower()))
+    return frozenset(found)
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
@@ -96,10 +114,16 @@ def parse(page: str) -> tuple[Element, list[Element]]:
         if x is not root:
             at = x.parent
 
+    def add_text(text: str) -> None:
+        nonlocal at
+        if at.name == "head" and not text.isspace():
+            at = at.parent
+        at.parts.append(text)
+
     position = 0
     while token := TOKEN.search(page, position):
         if token.start() > end:
-            at.parts.append(page[end : token.start()])
+            add_text(page[end : token.start()])
         position = end = token.end()
         if not token[2]:
             continue
@@ -108,6 +132,8 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             if name not in ("html", "body"):
                 close({name}, SCOPE - {name} if name in ("p", "li") else set())
             continue
+        if at.name == "head" and name not in IN_HEAD:
+            at = at.parent
         if name in RAW:
             stop = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, end)
             position = end = stop.end() if stop else len(page)
@@ -118,21 +144,51 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             close({"p"}, SCOPE)
         if name in ENDS:
             close(*ENDS[name])
-        x = Element(name, at, is_aside(name, token[3], at))
+        x = Element(name, at, is_aside(name, at), aside_hints(name, token[3]))
         at.parts.append(x)
         elements.append(x)
         if name not in VOID and not token[3].endswith("/>"):
             at = x
     if end < len(page):
-        at.parts.append(page[end:])
+        add_text(page[end:])
     return root, elements
 
 
+def follow_hints(root: Element, elements: list[Element]) -> None:
+    """Mark hinted elements as aside, unless an article or much of the page's text would go with them.
+
+    Shares are taken of all elements with the same hint together: where every paragraph is a
+    "widget", each is small, but the word says nothing about them.
+    """
+    for x in reversed(elements):
+        x.own = sum(len(" ".join(p.split())) for p in x.parts if isinstance(p, str))
+        x.unlinked = 0 if x.name == "a" else x.unlinked + x.own
+        x.has_article |= x.name in ("article", "main") and not x.hints and x.unlinked > 0
+        if x.parent and not x.aside:
+            x.parent.unlinked += x.unlinked
+            x.parent.has_article |= x.has_article
+    most = {h: (COMMENT_SHARE if h in COMMENT_NAMES else HINT_SHARE) * root.unlinked for h in ASIDE_NAMES | {"form"}}
+    total = dict.fromkeys(most, 0)
+    # hints that hold for an element or one around it, so that nested elements count once
+    around: dict[int, frozenset[str]] = {id(root): frozenset()}
+    hinted = []
+    for x in elements[1:]:
+        above = around[id(x.parent)]
+        if x.hints and not x.aside and not x.has_article and x.name not in ("article", "main"):
+            small = frozenset(h for h in x.hints if x.unlinked <= most[h])
+            for h in small - above:
+                total[h] += x.unlinked
+            hinted.append((x, small))
+            above |= small
+        around[id(x)] = above
+    for x, small in hinted:
+        x.aside = any(total[h] <= most[h] for h in small)
+
+
 def measure(root: Element, elements: list[Element]) -> None:
     """Densities and density sums of all elements."""
     for x in reversed(elements):
-        own = sum(len(" ".join(p.split())) for p in x.parts if isinstance(p, str))
-        x.chars += own
+        x.chars += x.own
         if x.name == "a":
             x.link_chars, x.link_tags = x.chars, x.tags + 1
         if x.parent and not x.aside:
@@ -203,6 +259,7 @@ def blocks(element: Element) -> list[str]:
 def main_text(page: str | None) -> str:
     """Main text of an HTML page, one line for each block; empty if there is none."""
     root, elements = parse(page or "")
+    follow_hints(root, elements)
     measure(root, elements)
     return "\n".join(blocks(main_element(root, elements)))
 

@@ -76,6 +76,27 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert [r["text"] for r in got] == [r["expect"] for r in got]
 
 
+def test_main_text_survives_names_and_forms_around_it():
+    first, second = "The first paragraph is long enough to matter here.", "The second one goes on for about as long as that."
+    text = f"<p>{first}</p><p>{second}</p>"
+    rest = "<div class='sidebar'>Short aside</div>"
+    pages = {
+        "layout name": f"<body><div class='content with-sidebar'><div>{text}</div>{rest}</div></body>",
+        "layout name around an article": f"<body><div class='has-sidebar'><article>{text}</article>{rest}</div>{'<p>More of the page.</p>' * 40}</body>",
+        "layout name around main": f"<body><div id='no-comments'><main>{text}</main></div>{rest}</body>",
+        "named paragraphs": "<body>" + "".join(f"<div class='elementor-widget-text'><p>{p}</p></div>" for p in (first, second, first, second)) + "</body>",
+        "form around the page": f"<body><form action='/'><div>{text}</div>{rest}<select><option>1</select></form></body>",
+        "open head before body": f"<html><head><title>t</title><meta charset=utf-8><body><div>{text}</div>{rest}</body></html>",
+        "open head without body": f"<head><title>t</title><link rel=x href=y><div>{text}</div>{rest}",
+        "open head before text": f"<head><title>t</title>\n{first}<br>{second}",
+        "many comments": f"<body><div>{text}</div><div id=comments>{'<div class=comment><p>I liked this one.</p></div>' * 12}</div></body>",
+    }
+    expect = dict.fromkeys(pages, f"{first}\n{second}")
+    expect["named paragraphs"] = "\n".join([first, second] * 2)
+    expect["open head before text"] = f"{first} {second}"
+    assert {k: main_text.main_text(p) for k, p in pages.items()} == expect
+
+
 def arc(version: int, records: list[tuple[str, int | None, bytes]]) -> bytes:
     fields = "URL IP-address Archive-date Content-type " + ("" if version == 1 else "Result-code Checksum Location Offset Filename ") + "Archive-length"
     intro = f"{version} 0 test\n{fields}\n".encode()
