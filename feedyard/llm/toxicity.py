@@ -138,8 +138,17 @@ def score_texts(texts: list[str | None], table: np.ndarray, offset: float) -> np
     return 1 / (1 + np.exp(-np.clip(best + offset, -50, 50)))
 
 
+def untrained() -> ToxicityModel:
+    """Model for which every text is clean, with the score that toxic documents weigh in training."""
+    bias = np.log([1 - TOXIC_SHARE, TOXIC_SHARE])
+    return ToxicityModel(np.zeros((1 << BUCKET_BITS, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), bias)
+
+
 def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 100, seed: int = 7) -> ToxicityModel:
-    """Train n-gram vectors and softmax together on whole documents and their labels."""
+    """Train n-gram vectors and softmax together on whole documents and their labels.
+
+    Without words, or without a clean document to tell toxic ones from, every text counts as clean.
+    """
     rng = np.random.default_rng(seed)
     vocabulary: dict[bytes, int] = {}
     words, first = [], [0]
@@ -149,11 +158,11 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 100, seed: int
         first.append(first[-1] + len(found))
     tokens, first = np.concatenate([*words, np.zeros(0, np.int32)]), np.array(first)
     y = np.asarray(toxic, dtype=np.int64)
+    if not len(tokens) or y.all():
+        return untrained()
     model = ToxicityModel(
         rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
     )
-    if not len(tokens) or not len(y):
-        return model
     # n-grams of the distinct words: bag i is grams[at[i]:at[i + 1]]
     data = np.frombuffer(b" " + b" ".join(vocabulary) + b" ", dtype=np.uint8)
     starts = word_starts(data)
@@ -239,6 +248,7 @@ def train(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] = SAMPLE_SIZ
     """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers.
 
     The sample is fitted in one task, which keeps it off the driver; only the model comes back.
+    If `labels` covers no document, every text counts as clean.
     """
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,6 +259,8 @@ def train(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] = SAMPLE_SIZ
 
     sample = labelled_sample(docs, labels, sizes).repartition(1)
     row = sample.mapInPandas(fitted, "vectors binary, weights binary, bias binary").first()
+    if row is None:  # Spark starts no task for an empty sample
+        return untrained()
     vectors, weights, bias = (np.frombuffer(p) for p in row)
     return ToxicityModel(vectors.reshape(-1, DIMENSIONS), weights.reshape(DIMENSIONS, 2), bias)
 

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedyard.llm import decontamination, mixing, near_duplicates, repeated_passages, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, score double, fp long, tokens int, row int"
@@ -161,6 +162,19 @@ def test_unseen_spellings_of_insults_are_toxic(spark):
     assert found[900] == found[901] and 0 <= found[900] < 0.5
 
 
+def test_nothing_is_toxic_without_examples(spark, scratch_dir):
+    docs = corpus(spark, [(1, "some words"), (2, "others"), (3, None), (None, "")])
+    wordless = corpus(spark, [(1, "..."), (2, "")])
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    cases = {"labels": (docs, labels.limit(0)), "match": (docs, labels.withColumn("doc_id", F.col("doc_id") + 10)), "clean": (docs, labels.limit(1))}
+    for name, (known, given) in (cases | {"documents": (docs.limit(0), labels), "words": (wordless, labels)}).items():
+        scores = [r[0] for r in toxicity.score(docs, toxicity.train(known, given)).select(F.col("score")).collect()]
+        assert len(scores) == 4 and max(scores) < 0.5, name
+    labels.limit(0).write.parquet(scratch_dir + "/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs.drop("score"), scratch_dir).count() == 4
+    assert corpus_pipeline.drop_toxic(spark, docs.limit(0), scratch_dir).count() == 0
+
+
 def test_mix_meets_the_shares(spark):
     rng = random.Random(6)
     letters = {"de": "äöüz", "en": "thwy", "es": "ñóíl", "fr": "çèêq"}
