@@ -36,6 +36,8 @@ class DomainClassifier:
     bias: np.ndarray
 
     def posteriors(self, texts: list[str | None]) -> np.ndarray:
+        if not self.domains:
+            return np.zeros((len(texts), 0))
         z = np.stack([trigram_frequencies(t) for t in texts]) @ self.weights + self.bias if texts else np.zeros((0, len(self.domains)))
         p = np.exp(z - z.max(axis=1, keepdims=True)) if len(z) else z
         return p / p.sum(axis=1, keepdims=True)
@@ -74,7 +76,8 @@ def train(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = SAM
     """Fit on at most `per_domain` documents of each domain, of those whose doc_id is in `labels`.
 
     `docs` has doc_id, text and the column `domain`; rows where that is null take no part.  The
-    sample is picked by a hash of doc_id, and only its texts are fetched.
+    sample is picked by a hash of doc_id, and only its texts are fetched.  Without any such document
+    the classifier knows no domains.
     """
     docs = docs.filter(F.col(domain).isNotNull())
     known = docs.select("doc_id", domain).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -84,7 +87,7 @@ def train(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = SAM
         part = known.filter(F.col(domain) == name).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_domain)
         picked = part if picked is None else picked.unionByName(part)
     if picked is None:
-        raise ValueError(f"no labelled document has a value in {domain!r}")
+        return DomainClassifier([], np.zeros((1 << TRIGRAM_BITS, 0), np.float32), np.zeros(0, np.float32))
     sample = docs.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id").select("text", domain).toPandas()
     return fit(sample["text"].tolist(), sample[domain].tolist())
 
@@ -195,13 +198,18 @@ def language_rates(docs: DataFrame, labels: DataFrame, minimum: float = 1.0) ->
 
     Returns (document, doc_id, tokens, membership, rate, copies), `document` being the whole row, and
     the classifier, which learns languages from the documents that `labels` (doc_id) covers.  A
-    minimum rate of 1 repeats documents of scarce languages and leaves none out.
+    minimum rate of 1 repeats documents of scarce languages and leaves none out.  If no labelled
+    document has one of the languages, there is nothing to learn from: every document gets rate 1 and
+    one copy, and its membership is empty.
     """
     rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", "lang")
     classifier = train(rows.filter(F.col("lang").isin(list(LANGUAGE_SHARES))), labels, "lang")
     scored = with_memberships(rows, classifier)
     shares = [LANGUAGE_SHARES[d] for d in classifier.domains]
-    rates = fit_rates(stage(scored.select("tokens", "membership")), shares, minimum)
+    if shares:
+        rates = fit_rates(stage(scored.select("tokens", "membership")), shares, minimum)
+    else:
+        rates = MixingRates(1.0, [])
     rated = scored.drop("text", "lang").withColumn("rate", rates.column(F.col("membership")))
     return rated.withColumn("copies", copies(F.col("rate"), F.col("doc_id"))), classifier
 
@@ -217,5 +225,5 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, language probabilities, and rate and copies in the mix."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     rated, classifier = language_rates(docs, read_table(spark, folder, "labels"))
-    named = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)), "membership")
+    named = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "membership")
     return rated.select("doc_id", "tokens", named.alias("membership"), "rate", "copies")

@@ -195,6 +195,20 @@ def test_mix_meets_the_shares(spark):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == 803
 
 
+def test_mix_is_the_corpus_without_known_languages(spark, scratch_dir):
+    docs = corpus(spark, [(1, "some words"), (2, None), (None, "others")])
+    labels = docs.select("doc_id")
+    no_language = docs.withColumn("lang", F.lit(None).cast("string"))
+    for i, (given, known, n) in enumerate([(docs, labels.limit(0), 3), (no_language, labels, 3), (docs.limit(0), labels, 0)]):
+        assert mixing.mix(given, known).count() == n
+        folder = f"{scratch_dir}/{i}"
+        given.write.parquet(folder + "/documents.parquet")
+        known.write.parquet(folder + "/labels.parquet")
+        mixing.mixing_rates(spark, folder).write.parquet(folder + "/rates")
+        rates = spark.read.parquet(folder + "/rates").collect()
+        assert [(r["rate"], r["copies"], r["membership"]) for r in rates] == [(1.0, 1, {})] * n
+
+
 def test_mix_with_shared_memberships(spark):
     # half of the tokens of each document of the scarce domain count for the abundant one
     rows = [(100, [0.9, 0.1])] * 90 + [(100, [0.5, 0.5])] * 10
