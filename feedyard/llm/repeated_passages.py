@@ -10,7 +10,10 @@ the border of two blocks, no factor is cut short at a border.
 
 Only hashes of windows travel, grouped by block, a few for each anchor.  A text around an anchor
 that occurs again within a batch of documents is settled there, so a passage that a third of the
-corpus shares reaches its block once for each batch and not once for each document.
+corpus shares reaches its block once for each batch and not once for each document.  A short phrase
+with other text around it each time is not settled so, and its block would grow with the corpus.
+Crowded blocks are therefore found first and divided further by the windows themselves, which keeps
+equal windows together.
 """
 
 from __future__ import annotations
@@ -30,6 +33,12 @@ WINDOW = 13
 ANCHOR = 5
 # Lowest-hash runs are chosen among the runs of one window, so a window always has an anchor.
 RUNS = WINDOW - ANCHOR + 1
+# A block with more rows than about this many is divided.
+BLOCK_ROWS = 1 << 17
+# One row in so many is counted to find these blocks: all of one text in so many, or some of a text with
+# more characters than LONG.  The count decides where windows are compared, never which.
+COUNTED = 16
+LONG = 1 << 16
 # Longer texts are hashed in slices of about this many bytes.
 SLICE = 4_000_000
 
@@ -92,11 +101,45 @@ def anchored(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     return low[lowest[first]], first, runs(words, WINDOW)
 
 
-def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def counted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of the anchors in a batch and how many of the counted rows each has."""
+    for batch in batches:
+        blocks = [np.zeros(0, np.uint64)]
+        for key, text in zip(*(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
+            if found := anchored(text):
+                anchor, first, _ = found
+                if len(text) > LONG:
+                    anchor = anchor[mixed((first ^ key << 32).view(np.uint64)) % np.uint64(COUNTED) == 0]
+                blocks.append(anchor)
+        block, n = np.unique(np.concatenate(blocks), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(block.view(np.int64)), pa.array(n.astype(np.int64))], names=["block", "n"])
+
+
+def crowded_blocks(rows: DataFrame) -> np.ndarray:
+    """Blocks with more than about BLOCK_ROWS rows, in order; `rows` has doc_id, key and text."""
+    some = rows.filter((F.length("text") > LONG) | (F.pmod(F.xxhash64("doc_id", "key"), F.lit(COUNTED)) == 0))
+    counts = some.mapInArrow(counted_blocks, "block long, n long").groupBy("block").agg(F.sum("n").alias("n"))
+    found = counts.filter(F.col("n") * COUNTED > BLOCK_ROWS).select("block").collect()
+    return np.sort(np.array([r[0] for r in found], dtype=np.int64).view(np.uint64))
+
+
+def settled_rows(block: np.ndarray, doc: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether another row of the same block has the same windows and a smaller doc_id."""
+    same = mixed(block + np.add.reduceat(hashes * np.uint64(2 * BASE + 1 & (1 << 64) - 1), np.cumsum(size) - size))
+    order = np.lexsort((doc, same))
+    fresh = np.flatnonzero(np.diff(same[order].view(np.int64), prepend=~same[order][:1].view(np.int64)) != 0)
+    smallest = np.repeat(doc[order][fresh], np.diff(fresh, append=len(order)))
+    settled = np.zeros(len(doc), dtype=bool)
+    settled[order] = doc[order] > smallest
+    return settled
+
+
+def lookups(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each anchor of each document: its block, and the hashes of its windows.
 
     Where another document of the batch with a smaller id has the same windows, the row says so instead: its
-    `windows` is one byte, their number, and it goes to any block.
+    `windows` is one byte, their number, and it goes to any block.  What is left for a `crowded` block becomes
+    one row for each window, in a block of that window's own.
     """
     for batch in batches:
         blocks, docs, places, windows, sizes = [], [], [], [], []
@@ -112,13 +155,19 @@ def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         block, doc, place = np.concatenate(blocks), np.concatenate(docs), np.concatenate(places)
         hashes, size = np.concatenate(windows), np.concatenate(sizes)
-        starts = np.cumsum(size) - size
-        same = mixed(block + np.add.reduceat(hashes * np.uint64(2 * BASE + 1 & (1 << 64) - 1), starts))
-        order = np.lexsort((doc, same))
-        fresh = np.flatnonzero(np.diff(same[order].view(np.int64), prepend=~same[order][:1].view(np.int64)) != 0)
-        smallest = np.repeat(doc[order][fresh], np.diff(fresh, append=len(order)))
-        settled = np.zeros(len(doc), dtype=bool)
-        settled[order] = doc[order] > smallest
+        settled = settled_rows(block, doc, hashes, size)
+        divided = ~settled & np.isin(block, crowded)
+        if divided.any():
+            owner = np.repeat(np.arange(len(doc)), size)
+            nth = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+            single = divided[owner]
+            row, window = owner[single], hashes[single]
+            own_block, ones = mixed(block[row] + mixed(window)), np.ones(len(row), dtype=size.dtype)
+            settled = np.concatenate([settled[~divided], settled_rows(own_block, doc[row], window, ones)])
+            block = np.concatenate([block[~divided], own_block])
+            place = np.concatenate([place[~divided], place[row] + nth[single]])
+            doc, size = np.concatenate([doc[~divided], doc[row]]), np.concatenate([size[~divided], ones])
+            hashes = np.concatenate([hashes[~single], window])
         # bytes of all rows in one buffer: four for each window, or the number of windows
         width = np.where(settled, 1, 4 * size)
         ends = np.concatenate([[0], np.cumsum(width)])
@@ -188,14 +237,20 @@ def text_key(text: str = "text"):
     return F.xxhash64(text).bitwiseAND((1 << 31) - 1)
 
 
+def all_lookups(docs: DataFrame) -> DataFrame:
+    """Rows of `lookups` for all documents that have an id and a text."""
+    rows = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    rows = rows.select(F.col("doc_id").cast("long"), text_key().alias("key"), "text")
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_blocks(rows))
+    return rows.mapInArrow(lambda batches: lookups(batches, crowded.value), "block long, doc_id long, place long, windows binary")
+
+
 def copied_places(docs: DataFrame) -> DataFrame:
     """For each document with copied windows: (doc_id, key, places).
 
     A place is (first word << RUNS) with a bit for each of the windows from there on that are copies.
     """
-    rows = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    rows = rows.select(F.col("doc_id").cast("long"), text_key().alias("key"), "text")
-    spread = rows.mapInArrow(lookups, "block long, doc_id long, place long, windows binary").repartition("block")
+    spread = all_lookups(docs).repartition("block")
     found = spread.sortWithinPartitions("block", "doc_id").mapInArrow(copied_windows, "doc_id long, place long, copied long")
     place = F.shiftleft(F.col("place").bitwiseAND((1 << 32) - 1), RUNS) + F.col("copied")
     return found.groupBy("doc_id", F.shiftright("place", 32).alias("key")).agg(F.collect_list(place).alias("places"))

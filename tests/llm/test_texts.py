@@ -42,7 +42,9 @@ def texts():
     return rows
 
 
-def test_words_of_earlier_documents_go(spark, texts):
+@pytest.mark.parametrize("block_rows", [repeated_passages.BLOCK_ROWS, 0])
+def test_words_of_earlier_documents_go(spark, texts, monkeypatch, block_rows):
+    monkeypatch.setattr(repeated_passages, "BLOCK_ROWS", block_rows)
     docs = corpus(spark, texts).repartition(5)
     got = repeated_passages.without_copies(docs)
     assert got.columns == [*docs.columns, "n_words", "n_removed", "kept", "spans"]
@@ -62,6 +64,19 @@ def test_words_of_earlier_documents_go(spark, texts):
     assert sorted(rows, key=str) == sorted(expect, key=str)
 
 
+def test_common_phrases_do_not_crowd_a_block(spark, monkeypatch):
+    rng = random.Random(5)
+    phrase = " ".join(words(rng, 10))
+    docs = corpus(spark, [(i, " ".join([*words(rng, 15, 10**6), phrase, *words(rng, 15, 10**6)])) for i in range(3000)])
+
+    def largest():
+        return repeated_passages.all_lookups(docs).groupBy("block").count().agg(F.max("count")).first()[0]
+
+    assert largest() > 2000
+    monkeypatch.setattr(repeated_passages, "BLOCK_ROWS", 500)
+    assert largest() <= 500
+
+
 def test_windows_are_found_across_batches():
     """The earliest document of a window is remembered from one batch of a block to the next."""
 
