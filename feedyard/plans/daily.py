@@ -94,7 +94,7 @@ class DailyPlan:
         unpacked = archive_lines(zips.drop("archive_kind"))
         if stage:
             unpacked = unpacked.checkpoint()  # each zip is opened once per run
-        self.bad_archives = unpacked.filter(F.col("error").isNotNull()).select(
+        self.bad_archives = unpacked.filter(F.col("error").isNotNull() & F.col("member_name").isNull()).select(
             "archive_name", F.col("error").alias("reason")
         )
         plain = names.filter(~F.col("file_name").endswith("zip"))

@@ -125,12 +125,15 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand(archives: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines of pending readable archives' unrecorded members, unreadable pending archives with reasons)."""
+    """(lines of pending readable archives' unrecorded members, what was left out with reasons).
+
+    What was left out is a member, or a whole unreadable archive where member_name is null.
+    """
     pending = unrecorded(archives, ledger, "archive_name")
     lines = archive_lines(pending)
     good = lines.filter(F.col("error").isNull() & F.col("line_no").isNotNull()).drop("error")
     good = unrecorded(good, ledger, "member_name")
-    bad = lines.filter(F.col("error").isNotNull()).select("archive_name", F.col("error").alias("reason"))
+    bad = lines.filter(F.col("error").isNotNull()).select("archive_name", "member_name", F.col("error").alias("reason"))
     return good.select("archive_name", "member_name", "line_no", "line"), bad
 
 

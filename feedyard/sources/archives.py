@@ -41,12 +41,8 @@ def _zip_helpers():
 
         @staticmethod
         def members(zf):
-            """Files of the archive; of several with one base name the first."""
-            first = {}
-            for info in zf.infolist():
-                if not info.is_dir():
-                    first.setdefault(info.filename.rsplit("/", 1)[-1], info)
-            return list(first.values())
+            """All files of the archive."""
+            return [info for info in zf.infolist() if not info.is_dir()]
 
         @staticmethod
         def base_name(name: str) -> str:
@@ -66,15 +62,24 @@ def _zip_lines_udtf():
     z = _zip_helpers()
 
     class ZipLines:
-        """One row per line of every member, one without a line for an empty member, one with `error` for an unreadable archive."""
+        """One row per line of every member, one without a line for an empty member, one with `error` for an unreadable archive.
+
+        Files are known by their base names, so of several members with the same one only the first is
+        read; each other one gives a row with its full name and an `error`.
+        """
 
         def eval(self, content: bytes):
             zf, error = z.open_verified(content)
             if zf is None:
                 yield None, None, None, error
                 return
+            seen = set()
             for info in z.members(zf):
                 name = z.base_name(info.filename)
+                if name in seen:
+                    yield info.filename, None, None, "an earlier member has the same base name"
+                    continue
+                seen.add(name)
                 i = -1
                 for i, line in enumerate(z.lines(zf, info)):
                     yield name, i, line, None
@@ -106,7 +111,10 @@ def _zip_inventory_udtf():
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """archive_name, member_name, line_no, line, error for every archive row."""
+    """archive_name, member_name, line_no, line, error for every archive row.
+
+    An `error` without a member_name concerns the whole archive, else only that member.
+    """
     zip_lines = _zip_lines_udtf()
     return archives.select("archive_name", "content").lateralJoin(zip_lines(F.col("content").outer())).drop("content")
 

@@ -34,3 +34,12 @@ def test_lines_members_and_damage(spark):
     assert inv[("good.zip", "a.csv")] == (True, 3, 2)
     assert inv[("good.zip", "empty.csv")] == (True, 3, 0)
     assert inv[("junk.zip", None)] == (False, 0, 0)
+
+
+def test_members_with_one_base_name_are_all_counted_and_named(spark):
+    twice = _zip({"day1/data.csv": "a\nb\n", "day2/data.csv": "c\nd\ne\n"})
+    df = spark.createDataFrame([("twice.zip", bytearray(twice))], "archive_name string, content binary")
+    assert [(r["members"], r["lines"]) for r in archive_inventory_rows(df).collect()] == [(2, 2), (2, 3)]
+    lines = archive_lines(df).collect()
+    assert [(r["member_name"], r["line"]) for r in lines if r["error"] is None] == [("data.csv", "a"), ("data.csv", "b")]
+    assert [(r["member_name"], r["line"]) for r in lines if r["error"]] == [("day2/data.csv", None)]
