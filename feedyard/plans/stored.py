@@ -201,7 +201,9 @@ def conversion_paths(spark: SparkSession, folder: str, days: int = 30) -> DataFr
     first, last = probes.agg(F.min("__probe_time"), F.max("__probe_time")).first()
     events = t.std_events
     if first is not None:
-        events = events.filter(F.col("EventDate").between(F.lit(first - dt.timedelta(days=days)), F.lit(last)))
+        # written out, for F.lit would shift the bounds by this machine's time zone
+        start, end = (F.expr(f"TIMESTAMP_NTZ '{t.isoformat(sep=' ')}'") for t in (first - dt.timedelta(days=days), last))
+        events = events.filter(F.col("EventDate").between(start, end))
     events = prefilter(events, probes, keys)
     found = window_counts(events, probes, keys, "EventDate", counts, days * 86400)
     out = conv.join(found, conv["ConversionID"] == found["__probe_id"], "left")

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedyard.operators.timeline import latest_before, sessions, window_counts
+from feedyard.plans import stored
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -74,3 +77,19 @@ def test_latest_before_and_window_counts_match_brute_force(spark):
         inside = [v for v in mine if pt - dt.timedelta(seconds=lookback) <= v[2] <= pt]
         expect = (sum(1 for v in inside if v[3] == 1), sum(1 for v in inside if v[3] == 2), min((v[2] for v in inside), default=None))
         assert counted[pid] == expect, pid
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_conversion_paths_do_not_depend_on_the_machines_time_zone(spark, scratch_dir, monkeypatch, zone):
+    at = dt.datetime(2026, 3, 31, 12)
+    touches = [(5, 6, at - dt.timedelta(days=30) + dt.timedelta(hours=1), 1), (5, 6, at - dt.timedelta(hours=1), 2)]
+    events = spark.createDataFrame(touches, "UserID long, AdvertiserID long, EventDate timestamp_ntz, EventTypeID int")
+    events.write.parquet(scratch_dir + "/std_events.parquet")
+    conversions = spark.createDataFrame([("c", 5, 6, at)], "ConversionID string, UserID long, AdvertiserID long, ConversionDate timestamp_ntz")
+    conversions.write.parquet(scratch_dir + "/conv_events.parquet")
+    with monkeypatch.context() as m:
+        m.setenv("TZ", zone)
+        time.tzset()
+        found = [(r["impressions"], r["clicks"]) for r in stored.conversion_paths(spark, scratch_dir).collect()]
+    time.tzset()
+    assert found == [(1, 1)]
