@@ -1,12 +1,11 @@
-"""Remove passages that an earlier document already has, by parsing each document into copied factors.
-
-As in relative Lempel-Ziv parsing, a document is read against an index of reference blocks, and
-stretches found there become factors; factors of at least `WINDOW` words are duplicates.  The whole
-corpus is the reference, so its index is spread over the cluster by content: a block holds the
-text around one anchor, the five-word run with the lowest hash nearby.  Every window of 13 words
-belongs to the block of the lowest run inside it.  Equal windows have equal anchors, so a window
-needs to be looked up in one block only, and since each window has a block, also those across
-the border of two blocks, no factor is cut short at a border.
+"""Remove passages that an earlier document already has, found by hashes of all windows of 13 words.
+
+A window is a copy if a document with a smaller id has it too; copied windows that touch or overlap
+make up one passage, whichever documents they come from.  Windows are compared in blocks spread over
+the cluster by content: a block holds the text around one anchor, the five-word run with the lowest
+hash nearby.  Every window belongs to the block of the lowest run inside it.  Equal windows have
+equal anchors, so a window needs to be looked up in one block only, and since each window has a
+block, also those across the border of two blocks, no passage is cut short at a border.
 
 Only hashes of windows travel, grouped by block, a few for each anchor.  A text around an anchor
 that occurs again within a batch of documents is settled there, so a passage that a third of the
