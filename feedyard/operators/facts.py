@@ -97,14 +97,15 @@ def mark_new(rows: DataFrame, stored: DataFrame | None, kind: FeedKind) -> DataF
     """
     keyed = rows.select("*", *key_columns(kind))
     keys = [f"__k_{k}" for k in kind.key]
-    w = Window.partitionBy(*keys).orderBy("file_name", "line_no")
-    keyed = keyed.withColumn("__first", F.row_number().over(w) == 1)
-    if stored is None:
-        return keyed.withColumn("is_new", F.col("__first"))
-    stored_keys = stored_in_batch_days(keyed, stored, kind).select(*key_columns(kind)).distinct()
-    stored_keys = stored_keys.withColumn("__stored", F.lit(True))
-    marked = keyed.join(stored_keys, keys, "left")
-    return marked.withColumn("is_new", F.col("__first") & F.col("__stored").isNull()).drop("__stored")
+    # an aggregate combines before its shuffle, so a key that very many rows share fills no task
+    new = keyed.groupBy(*keys).agg(F.min(F.struct("file_name", "line_no")).alias("__at"))
+    if stored is not None:
+        stored_keys = stored_in_batch_days(keyed, stored, kind).select(*key_columns(kind)).distinct()
+        new = new.join(stored_keys, keys, "left_anti")
+    new = new.select(*(F.col(k).alias(f"{k}_new") for k in keys), F.col("__at.*"), F.lit(True).alias("__new"))
+    new = new.withColumnsRenamed({"file_name": "file_name_new", "line_no": "line_no_new"})
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_new")) for c in (*keys, "file_name", "line_no")]
+    return keyed.join(new, same, "left").select(*keyed.columns, F.col("__new").isNotNull().alias("is_new"))
 
 
 def drop_stored(batch: DataFrame, stored: DataFrame, kind: FeedKind) -> DataFrame:

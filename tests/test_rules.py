@@ -11,7 +11,7 @@ from feedyard.operators import facts
 from feedyard.operators.joins import prefilter
 from feedyard.plans import stored
 from feedyard.plans.daily import Landing, late_row_backfill_days, run_daily_update
-from feedyard.schemas import STANDARD
+from feedyard.schemas import CONVERSION, STANDARD
 from feedyard.sources.archives import archive_lines
 from feedyard.sources.warehouse import FACT_SCHEMAS, Warehouse
 
@@ -54,6 +54,16 @@ def test_times_and_amounts_at_the_edge(spark):
     assert [r[1] for r in got] == ["999999999999999.9500", "-1.0000", "999999999999999.9999"]
 
 
+def test_first_rows_are_marked_without_ranking_a_keys_rows(spark):
+    # made-up conversions, most of them without an ID
+    rows = [("b.csv", i, "") for i in range(1, 50)] + [("a.csv", 7, " "), ("a.csv", 9, "x"), ("b.csv", 60, "X"), ("b.csv", 61, "y")]
+    batch = spark.createDataFrame(rows, "file_name string, line_no long, ConversionID string")
+    marked = facts.mark_new(batch, batch.filter("ConversionID = 'y'"), CONVERSION)
+    assert marked.count() == len(rows)
+    assert sorted((r["file_name"], r["line_no"]) for r in marked.filter("is_new").collect()) == [("a.csv", 7), ("a.csv", 9)]
+    assert "Window" not in marked._jdf.queryExecution().toString()
+
+
 def test_damaged_archives_give_a_reason_and_good_ones_their_lines(spark):
     good = zipped({"a.csv": "h\nx" * 50, "empty.csv": ""})
     damaged = bytearray(good)
