@@ -132,9 +132,12 @@ def labelled_ids(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> DataFrame:
 
     Which documents of a language are taken is decided by a hash of doc_id, not by their texts.
     """
-    known = docs.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
+    known = docs.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    # where a language has many documents, only those with low hashes are ranked: about twice as many as can be taken
+    place = (F.xxhash64("doc_id").cast("double") + 2.0**63) / 2.0**64
+    few = known.join(known.groupBy("lang").agg(F.count("*").alias("n")), "lang").filter(place * F.col("n") < 2 * size)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ranked = known.select("doc_id", "lang", nth.alias("nth")).filter(F.col("nth") <= size)
+    ranked = few.select("doc_id", "lang", nth.alias("nth")).filter(F.col("nth") <= size)
     return ranked.orderBy("nth", "lang").limit(size).select("doc_id", "lang")
 
 
