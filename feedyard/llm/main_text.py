@@ -5,10 +5,12 @@ of its text is link text (Sun, Song and Liao, 2011).  An element's density sum a
 its children; articles, with many dense paragraphs side by side, have the highest.  From that
 element the choice widens to the elements around it for as long as they stay denser than the
 sparsest element on the way up to the body, which brings in a title beside the text but not the
-rest of the page.  Elements that say what they are (menus, footers, adverts, comments) are left
-out before anything is measured.  A form or a class name is only a hint, for it may also stand on
-the element around the whole article ("with-sidebar"); it counts where little of the page's text
-would go and no article with it.
+rest of the page.
+
+Elements that say what they are are left out before anything is measured, however much text they
+hold: menus, footers and the like by their tag, adverts, notices and comments by their class, id or
+role, and forms.  Such a name or a form may also stand on an element around the whole article;
+what holds the page's articles, or all of its text, is never left out.
 """
 
 from __future__ import annotations
@@ -38,18 +40,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 # Elements that may stand in a head; any other one, or text, ends it.
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
-# Words in class, id or role that hint at the same, as a form does.
+# Names in class, id or role that say the same, alone or as the first or last word ("cookie-notice", "site-footer").
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related",
     "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-# Share of the page's unlinked text that all elements with one hint may hold and still be left out.
-# Readers' comments are often longer than the article.
-HINT_SHARE = 0.3
-COMMENT_SHARE = 0.75
-COMMENT_NAMES = {"comment", "comments", "disqus", "replies"}
+# With one of these words a name describes the layout around an article ("has-sidebar").
+LAYOUT_WORDS = {"has", "layout", "no", "with", "without"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol",
@@ -70,57 +69,66 @@ SCOPE = {"table", "td", "th", "button", "object", "body", "html"}
 
 class Element:
     __slots__ = (
-        "name", "parent", "parts", "aside", "hints", "own", "unlinked", "has_article",
-        "chars", "link_chars", "tags", "link_tags", "density", "sum",
+        "name", "parent", "depth", "parts", "aside", "named", "own", "chars", "link_chars", "tags", "link_tags", "density", "sum",
     )
 
-    def __init__(self, name: str, parent: Element | None, aside: bool = False, hints: frozenset[str] = frozenset()):
-        self.name, self.parent, self.aside, self.hints = name, parent, aside, hints
+    def __init__(self, name: str, parent: Element | None, aside: bool = False, named: bool = False):
+        self.name, self.parent, self.aside, self.named = name, parent, aside, named
+        self.depth = parent.depth + 1 if parent else 0
         self.parts: list[str | Element] = []
-        self.has_article = False
-        self.own = self.unlinked = self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.own = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def is_aside(name: str, parent: Element) -> bool:
-    if name == "header":
-        while parent and parent.name not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    return name in ASIDE
-
-
-def aside_hints(name: str, attributes: str) -> frozenset[str]:
-    """What hints that the element is no part of an article: words of its class, id and role, or being a form."""
-    found = {"form"} if name == "form" else set()
+def named_aside(attributes: str) -> bool:
+    """Whether a name in class, id or role says that the element is no part of an article."""
     if "=" in attributes:
         for value in NAMED.findall(attributes):
-            found |= ASIDE_NAMES.intersection(re.split(r"[^a-z]+", value.lower()))
-    return frozenset(found)
+            for name in value.lower().strip("\"'").split():
+                words = [w for w in re.split(r"[^a-z]+", name) if w]
+                if words and not ASIDE_NAMES.isdisjoint((words[0], words[-1])) and LAYOUT_WORDS.isdisjoint(words):
+                    return True
+    return False
+
+
+class OpenElements:
+    """The elements around the current place of a page, found by name without walking through them."""
+
+    def __init__(self, root: Element):
+        self.at = root
+        self.by_name: dict[str, list[Element]] = {}
+
+    def enter(self, x: Element) -> None:
+        self.by_name.setdefault(x.name, []).append(x)
+        self.at = x
+
+    def leave(self, x: Element) -> None:
+        """Close `x` and everything inside it."""
+        while self.at.depth >= x.depth:
+            self.by_name[self.at.name].pop()
+            self.at = self.at.parent
+
+    def innermost(self, names: set[str]) -> Element | None:
+        return max((self.by_name[n][-1] for n in names if self.by_name.get(n)), key=lambda x: x.depth, default=None)
+
+    def close(self, names: set[str], within: set[str]) -> None:
+        """End the innermost open element of `names`, unless one of `within` lies between."""
+        x, barrier = self.innermost(names), self.innermost(within)
+        if x and not (barrier and barrier.depth > x.depth):
+            self.leave(x)
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
     """Body of the page and all its elements, parents first."""
-    root = at = Element("body", None)
-    elements, end = [root], 0
-
-    def close(names: set[str], within: set[str]) -> None:
-        nonlocal at
-        x = at
-        while x is not root and x.name not in names:
-            if x.name in within:
-                return
-            x = x.parent
-        if x is not root:
-            at = x.parent
+    root = Element("body", None)
+    elements, end, position = [root], 0, 0
+    around = OpenElements(root)
 
     def add_text(text: str) -> None:
-        nonlocal at
-        if at.name == "head" and not text.isspace():
-            at = at.parent
-        at.parts.append(text)
+        if around.at.name == "head" and not text.isspace():
+            around.leave(around.at)
+        around.at.parts.append(text)
 
-    position = 0
     while token := TOKEN.search(page, position):
         if token.start() > end:
             add_text(page[end : token.start()])
@@ -130,10 +138,10 @@ def parse(page: str) -> tuple[Element, list[Element]]:
         name = token[2].lower()
         if token[1]:
             if name not in ("html", "body"):
-                close({name}, SCOPE - {name} if name in ("p", "li") else set())
+                around.close({name}, SCOPE - {name} if name in ("p", "li") else set())
             continue
-        if at.name == "head" and name not in IN_HEAD:
-            at = at.parent
+        if around.at.name == "head" and name not in IN_HEAD:
+            around.leave(around.at)
         if name in RAW:
             stop = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, end)
             position = end = stop.end() if stop else len(page)
@@ -141,48 +149,46 @@ def parse(page: str) -> tuple[Element, list[Element]]:
         if name in ("html", "body"):
             continue
         if name in BLOCKS:
-            close({"p"}, SCOPE)
+            around.close({"p"}, SCOPE)
         if name in ENDS:
-            close(*ENDS[name])
-        x = Element(name, at, is_aside(name, at), aside_hints(name, token[3]))
-        at.parts.append(x)
+            around.close(*ENDS[name])
+        # the header of an article belongs to it
+        aside = name in ASIDE or name == "header" and not around.innermost({"article", "main"})
+        x = Element(name, around.at, aside, name != "main" and named_aside(token[3]))
+        around.at.parts.append(x)
         elements.append(x)
         if name not in VOID and not token[3].endswith("/>"):
-            at = x
+            around.enter(x)
     if end < len(page):
         add_text(page[end:])
     return root, elements
 
 
-def follow_hints(root: Element, elements: list[Element]) -> None:
-    """Mark hinted elements as aside, unless an article or much of the page's text would go with them.
-
-    Shares are taken of all elements with the same hint together: where every paragraph is a
-    "widget", each is small, but the word says nothing about them.
-    """
+def leave_out(root: Element, elements: list[Element]) -> None:
+    """Mark named elements and forms as aside, except those around the page's articles or around all of its text."""
+    articles, inside, has_text = [], {id(root): (False, False)}, set()
     for x in reversed(elements):
         x.own = sum(len(" ".join(p.split())) for p in x.parts if isinstance(p, str))
-        x.unlinked = 0 if x.name == "a" else x.unlinked + x.own
-        x.has_article |= x.name in ("article", "main") and not x.hints and x.unlinked > 0
-        if x.parent and not x.aside:
-            x.parent.unlinked += x.unlinked
-            x.parent.has_article |= x.has_article
-    most = {h: (COMMENT_SHARE if h in COMMENT_NAMES else HINT_SHARE) * root.unlinked for h in ASIDE_NAMES | {"form"}}
-    total = dict.fromkeys(most, 0)
-    # hints that hold for an element or one around it, so that nested elements count once
-    around: dict[int, frozenset[str]] = {id(root): frozenset()}
-    hinted = []
+        if x.own or id(x) in has_text:
+            has_text |= {id(x), id(x.parent)}
+    free_text = root.own > 0
+    for x in elements[1:]:
+        in_named, in_form = inside[id(x.parent)]
+        in_named, in_form = in_named or x.named or x.aside, in_form or x.name == "form"
+        inside[id(x)] = in_named, in_form
+        free_text |= x.own > 0 and not in_named and not in_form
+        if x.name in ("article", "main") and not x.named and not x.aside and id(x) in has_text:
+            articles.append((in_named, x))
+    # articles in a comment or a list of related stories count only where there are no others
+    around = set()
+    for named, x in articles:
+        if named == all(n for n, _ in articles):
+            while x and id(x) not in around:
+                around.add(id(x))
+                x = x.parent
     for x in elements[1:]:
-        above = around[id(x.parent)]
-        if x.hints and not x.aside and not x.has_article and x.name not in ("article", "main"):
-            small = frozenset(h for h in x.hints if x.unlinked <= most[h])
-            for h in small - above:
-                total[h] += x.unlinked
-            hinted.append((x, small))
-            above |= small
-        around[id(x)] = above
-    for x, small in hinted:
-        x.aside = any(total[h] <= most[h] for h in small)
+        if id(x) not in around:
+            x.aside |= x.named or x.name == "form" and (free_text or bool(around))
 
 
 def measure(root: Element, elements: list[Element]) -> None:
@@ -205,8 +211,12 @@ def measure(root: Element, elements: list[Element]) -> None:
                 x.parent.sum += x.density
 
 
-def main_element(root: Element, elements: list[Element]) -> Element:
-    """Element with the highest density sum, widened within the threshold of its path to the body."""
+def main_elements(root: Element, elements: list[Element]) -> list[Element]:
+    """Element with the highest density sum, widened within the threshold of its path to the body.
+
+    Inside an article or main element it is that whole element.  Articles side by side are equal parts
+    of the page's text, so all of them are returned, in page order.
+    """
     hidden: set[int] = set()
     best = root
     for x in elements:
@@ -220,13 +230,15 @@ def main_element(root: Element, elements: list[Element]) -> Element:
         x = x.parent
     threshold = min(x.density for x in path)
     for x in path:
-        if x.name in ("article", "main"):
-            return x
+        if x.name == "article":
+            return [y for y in x.parent.parts if isinstance(y, Element) and y.name == "article" and not y.aside]
+        if x.name == "main":
+            return [x]
     for x in path[1:-1]:
         if x.density <= threshold:
             break
         best = x
-    return best
+    return [best]
 
 
 def blocks(element: Element) -> list[str]:
@@ -259,9 +271,9 @@ def blocks(element: Element) -> list[str]:
 def main_text(page: str | None) -> str:
     """Main text of an HTML page, one line for each block; empty if there is none."""
     root, elements = parse(page or "")
-    follow_hints(root, elements)
+    leave_out(root, elements)
     measure(root, elements)
-    return "\n".join(blocks(main_element(root, elements)))
+    return "\n".join(block for x in main_elements(root, elements) for block in blocks(x))
 
 
 def with_main_text(pages: DataFrame, source: str = "html", out: str = "text") -> DataFrame:

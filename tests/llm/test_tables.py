@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -97,6 +98,32 @@ def test_main_text_survives_names_and_forms_around_it():
     assert {k: main_text.main_text(p) for k, p in pages.items()} == expect
 
 
+def test_main_text_of_short_articles():
+    article = "<p>One short sentence.</p>"
+    comments = f"<div id=comments>{'<div class=comment><p>I have a lot to say about this, and more.</p></div>' * 12}</div>"
+    notice = "<div class='cookie-notice'><p>We use cookies for a great many things, all of them good for you.</p></div>"
+    form = "<form><label>Your name and address and all that</label><p>By signing up you accept our terms.</p></form>"
+    advert = "<div class='ad'><p>Buy one of these, or two, while they are still there to be bought.</p></div>"
+    for rest in (comments, notice, form, advert):
+        for page in (f"<article>{article}{rest}</article>", f"<article>{article}</article>{rest}", f"<div>{article}</div>{rest}", f"<main>{rest}{article}</main>"):
+            assert main_text.main_text(f"<body>{page}</body>") == "One short sentence.", page
+        assert main_text.main_text(f"<body>{rest}</body>") == "" or rest is form
+    answers = "<ol class='comment-list'><li><article><p>A reader's answer, longer than the article.</p></article></ol>"
+    assert main_text.main_text(f"<article>{article}</article>{answers}") == "One short sentence."
+    assert main_text.main_text(f"<div><article>{article}</article><article><p>Another one.</article></div>{advert}") == "One short sentence.\nAnother one."
+
+
+def test_time_grows_with_depth_not_its_square():
+    def seconds(depth):
+        page = "<p><button>" + "<div><i>" * depth + "text" + "</b></i></div>" * depth
+        begin = time.process_time()
+        assert main_text.main_text("<p>" + page) in ("text", "")
+        return time.process_time() - begin
+
+    seconds(500)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
 def arc(version: int, records: list[tuple[str, int | None, bytes]]) -> bytes:
     fields = "URL IP-address Archive-date Content-type " + ("" if version == 1 else "Result-code Checksum Location Offset Filename ") + "Archive-length"
     intro = f"{version} 0 test\n{fields}\n".encode()
