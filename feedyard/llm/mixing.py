@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.tables import read_table, stage
@@ -54,10 +54,9 @@ def trigram_frequencies(text: str | None) -> np.ndarray:
     return np.sqrt(counts / max(counts.sum(), 1)).astype(np.float32)
 
 
-def fit(texts: list[str | None], domains: list[str], steps: int = 150) -> DomainClassifier:
-    """Train the softmax by gradient descent with momentum; every domain weighs the same."""
+def fit(x: np.ndarray, domains: list[str], steps: int = 150) -> DomainClassifier:
+    """Train the softmax on texts' trigram frequencies by gradient descent with momentum; every domain weighs the same."""
     names = sorted(set(domains))
-    x = np.stack([trigram_frequencies(t) for t in texts])
     y = np.searchsorted(names, domains)
     target = np.eye(len(names), dtype=np.float32)[y]
     share = (1 / (len(names) * np.bincount(y, minlength=len(names))))[y][:, None].astype(np.float32)
@@ -79,17 +78,25 @@ def train(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = SAM
     sample is picked by a hash of doc_id, and only its texts are fetched.  Without any such document
     the classifier knows no domains.
     """
-    docs = docs.filter(F.col(domain).isNotNull())
-    known = docs.select("doc_id", domain).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    names = [r[0] for r in known.groupBy(domain).count().orderBy(F.desc("count"), domain).limit(1000).collect()]
-    picked = None
-    for name in names:
-        part = known.filter(F.col(domain) == name).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_domain)
-        picked = part if picked is None else picked.unionByName(part)
-    if picked is None:
+    docs = docs.filter(F.col(domain).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "text", F.col(domain).alias("domain"))
+    known = docs.select("doc_id", "domain").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    # of a domain with many documents only those with low hashes are ranked, about twice as many as are taken
+    place = (F.xxhash64("doc_id").cast("double") + 2.0**63) / 2.0**64
+    counts = known.groupBy("domain").agg(F.count("*").alias("n"))
+    few = known.join(counts, "domain").filter(place * F.col("n") < 2 * per_domain)
+    nth = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    picked = few.withColumn("nth", nth).filter(F.col("nth") <= per_domain).select("doc_id", "domain").distinct()
+
+    @F.pandas_udf("binary")
+    def frequencies(texts: pd.Series) -> pd.Series:
+        return pd.Series([trigram_frequencies(t).tobytes() for t in texts], dtype="object")
+
+    # the texts stay in the tasks; each document sends a few thousand numbers
+    sample = docs.join(F.broadcast(picked), ["doc_id", "domain"]).select(frequencies("text").alias("x"), "domain").collect()
+    if not sample:
         return DomainClassifier([], np.zeros((1 << TRIGRAM_BITS, 0), np.float32), np.zeros(0, np.float32))
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id").select("text", domain).toPandas()
-    return fit(sample["text"].tolist(), sample[domain].tolist())
+    sample.sort()
+    return fit(np.stack([np.frombuffer(r["x"], dtype=np.float32) for r in sample]), [r["domain"] for r in sample])
 
 
 def with_memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:

@@ -81,34 +81,47 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return found.select(F.col("q.fp").alias("a"), F.col("t.fp").alias("b")).distinct()
 
 
-def near_duplicate_components(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row (doc_id, fp, component_id) for each row of `docs` (doc_id, text).
+def linked_rows(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row (doc_id, text_hash, fp, group_id, component_id) for each row of `docs` (doc_id, text).
 
-    component_id is the smallest doc_id that links lead to, the row's own included.  Null doc_ids
-    are never the smallest; a component of null ids alone has a null component_id.  Repeated rows
-    each give a row.
+    group_id is a fingerprint that stands for the component; components that share their smallest
+    doc_id have different ones.
     """
-    prints = stage(with_fingerprints(docs, words=words).select("doc_id", "fp"))
+    prints = with_fingerprints(docs, words=words).select("doc_id", F.xxhash64("text").alias("text_hash"), "fp")
+    prints = stage(prints)
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
     links = stage(close_pairs(distinct, max_bits))
     ends = links.select(F.explode(F.array("a", "b")).alias("fp"), F.struct("a", "b").alias("link"))
     groups = connected_components(docs.sparkSession, ends, "fp", "link")
     labelled = distinct.join(groups, "fp", "left").withColumn("group_id", F.coalesce("group_id", "fp"))
     smallest = labelled.groupBy("group_id").agg(F.min("first").alias("component_id"))
-    components = labelled.join(smallest, "group_id").select("fp", "component_id")
-    return prints.join(components, "fp", "left").select("doc_id", "fp", "component_id")
+    components = labelled.join(smallest, "group_id").select("fp", "group_id", "component_id")
+    return prints.join(components, "fp", "left").select("doc_id", "text_hash", "fp", "group_id", "component_id")
+
+
+def near_duplicate_components(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row (doc_id, fp, component_id) for each row of `docs` (doc_id, text).
+
+    component_id is the smallest doc_id that links lead to, the row's own included.  Null doc_ids
+    are never the smallest; a component of null ids alone has a null component_id.  Repeated rows
+    each give a row.
+    """
+    return linked_rows(docs, words, max_bits).select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` (doc_id, text, ...) with one document left of each component: the one with the smallest doc_id.
 
-    Of repeated rows with that doc_id one is kept.  Rows with a null doc_id stay: nothing tells
-    them apart from one another.
+    Of several rows with that doc_id in one component one is kept; texts of one doc_id that are not
+    linked stay, each for its own component.  Rows with a null doc_id stay: nothing tells them apart
+    from one another.
     """
-    components = near_duplicate_components(docs.select("doc_id", "text"), words, max_bits)
-    kept = components.filter("doc_id = component_id").select("doc_id").distinct()
-    first = docs.filter("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    rows = linked_rows(docs.select("doc_id", "text"), words, max_bits)
+    first = rows.filter("doc_id = component_id").groupBy("doc_id", "group_id").agg(F.min("text_hash").alias("__hash"))
+    named = docs.filter("doc_id IS NOT NULL").withColumn("__hash", F.xxhash64("text"))
+    kept = named.join(first.select("doc_id", "__hash").distinct(), ["doc_id", "__hash"], "left_semi")
+    kept = kept.dropDuplicates(["doc_id", "__hash"]).select(*docs.columns)
+    return kept.unionByName(docs.filter("doc_id IS NULL"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

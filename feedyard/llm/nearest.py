@@ -110,11 +110,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
 
     Returns (query_id, rank, vec_id, score), nearest first, ties to the smaller vec_id; a query is not its own
     neighbour.  Vectors without a direction, with a null id or with another number of components than most take
-    no part; of rows with the same vec_id one takes part.
+    no part.  Rows with the same vec_id are all searched, each for itself; asked for is the smallest of their vectors.
     """
     valid = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     valid = valid.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    valid = stage(valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("is_query", is_query))
+    valid = stage(valid.withColumn("is_query", is_query))
     sizes = valid.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.count_if("is_query").alias("queries"))
     common = sizes.orderBy(F.desc("n"), "size").first()
     if common is None:
@@ -123,7 +123,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     blocks, parts = -(-common["queries"] // QUERIES_PER_BLOCK) or 1, -(-common["n"] // VECTORS_PER_TASK)
     # a lane is one block of queries with one part of the vectors; both are hashed over the lanes
     block, part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts))
-    asked = valid.filter("is_query").select(
+    queries = valid.filter("is_query").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = queries.select(
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), block.alias("block"), F.lit(0).alias("role"), "vec_id", "embedding"
     )
     searched = valid.select(

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.tables import read_table
 
-# Labelled documents used for training, at most, by label (0 clean, 1 toxic), and how long they may be.
+# Labelled documents used for training, at most, by label (0 clean, 1 toxic).
 SAMPLE_SIZES = {0: 5000, 1: 2000}
-SAMPLE_CHARS = 8000
+# Fewer are used where their texts together are longer than this, which bounds the memory of training.
+TRAINING_CHARS = 40_000_000
 BUCKET_BITS = 17
 DIMENSIONS = 4
 # Pull of n-gram vectors towards zero, so that n-grams seen once or twice say little.
@@ -102,6 +103,17 @@ def word_logits(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.n
     return np.add.reduceat(total, edges) / np.maximum(np.add.reduceat(count, edges, dtype=np.int64), 1)
 
 
+def sliced_word_logits(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """`word_logits` of a text of any length, a slice of whole words at a time."""
+    cuts = np.unique([*np.searchsorted(starts, range(0, len(data), CHUNK_BYTES)), len(starts)])
+    edges = np.append(starts - 1, len(data) - 1)  # the separators before the words and after the last one
+    parts = [
+        word_logits(data[edges[a] : edges[b] + 1], starts[a:b] - edges[a], table)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+    ]
+    return np.concatenate(parts)
+
+
 def best_passages(logits: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Highest passage average of each text, and where the passage begins.
 
@@ -133,7 +145,7 @@ def score_texts(texts: list[str | None], table: np.ndarray, offset: float) -> np
     starts = word_starts(data)
     if not len(starts):
         return np.full(len(texts), 1 / (1 + np.exp(-offset)))
-    logits = word_logits(data, starts, table)
+    logits = sliced_word_logits(data, starts, table)
     best, _ = best_passages(logits, np.searchsorted(starts, begins), PASSAGE_WORDS)
     return 1 / (1 + np.exp(-np.clip(best + offset, -50, 50)))
 
@@ -240,24 +252,30 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] =
         )
         picked = part if picked is None else picked.unionByName(part)
     # bounded by the sample's rows, two numbers each
-    texts = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS)
-    return texts.join(F.broadcast(picked), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def train(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] = SAMPLE_SIZES) -> ToxicityModel:
-    """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers.
+    """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers, whole and of any length.
 
     The sample is fitted in one task, which keeps it off the driver; only the model comes back.
     If `labels` covers no document, every text counts as clean.
     """
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])
-        model = fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+        texts, toxic, size = [], [], 0
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["toxic"], strict=True):
+                if text and size < TRAINING_CHARS:
+                    texts.append(text)
+                    toxic.append(label)
+                    size += len(text)
+        model = fit(texts, np.array(toxic, dtype=np.int64))
         parts = (model.vectors, model.weights, model.bias)
         yield pd.DataFrame([[p.tobytes() for p in parts]], columns=["vectors", "weights", "bias"])
 
-    sample = labelled_sample(docs, labels, sizes).repartition(1)
+    # in the order of a hash, so that a limit on the texts' length leaves out long and short ones alike
+    sample = labelled_sample(docs, labels, sizes).repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text")
     row = sample.mapInPandas(fitted, "vectors binary, weights binary, bias binary").first()
     if row is None:  # Spark starts no task for an empty sample
         return untrained()

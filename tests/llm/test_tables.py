@@ -35,6 +35,12 @@ def test_nearest_equal_brute_force(spark):
     assert nearest.nearest(none, F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_vectors_with_one_id_are_all_searched(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.1]), (1, [0.9, 0.1]), (2, [0.7, 0.0]), (2, [0.7, 0.0])]
+    found = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(1, 1, 0.9), (2, 2, 0.7), (3, 2, 0.7), (4, 1, 0.5)]
+
+
 def test_urls_get_the_longest_rule(spark):
     urls = {
         "https://example.org/es/1": ("example.org/es/", "block"),

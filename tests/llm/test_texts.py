@@ -129,7 +129,15 @@ def test_fingerprints_and_components(spark, texts):
     assert sorted((tuple(r) for r in found.collect()), key=str) == expect
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r[0] for r in kept.filter("doc_id IS NOT NULL").select("doc_id").collect()) == sorted(set(least.values()))
+    assert sorted(r[0] for r in kept.filter("doc_id IS NOT NULL").select("doc_id").collect()) == sorted(least.values())
+
+
+def test_unique_texts_survive_shared_ids(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(words(rng, 60)) for _ in range(3))
+    docs = corpus(spark, [(1, a), (6, a), (6, b), (7, b), (7, c), (7, c)])
+    kept = near_duplicates.keep_one_of_each(docs).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, a), (6, b), (7, c)])
 
 
 def test_close_pairs_equal_all_pairs(spark):
@@ -177,6 +185,27 @@ def test_unseen_spellings_of_insults_are_toxic(spark):
     assert found[900] == found[901] and 0 <= found[900] < 0.5
 
 
+def test_long_toxic_documents_are_learnt(spark):
+    """One invented insult in texts of thousands of words."""
+    rng = random.Random(9)
+    texts = [words(rng, 1500) for _ in range(150)]
+    for i in range(0, 150, 3):
+        texts[i][rng.randrange(1500)] = "zwoxqar"
+    docs = corpus(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(100)], "doc_id long, toxic int")
+    scored = toxicity.score(docs, toxicity.train(docs, labels), out="toxic").filter("doc_id >= 100").collect()
+    assert sum((r["toxic"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in scored) >= 48
+
+
+def test_long_texts_are_scored_in_slices(monkeypatch):
+    rng = random.Random(10)
+    table = np.random.default_rng(1).normal(size=1 << toxicity.BUCKET_BITS).astype(np.float32)
+    texts = [" ".join(words(rng, n)) for n in (0, 3, 900, 40)] + [None, "x" * 3000, " y "]
+    whole = toxicity.score_texts(texts, table, -1.0)
+    monkeypatch.setattr(toxicity, "CHUNK_BYTES", 100)
+    assert np.allclose(toxicity.score_texts(texts, table, -1.0), whole)
+
+
 def test_nothing_is_toxic_without_examples(spark, scratch_dir):
     docs = corpus(spark, [(1, "some words"), (2, "others"), (3, None), (None, "")])
     wordless = corpus(spark, [(1, "..."), (2, "")])
