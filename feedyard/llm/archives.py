@@ -3,7 +3,7 @@
 An ARC archive begins with a version block whose last line names the fields of the header line
 that stands before each record: version 1 has five, version 2 ten, and the last one is always the
 length of what follows.  The converter reads each record by those fields and its declared length,
-and gives it what WARC asks for: an identifier (the same whenever the archive is converted), a
+and gives it what WARC asks for: an identifier (the same whenever the same table of archives is converted), a
 timestamp, a record type, and SHA-1 digests of its block and its payload.
 
 Payloads that occur more than once are stored once: the first record is a response, the others
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 # Response header that numbers the records of a crawl; of equal payloads the lowest is kept.
 NUMBER_HEADER = "X-Record-Number"
 # WARC files are kept small enough for one task to hold one as a whole.
-RECORDS_PER_FILE = 10_000
+RECORDS_PER_FILE = 2_000
 
 ARC_RECORDS = (
     "id string, number long, url string, ip string, date string, media string, head binary, payload binary, "
@@ -99,19 +99,22 @@ def header_number(head: bytes, name: str) -> int | None:
 
 
 def read_arc(archives: DataFrame, number_header: str = NUMBER_HEADER) -> DataFrame:
-    """Records of `archives` (archive_name, content), plain or gzipped, with WARC identifiers and dates."""
+    """Records of `archives` (archive_name, content), plain or gzipped, with WARC identifiers and dates.
+
+    An archive that the table holds twice is read twice, and its records get identifiers of their own.
+    """
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in ARC_RECORDS.split(", ")]
         for batch in batches:
-            for name, content in zip(batch["archive_name"], batch["content"], strict=True):
+            for name, content, row in zip(batch["archive_name"], batch["content"], batch["row"], strict=True):
                 rows = []
                 for offset, fields, block in arc_records(unzipped(bytes(content or b""))):
                     head, payload = http_parts(block)
                     d = re.sub(r"\D", "", fields.get("archive-date", "")).ljust(14, "0")
                     rows.append(
                         (
-                            f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset}')}",
+                            f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{row}#{offset}')}",
                             header_number(head, number_header),
                             fields.get("url", ""),
                             fields.get("ip-address", ""),
@@ -124,7 +127,8 @@ def read_arc(archives: DataFrame, number_header: str = NUMBER_HEADER) -> DataFra
                     )
                 yield pd.DataFrame(rows, columns=columns).astype({"number": "Int64"})
 
-    return archives.select("archive_name", "content").mapInPandas(records, ARC_RECORDS)
+    rows = archives.select("archive_name", "content", F.monotonically_increasing_id().alias("row"))
+    return rows.mapInPandas(records, ARC_RECORDS)
 
 
 def warc_record(r: dict) -> bytes:
@@ -153,11 +157,12 @@ def warc_record(r: dict) -> bytes:
 def write_warc(records: DataFrame, path: str) -> None:
     """Write `records` as gzipped WARC files into the new folder `path`.
 
-    Of records with equal payloads the one with the lowest number (ties: the lowest id) is stored in full.
-    Records without a number are always stored in full.
+    Of records with equal payloads the one with the lowest number (ties: the lowest id) is stored in full;
+    a record without a number only if none of them has one.
     """
-    slim = records.select("id", "number", "payload_digest").filter("number IS NOT NULL")
-    first = slim.groupBy("payload_digest").agg(F.min(F.struct("number", "id")).alias("first"))
+    slim = records.select("id", "number", "payload_digest")
+    order = F.struct(F.col("number").isNull().alias("unnumbered"), "number", "id")
+    first = slim.groupBy("payload_digest").agg(F.min(order).alias("first"))
     revisits = slim.join(first, "payload_digest").filter("id <> first.id")
     marked = records.join(revisits.select("id", F.col("first.id").alias("refers_to_id")), "id", "left")
 

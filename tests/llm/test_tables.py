@@ -147,18 +147,22 @@ def test_archives_survive_conversion(spark, scratch_dir):
     payloads = [b"", b"a", "é\r\n\r\nWARC/1.1\r\n".encode(), bytes(rng.randrange(256) for _ in range(5000)), b"x" * 300_000]
     records = [(f"http://e.example/{i} b", i if i % 9 else None, payloads[i % 5]) for i in range(1, 60)]
     files = [("one.arc", arc(1, records[:20])), ("two.arc.gz", gzip.compress(arc(2, records[20:]))), ("bad.arc", b"no archive"), ("none.arc", None)]
+    # an archive that was delivered twice, and a payload of records without numbers only
+    files += [files[0], ("three.arc", arc(1, [("http://e.example/z", None, b"zz")] * 2))]
+    records += [*records[:20], *[("http://e.example/z", None, b"zz")] * 2]
+    payloads.append(b"zz")
     table = spark.createDataFrame([(n, c and bytearray(c)) for n, c in files], "archive_name string, content binary")
     got = archives.convert_archives(table, scratch_dir + "/warc").collect()
     assert len(got) == len(records)
-    first = {}
-    for _, n, p in records:
-        if n is not None:
-            first[p] = min(n, first.get(p, n))
     digest = {p: base64.b32encode(hashlib.sha1(p).digest()).decode() for p in payloads}
-    expect = sorted(
-        (u, n, len(p), digest[p], "response" if n in (None, first[p]) else "revisit", None if n in (None, first[p]) else first[p]) for u, n, p in records
-    )
-    assert sorted((r["url"], r["number"], r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in got) == expect
+    for p in payloads:
+        same = [r for r in got if r["payload_digest"] == digest[p]]
+        numbers = [n for _, n, q in records if q == p]
+        least = min((n for n in numbers if n is not None), default=None)
+        assert sorted(str(r["number"]) for r in same) == sorted(map(str, numbers))
+        assert [r["number"] for r in same if r["record_type"] == "response"] == [least]
+        assert {r["refers_to"] for r in same if r["record_type"] == "revisit"} <= {least}
+        assert {r["payload_bytes"] for r in same} == {len(p)}
     stored = archives.read_warc(spark.read.format("binaryFile").load(scratch_dir + "/warc/*.gz")).filter("payload IS NOT NULL")
     assert {bytes(r["payload"]) for r in stored.collect()} == set(payloads)
 
