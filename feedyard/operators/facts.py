@@ -150,7 +150,14 @@ def kind_rows(feed_lines: DataFrame, kind: FeedKind, parsed: DataFrame | None =
     return valid_rows(parsed, kind)
 
 
+def new_keyed_rows(rows: DataFrame, stored_keys: DataFrame, kind: FeedKind) -> DataFrame:
+    """Rows to append, given the keys of all stored rows (columns as `key_columns` names them)."""
+    first = first_per_key(rows, kind).join(stored_keys, [f"__k_{k}" for k in kind.key], "left_anti")
+    return first.select(*kind.names, *SOURCE)
+
+
 def new_kind_rows(rows: DataFrame, stored: DataFrame | None, kind: FeedKind) -> DataFrame:
+    """Rows to append, given the stored rows themselves; for keys with a time only the batch's days are read."""
     first = first_per_key(rows, kind)
     if stored is not None:
         first = drop_stored(first, stored, kind)

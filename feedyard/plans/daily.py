@@ -23,6 +23,7 @@ from feedyard.plans.files import AS_OF, RETENTION_DAYS, expired_files, pending_f
 from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.archives import archive_lines
+from feedyard.sources.keys import StoredKeys
 from feedyard.sources.landing import list_landing, read_archives, read_feed_files
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.warehouse import Warehouse, scratch_warehouse
@@ -168,7 +169,7 @@ class DailyPlan:
     @cached_property
     def conv_rows(self) -> DataFrame:
         rows = facts.kind_rows(self.event_lines, CONVERSION, self.parsed["Conversion"])
-        return facts.new_kind_rows(rows, self.wh.facts("conv_events"), CONVERSION)
+        return facts.new_keyed_rows(rows, StoredKeys(self.wh, "conv_events", CONVERSION).read(), CONVERSION)
 
     @cached_property
     def rich_rows(self) -> DataFrame:
@@ -241,7 +242,9 @@ def run_daily_update(
     if "dimensions" in phases:
         _append_dimensions(wh, plan.dimension_rows)
     if "facts" in phases:
-        wh.append("conv_events", plan.conv_rows.drop("file_name", "line_no"))
+        conversions = plan.conv_rows.checkpoint()
+        wh.append("conv_events", conversions.drop("file_name", "line_no"))
+        StoredKeys(wh, "conv_events", CONVERSION).append(conversions)
         wh.append("rich_events", plan.rich_rows.drop("file_name", "line_no"))
         wh.append("std_events", plan.std_rows.drop("file_name", "line_no"))
         wh.append_source_lines("rejects", plan.rejects, plan.deliveries)

@@ -19,6 +19,8 @@ from feedyard.operators import dimensions as dims
 from feedyard.operators import facts
 from feedyard.operators.files import unrecorded
 from feedyard.schemas import CONVERSION, RICH, STANDARD
+from feedyard.session import ensure_checkpoint_dir
+from feedyard.sources.keys import StoredKeys
 from feedyard.sources.warehouse import Warehouse
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -35,20 +37,23 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def ingest_batch(batch: DataFrame, wh: Warehouse, match_lines: DataFrame, run_ts) -> None:
     """Load one micro-batch of feed lines into the warehouse: facts, quarantine, then the ledger."""
+    ensure_checkpoint_dir(wh.spark)
     lines = unrecorded(batch, wh.ledger()).persist()
     try:
         amap = dims.advertiser_map(match_lines)
         std = facts.new_standard_rows(facts.standard_rows(lines, amap), wh.facts("std_events"))
-        conv = facts.new_kind_rows(facts.kind_rows(lines, CONVERSION), wh.facts("conv_events"), CONVERSION)
+        stored_keys = StoredKeys(wh, "conv_events", CONVERSION)
+        conv = facts.new_keyed_rows(facts.kind_rows(lines, CONVERSION), stored_keys.read(), CONVERSION)
         rich = facts.new_kind_rows(facts.kind_rows(lines, RICH), wh.facts("rich_events"), RICH)
         for table, rows, kind in (("conv_events", conv, CONVERSION), ("rich_events", rich, RICH), ("std_events", std, STANDARD)):
-            rows = rows.persist()
+            rows = rows.checkpoint()
             # the source positions are recorded before the rows, so a replay after a stop in
             # between still reports them (the facts then drop out as already stored)
             done = rows.select(F.lit(kind.name).alias("kind"), "file_name", "line_no")
             wh.append_source_lines("ingested", done, lines)
             wh.append(table, rows.drop("file_name", "line_no"))
-            rows.unpersist()
+            if kind is CONVERSION:
+                stored_keys.append(rows)
         wh.append_source_lines("rejects", facts.all_rejects(lines), lines)
         files = lines.select(F.col("file_name").alias("filename")).distinct()
         files = files.join(wh.ledger().select("filename"), "filename", "left_anti")

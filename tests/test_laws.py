@@ -4,7 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from feedyard.operators import facts
+from feedyard.operators.dimensions import advertiser_map
+from feedyard.operators.files import unrecorded
 from feedyard.plans import feeds, loads, stored
+from feedyard.sources.tables import FeedTables
 from tests.conftest import data_dir
 
 
@@ -43,7 +47,9 @@ def test_frequency_distribution_balances_impressions(spark):
 
 
 def test_load_plan_shape(spark):
-    plan = loads.load_standard_feed(spark, folder())._jdf.queryExecution().executedPlan().toString()
+    t = FeedTables(spark, folder())
+    routed = facts.standard_rows(unrecorded(t.feed_lines, t.processed_files), advertiser_map(t.match_lines))
+    plan = facts.new_standard_rows(routed, t.std_events)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan  # headers and the advertiser map are broadcast
     assert "WindowGroupLimit" in plan  # first-wins is limited before the shuffle
     assert "EvalPython" not in plan and "PythonUDTF" not in plan  # no Python on the load path
