@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from feedyard.operators import dimensions as dims
 from feedyard.operators import facts
 from feedyard.operators.files import classify_files, unrecorded, with_file_date
+from feedyard.plans.dimensions import append_dimensions
 from feedyard.plans.files import AS_OF, RETENTION_DAYS, expired_files, pending_files
 from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.session import ensure_checkpoint_dir
-from feedyard.sources.archives import archive_lines
+from feedyard.sources.archives import archive_lines, refused_files, whole_archives
 from feedyard.sources.keys import StoredKeys
 from feedyard.sources.landing import list_landing, read_archives, read_feed_files
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.warehouse import Warehouse, scratch_warehouse
+from feedyard.sources.zips import read_zip_lines
 
 RUN_TS = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 EVENT_KINDS = ("Standard", "Rich", "Conversion")
@@ -39,18 +41,28 @@ class Landing:
     files: DataFrame  # path, file_name, length, modified
     feed_lines: DataFrame  # file_name, line_no, line (plain event files)
     match_lines: DataFrame  # file_name, line_no, line (dimension files)
-    archives: DataFrame  # archive_name, content
+    archives: DataFrame  # archive_name, and content unless `zip_lines` is given
+    zip_lines: DataFrame | None = None  # lines of the archives' members, read from storage member by member
+
+    def unpacked(self, wanted: DataFrame) -> DataFrame:
+        """Lines of the members of the `wanted` (archive_name, ...) archives, with errors."""
+        if self.zip_lines is None:
+            return archive_lines(wanted)
+        return self.zip_lines.join(wanted.select("archive_name"), "archive_name", "left_semi")
 
     @classmethod
     def from_tables(cls, t: FeedTables) -> "Landing":
         return cls(t.landing_files, t.feed_lines, t.match_lines, t.feed_archives)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, ledger: DataFrame | None = None) -> "Landing":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, ledger: DataFrame | None = None, by_member: bool = True
+    ) -> "Landing":
         """A landing folder on storage: plain feed files, dimension files and zips side by side.
 
         Event files and zips that `ledger` (filename) holds are listed but not read.  Dimension files
-        are always read, since new events are routed by the advertisers of earlier ones too.
+        are always read, since new events are routed by the advertisers of earlier ones too.  Archives are
+        read member by member; `by_member=False` has Spark fetch them whole, for storage PyArrow cannot open.
         """
         files = classify_files(list_landing(spark, folder)).filter(F.col("kind").isNotNull() & (F.col("length") > 0))
         files = files.select("path", "file_name", (F.col("file_name").endswith("zip")).alias("zip"), "kind")
@@ -62,9 +74,16 @@ class Landing:
         text, zips = [r["path"] for r in found if not r["zip"]], [r["path"] for r in found if r["zip"]]
         empty_lines = spark.createDataFrame([], "file_name string, line_no bigint, line string")
         lines = read_feed_files(spark, text) if text else empty_lines
-        archives = read_archives(spark, zips) if zips else spark.createDataFrame([], "archive_name string, content binary")
+        zip_lines = None
+        if not zips:
+            archives = spark.createDataFrame([], "archive_name string, content binary")
+        elif by_member:
+            archives = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in zips], "archive_name string")
+            zip_lines = read_zip_lines(spark, zips)
+        else:
+            archives = read_archives(spark, zips)
         is_match = F.col("file_name").contains("Match")
-        return cls(list_landing(spark, folder), lines.filter(~is_match), lines.filter(is_match), archives)
+        return cls(list_landing(spark, folder), lines.filter(~is_match), lines.filter(is_match), archives, zip_lines)
 
 
 class DailyPlan:
@@ -92,12 +111,11 @@ class DailyPlan:
             ),
             "archive_name",
         )
-        unpacked = archive_lines(zips.drop("archive_kind"))
+        unpacked = landing.unpacked(zips.drop("archive_kind"))
         if stage:
             unpacked = unpacked.checkpoint()  # each zip is opened once per run
-        self.bad_archives = unpacked.filter(F.col("error").isNotNull() & F.col("member_name").isNull()).select(
-            "archive_name", F.col("error").alias("reason")
-        )
+        self.refused = refused_files(unpacked)
+        unpacked, self.bad_archives = whole_archives(unpacked)
         plain = names.filter(~F.col("file_name").endswith("zip"))
         lines = unpacked.filter(F.col("error").isNull() & F.col("member_name").isNotNull())
         # one member for each base name: a plain file of that name goes first, then the first archive
@@ -197,32 +215,6 @@ def plan_daily_update(
 PHASES = ("dimensions", "facts", "ledger", "retention")
 
 
-def _append_dimensions(wh: Warehouse, rows_long: DataFrame) -> None:
-    """Write each dimension table wide, typed by its header; files already stored are skipped."""
-    # one row per dimension table and column: a handful per run, fetched once
-    layouts = (
-        rows_long.groupBy("table_name", "column_name")
-        .agg(F.max("column_type").alias("column_type"), F.min("position").alias("p"))
-        .orderBy("table_name", "p")
-        .collect()
-    )
-    tables: dict[str, list] = {}
-    for r in layouts:
-        tables.setdefault(r["table_name"], []).append(r)
-    # the rows of all tables are put together in one shuffle
-    cells = F.map_from_entries(F.collect_list(F.struct("column_name", "value")))
-    wide = rows_long.groupBy("table_name", "file_name", "line_no").agg(cells.alias("cells")).checkpoint()
-    for table, cols in tables.items():
-        part = wide.filter(F.col("table_name") == table)
-        stored = wh.dimension(table)
-        if stored is not None:
-            part = part.join(stored.select("file_name").distinct(), "file_name", "left_anti")
-        values = [
-            F.col("cells")[c["column_name"]].cast(c["column_type"]).alias(c["column_name"]) for c in cols
-        ]
-        wh.append_dimension(table, part.select("file_name", "line_no", *values))
-
-
 def run_daily_update(
     spark: SparkSession,
     landing: Landing,
@@ -240,7 +232,7 @@ def run_daily_update(
     plan = plan_daily_update(landing, wh, as_of, days, stage=True)
     recorded = plan.records.withColumn("ts", F.lit(run_ts))
     if "dimensions" in phases:
-        _append_dimensions(wh, plan.dimension_rows)
+        append_dimensions(wh, plan.dimension_rows)
     if "facts" in phases:
         conversions = plan.conv_rows.checkpoint()
         wh.append("conv_events", conversions.drop("file_name", "line_no"))
@@ -248,6 +240,7 @@ def run_daily_update(
         wh.append("rich_events", plan.rich_rows.drop("file_name", "line_no"))
         wh.append("std_events", plan.std_rows.drop("file_name", "line_no"))
         wh.append_source_lines("rejects", plan.rejects, plan.deliveries)
+        wh.append_file_list("refused_files", plan.refused)
     if "ledger" in phases:
         # the records were planned against the ledger before this run; fix them before writing
         ensure_checkpoint_dir(spark)
@@ -255,6 +248,7 @@ def run_daily_update(
         wh.append("processed_files", recorded.select("filename", "ts", "kind", "status"))
     if "retention" in phases:
         wh.mark_retention("std_events", plan.keep_from, as_of)
+        wh.append_file_list("expired_files", plan.expired_files)
     return recorded.select("filename", "kind", "status")
 
 

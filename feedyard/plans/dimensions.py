@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedyard.operators import dimensions as dims
 from feedyard.operators.files import unrecorded
 from feedyard.plans.feeds import duck_int_sql
+from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.tables import FeedTables
+from feedyard.sources.warehouse import Warehouse, scratch_warehouse
 
 
 def advertiser_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,11 +38,60 @@ def advertiser_renames(spark: SparkSession, folder: str) -> DataFrame:
     return dims.advertiser_renames(FeedTables(spark, folder).match_lines)
 
 
+def append_dimensions(wh: Warehouse, rows_long: DataFrame) -> None:
+    """Write each dimension table wide, typed by its header; files already stored are skipped."""
+    # one row per dimension table and column: a handful per run, fetched once
+    layouts = (
+        rows_long.groupBy("table_name", "column_name")
+        .agg(F.max("column_type").alias("column_type"), F.min("position").alias("p"))
+        .orderBy("table_name", "p")
+        .collect()
+    )
+    tables: dict[str, list] = {}
+    for r in layouts:
+        tables.setdefault(r["table_name"], []).append(r)
+    # the rows of all tables are put together in one shuffle
+    cells = F.map_from_entries(F.collect_list(F.struct("column_name", "value")))
+    wide = rows_long.groupBy("table_name", "file_name", "line_no").agg(cells.alias("cells")).checkpoint()
+    for table, cols in tables.items():
+        part = wide.filter(F.col("table_name") == table)
+        stored = wh.dimension(table)
+        if stored is not None:
+            part = part.join(stored.select("file_name").distinct(), "file_name", "left_anti")
+        values = [
+            F.col("cells")[c["column_name"]].cast(c["column_type"]).alias(c["column_name"]) for c in cols
+        ]
+        wh.append_dimension(table, part.select("file_name", "line_no", *values))
+
+
+def load_dimensions(wh: Warehouse, match_lines: DataFrame) -> DataFrame:
+    """Load the dimension files that the ledger lacks into one table each; returns the loaded cells.
+
+    A table is created when its first rows arrive, so an empty file creates none.  Files are recorded
+    after their rows, as `loaded`, or as `rejected` if a line does not fit the header.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    pending = unrecorded(dims.loadable_match_lines(match_lines), wh.ledger()).checkpoint()
+    cells = dims.match_rows_long(pending).checkpoint()
+    append_dimensions(wh, cells)
+    refused = dims.rejected_match_files(pending).select("file_name", F.lit("rejected").alias("refused"))
+    files = pending.select("file_name").distinct().join(refused, "file_name", "left")
+    wh.append(
+        "processed_files",
+        files.select(
+            F.col("file_name").alias("filename"),
+            F.current_timestamp().alias("ts"),
+            F.lit("Match").alias("kind"),
+            F.coalesce("refused", F.lit("loaded")).alias("status"),
+        ),
+    )
+    return cells
+
+
 def load_match_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells the dimension load appends from pending match files (one row per line and column)."""
+    """Load the pending dimension files into a fresh warehouse; the cells it appended, one row per line and column."""
     t = FeedTables(spark, folder)
-    pending = unrecorded(t.match_lines, t.processed_files)
-    return dims.match_rows_long(pending)
+    return load_dimensions(scratch_warehouse(spark, t), t.match_lines)
 
 
 # Reference SQL (DuckDB dialect) for the dimension jobs, over tables registered under their names.

@@ -11,8 +11,10 @@ from feedyard.functions.sql import lit
 from feedyard.functions.text import drop_trailing_cr_sql
 from feedyard.operators.files import classify_files, unrecorded, with_file_date
 from feedyard.schemas import CONVERSION, FEED_KINDS, RICH, STANDARD
-from feedyard.sources.archives import archive_inventory_rows, archive_lines
+from feedyard.session import ensure_checkpoint_dir
+from feedyard.sources.archives import archive_inventory_rows, archive_lines, refused_files
 from feedyard.sources.tables import FeedTables
+from feedyard.sources.warehouse import scratch_warehouse
 
 RETENTION_DAYS = 180
 AS_OF = dt.date(2027, 1, 1)
@@ -127,20 +129,26 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def expand(archives: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines of pending readable archives' unrecorded members, what was left out with reasons).
 
-    What was left out is a member, or a whole unreadable archive where member_name is null.
+    What was left out is a member, or a whole unreadable archive where member_name is null.  Each
+    archive is opened once.
     """
-    pending = unrecorded(archives, ledger, "archive_name")
-    lines = archive_lines(pending)
+    ensure_checkpoint_dir(archives.sparkSession)
+    lines = archive_lines(unrecorded(archives, ledger, "archive_name")).checkpoint()
     good = lines.filter(F.col("error").isNull() & F.col("line_no").isNotNull()).drop("error")
     good = unrecorded(good, ledger, "member_name")
-    bad = lines.filter(F.col("error").isNotNull()).select("archive_name", "member_name", F.col("error").alias("reason"))
-    return good.select("archive_name", "member_name", "line_no", "line"), bad
+    return good.select("archive_name", "member_name", "line_no", "line"), refused_files(lines)
 
 
 def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines of the members of pending, readable zip deliveries."""
+    """Feed lines of the members of pending, readable zip deliveries.
+
+    What cannot be read is reported in the `refused_files` of a fresh warehouse, and stays pending.
+    """
     t = FeedTables(spark, folder)
-    return expand(t.feed_archives, t.processed_files)[0]
+    wh = scratch_warehouse(spark, t)
+    lines, refused = expand(t.feed_archives, wh.ledger())
+    wh.append_file_list("refused_files", refused)
+    return lines
 
 
 def required_columns_sql(kind: str) -> str:

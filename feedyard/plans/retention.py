@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedyard.plans.files import AS_OF, EXPIRED_FEED_FILES_SQL, RETENTION_DAYS, expired_files
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.tables import FeedTables
-from feedyard.sources.warehouse import Warehouse
+from feedyard.sources.warehouse import Warehouse, scratch_warehouse
 
 
 def keep_from(as_of: dt.date, days: int = RETENTION_DAYS) -> dt.date:
@@ -31,8 +31,14 @@ def expired_days(std: DataFrame, as_of: dt.date, days: int = RETENTION_DAYS) ->
 
 
 def expire_partitions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
-    """Standard days the retention rule drops at as_of, with their row counts."""
-    return expired_days(FeedTables(spark, folder).std_events, as_of, days)
+    """Drop the Standard days that the retention rule gives up at as_of; the days, with their row counts.
+
+    They are dropped in a fresh warehouse over the stored tables.
+    """
+    wh = scratch_warehouse(spark, FeedTables(spark, folder))
+    dropped = expired_days(wh.facts("std_events"), as_of, days).checkpoint()
+    wh.mark_retention("std_events", keep_from(as_of, days), as_of)
+    return dropped
 
 
 def cleanup_items(std: DataFrame, landing: DataFrame, as_of: dt.date, days: int = RETENTION_DAYS) -> DataFrame:
@@ -45,20 +51,21 @@ def cleanup_items(std: DataFrame, landing: DataFrame, as_of: dt.date, days: int
 
 
 def cleanup_job(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
-    """The retention run: Standard days to drop and raw files to delete, as one list."""
+    """Run the retention rule in a fresh warehouse over the stored tables; the days it dropped and the raw files it lists."""
     t = FeedTables(spark, folder)
-    return cleanup_items(t.std_events, t.landing_files, as_of, days)
+    return run_cleanup(scratch_warehouse(spark, t), t.landing_files, as_of, days)
 
 
 def run_cleanup(wh: Warehouse, landing: DataFrame, as_of: dt.date = AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
     """Expire old Standard days in the warehouse and return what the run dropped and lists.
 
     The items are computed before the mark is written, so the returned list names the days
-    this run drops.  Raw files are returned for the landing storage's own deletion.
+    this run drops.  Raw files are listed in `expired_files` for the landing storage's own deletion.
     """
     ensure_checkpoint_dir(wh.spark)
     items = cleanup_items(wh.facts("std_events"), landing, as_of, days).checkpoint()
     wh.mark_retention("std_events", keep_from(as_of, days), as_of)
+    wh.append_file_list("expired_files", expired_files(landing, as_of, days))
     return items
 
 

@@ -119,6 +119,18 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return archives.select("archive_name", "content").lateralJoin(zip_lines(F.col("content").outer())).drop("content")
 
 
+def refused_files(lines: DataFrame) -> DataFrame:
+    """archive_name, member_name (null for a whole archive) and reason of everything that was left out."""
+    left_out = lines.filter("error IS NOT NULL").groupBy("archive_name", "member_name")
+    return left_out.agg({"error": "min"}).toDF("archive_name", "member_name", "reason")
+
+
+def whole_archives(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines of archives without damage, archive_name and reason of the damaged ones)."""
+    bad = refused_files(lines).filter("member_name IS NULL").drop("member_name")
+    return lines.join(bad.select("archive_name"), "archive_name", "left_anti"), bad
+
+
 def archive_inventory_rows(archives: DataFrame) -> DataFrame:
     zip_inventory = _zip_inventory_udtf()
     return archives.select("archive_name", "content").lateralJoin(zip_inventory(F.col("content").outer())).drop("content")

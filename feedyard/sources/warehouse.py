@@ -9,6 +9,9 @@ Tables (directories under `root`):
 - `processed_files` the ledger: filename, ts, kind, status
 - `rejects`         quarantined feed lines: file_name, line_no, kind, line, reason
 - `ingested`        feed lines that a stream has loaded: kind, file_name, line_no
+- `refused_files`   archives and members that could not be loaded, with the reason
+- `expired_files`   raw landing files that the retention rule gives up, for the storage to delete
+- `keys/<table>`    stored keys in hash buckets (see `feedyard.sources.keys`)
 - `retention`       expiry marks: table_name, keep_from, as_of
 - `switches`        names of the folders that replaced a table's own
 
@@ -45,6 +48,11 @@ SOURCE_LINE_SCHEMAS = {
     "rejects": "file_name string, line_no bigint, kind string, line string, reason string, delivered date",
     "ingested": "kind string, file_name string, line_no bigint, delivered date",
 }
+# lists of files; their first two columns tell the rows apart
+FILE_LIST_SCHEMAS = {
+    "refused_files": "archive_name string, member_name string, reason string",
+    "expired_files": "path string, file_name string, file_date date",
+}
 RETENTION_SCHEMA = StructType(
     [StructField("table_name", StringType()), StructField("keep_from", DateType()), StructField("as_of", DateType())]
 )
@@ -116,6 +124,10 @@ class Warehouse:
             rows = rows.filter(wanted | F.col("delivered").isNull() if None in days else wanted)
         return rows.drop("delivered")
 
+    def file_list(self, table: str) -> DataFrame:
+        """Rows of `refused_files` or `expired_files`."""
+        return self._own(table, FILE_LIST_SCHEMAS[table])
+
     def keep_from(self, table: str) -> dt.date | None:
         if not self.exists("retention"):
             return None
@@ -152,6 +164,12 @@ class Warehouse:
         held = self.source_lines(table, files).select("file_name", "line_no")
         self.append(table, rows.join(held, ["file_name", "line_no"], "left_anti"))
 
+    def append_file_list(self, table: str, rows: DataFrame) -> None:
+        """Append `rows` to `refused_files` or `expired_files` where it lacks them."""
+        held = self.file_list(table)
+        same = [rows[c].eqNullSafe(held[c]) for c in held.columns[:2]]
+        self.append(table, rows.select(*held.columns).join(held, same, "left_anti"))
+
     def _write(self, table: str, df: DataFrame, path: str) -> None:
         writer = df.write.mode("append")
         if table == "std_events":

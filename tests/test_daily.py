@@ -8,6 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from feedyard.plans.daily import Landing, run_daily_update
+from feedyard.plans.dimensions import load_dimensions
 from feedyard.plans.loads import load_feed
 from feedyard.plans.retention import run_cleanup
 from feedyard.schemas import STANDARD
@@ -109,6 +110,8 @@ def test_retention_keeps_the_boundary_day(spark, scratch_dir):
     assert ("partition", "2024-01-04") in [(r["item_kind"], r["item"]) for r in items]
     assert wh.facts("std_events").count() == 0
     assert wh.facts("rich_events").count() == 1
+    listed = {r["file_name"] for r in wh.file_list("expired_files").collect()}
+    assert STD in listed and listed == {r["item"].rsplit("/", 1)[1] for r in items if r["item_kind"] == "file"}
 
 
 def test_unreadable_archive_stays_pending(spark, scratch_dir):
@@ -117,9 +120,26 @@ def test_unreadable_archive_stays_pending(spark, scratch_dir):
     run_daily_update(spark, landing, wh, as_of=AS_OF).count()
     names = {r["filename"] for r in wh.ledger().collect()}
     assert "MM_CLD_Rich_1_240107.zip" not in names
+    # the next run meets it again and reports it once
+    run_daily_update(spark, landing, wh, as_of=AS_OF).count()
+    refused = wh.file_list("refused_files").collect()
+    assert [(r["archive_name"], r["member_name"]) for r in refused] == [("MM_CLD_Rich_1_240107.zip", None)]
+    assert "not a readable zip" in refused[0]["reason"]
     assert "MM_CLD_Standard_1_240108_01.csv" not in names  # zero bytes: fetched again later
 
 
+def test_dimension_load_creates_tables_and_records_files(spark, scratch_dir):
+    bad, empty = "MM_CLD_Match_SitesMatchFile_240101.csv", "MM_CLD_Match_AdsMatchFile_240101.csv"
+    lines = file_lines(ADV, [ADV_HEADER] + ADV_ROWS) + file_lines(bad, ["SiteID,SiteName", '1,"News, daily"']) + file_lines(empty, ["ID,AdName"])
+    match_lines = spark.createDataFrame(lines, LINES_SCHEMA)
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    assert load_dimensions(wh, match_lines).count() == 8
+    assert [tuple(r) for r in wh.dimension("Advertisers").select("AdvertiserID", "AdvertiserName").orderBy("AdvertiserID").collect()] == [("0", "Other"), ("7", "Acme Co")]
+    assert wh.dimension("Sites") is None and wh.dimension("Ads") is None
+    assert {r["filename"]: r["status"] for r in wh.ledger().collect()} == {ADV: "loaded", bad: "rejected", empty: "loaded"}
+    assert load_dimensions(wh, match_lines).isEmpty() and wh.dimension("Advertisers").count() == 2
+
+
 def test_one_kind_loads_once_and_its_rejects_are_found_by_delivery_day(spark, scratch_dir):
     landing = build_landing(spark, os.path.join(scratch_dir, "in"))
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
