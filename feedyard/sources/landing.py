@@ -18,12 +18,23 @@ from feedyard.operators.joins import bounded_broadcast
 from feedyard.session import ensure_checkpoint_dir
 
 
+SPLITS = "spark.sql.files.minPartitionNum"
+
+
 def _base_name(path_col: str = "path"):
     return F.element_at(F.split(F.col(path_col), "/"), -1)
 
 
 def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of the given text files with their base file name and 0-based line number."""
+    """Lines of the given text files with their base file name and 0-based line number.
+
+    The files are read once to count the lines of each split, and again whenever the result is used; their
+    text is never copied.  Should a later read split the files differently, it fails with a
+    message instead of giving wrong numbers.
+    """
+    if spark.conf.get(SPLITS, None) is None:
+        # the default follows the number of running executors, which may change between the reads
+        spark.conf.set(SPLITS, str(spark.sparkContext.defaultParallelism))
     raw = (
         spark.read.option("lineSep", "\n")
         .text(paths)
@@ -34,19 +45,23 @@ def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             F.monotonically_increasing_id().alias("__id"),
         )
     )
-    # materialised once (in the shared checkpoint folder) so both uses below see the same ids
     ensure_checkpoint_dir(spark)
-    raw = raw.checkpoint()
+    # one row for each split; its lines have successive ids, from __first on
     blocks = raw.groupBy("file_name", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
-    offsets = blocks.selectExpr(
+    offsets = blocks.checkpoint().selectExpr(
         "file_name",
         "__block",
         "__first",
+        "__n",
         "coalesce(sum(__n) OVER (PARTITION BY file_name ORDER BY __block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS __offset",
     )
-    offsets = bounded_broadcast(offsets, F.length("file_name") + 24)
-    lines = raw.join(offsets, ["file_name", "__block"])
-    return lines.select("file_name", (F.col("__offset") + F.col("__id") - F.col("__first")).alias("line_no"), "line")
+    offsets = bounded_broadcast(offsets, F.length("file_name") + 32)
+    lines = raw.join(offsets, ["file_name", "__block"], "left").withColumn("__place", F.col("__id") - F.col("__first"))
+    # in a split that was cut or placed differently, some line lies outside the counted ones
+    counted = F.col("__place").between(0, F.col("__n") - 1)
+    moved = F.raise_error(F.lit("feed files were split differently than when their lines were counted; read them again"))
+    line_no = F.when(counted, F.col("__offset") + F.col("__place")).otherwise(moved.cast("bigint"))
+    return lines.select("file_name", line_no.alias("line_no"), "line")
 
 
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from feedyard.plans.daily import Landing, run_daily_update
 from feedyard.sources.landing import read_feed_files
 from feedyard.sources.warehouse import Warehouse
@@ -38,6 +40,10 @@ def test_line_numbers_across_splits(spark, scratch_dir):
     try:
         got = read_feed_files(spark, path)
         rows = {r["line_no"]: r["line"] for r in got.collect()}
+        # read again in other splits, the lines cannot be numbered
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        with pytest.raises(Exception, match="split differently"):
+            got.alias("again").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == len(lines)
