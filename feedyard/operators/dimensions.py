@@ -9,7 +9,7 @@ DataFrame transformation so no file passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.coerce import leading_integer_sql
@@ -19,7 +19,7 @@ from feedyard.functions.text import (
     drop_trailing_cr_sql,
     match_table_name_sql,
 )
-from feedyard.operators.files import loadable_of_kind
+from feedyard.operators.files import loadable_of_kind, with_file_date
 from feedyard.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast
 from feedyard.schemas import INT32
 
@@ -132,6 +132,23 @@ def latest_match_rows(match_lines: DataFrame) -> DataFrame:
     return latest.select("table_name", "id_value", "r.file_name", "r.line_no", "r.fields")
 
 
+def dimension_versions(match_lines: DataFrame) -> DataFrame:
+    """Versions of each dimension entry: (table_name, id_value, valid_from, valid_to, fields).
+
+    A version begins with the first snapshot (by the date in the file's name) in which the entry has
+    other fields than in its snapshot before, and holds until the next one begins; valid_to is exclusive, null for the
+    last version.  Files without a date are one snapshot before all others.  Snapshots that lack
+    the entry neither end nor begin a version.
+    """
+    data = with_file_date(accepted_match_lines(match_lines)).withColumn("id_value", F.element_at("fields", 1))
+    held = data.groupBy("table_name", "id_value", "file_date").agg(F.max_by("fields", F.struct("file_name", "line_no")).alias("fields"))
+    order = Window.partitionBy("table_name", "id_value").orderBy(F.asc_nulls_first("file_date"))
+    changed = held.withColumn("__before", F.lag("fields").over(order)).filter("__before IS NULL OR __before <> fields")
+    return changed.select(
+        "table_name", "id_value", F.col("file_date").alias("valid_from"), F.lead("file_date").over(order).alias("valid_to"), "fields"
+    )
+
+
 def dimension_lookup(match_lines: DataFrame, table: str, wanted: list[str]) -> DataFrame:
     """Current row per id_value of one dimension table, with named columns bound by header.
 

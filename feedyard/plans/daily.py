@@ -258,6 +258,39 @@ def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily_update(spark, Landing.from_tables(t), scratch_warehouse(spark, t))
 
 
+def advertiser_days(wh: Warehouse, amap: DataFrame) -> DataFrame:
+    """Impressions, clicks, interactions, conversions and revenue of each advertiser and day in the warehouse.
+
+    Each fact table is counted by advertiser and day before the three are put together.
+    """
+    counts = ["impressions", "clicks", "interactions", "conversions"]
+
+    def daily(table: str, time: str, **measures) -> DataFrame:
+        rows = wh.facts(table).groupBy("AdvertiserID", F.to_date(time).alias("day"))
+        return rows.agg(*(m.alias(name) for name, m in measures.items()))
+
+    std = daily(
+        "std_events", "EventDate", impressions=F.count_if(F.col("EventTypeID") == 1), clicks=F.count_if(F.col("EventTypeID") == 2)
+    )
+    rich = daily("rich_events", "InteractionDate", interactions=F.count(F.lit(1)))
+    conv = daily("conv_events", "ConversionDate", conversions=F.count(F.lit(1)), revenue=F.sum("Revenue"))
+    parts = std.unionByName(rich, allowMissingColumns=True).unionByName(conv, allowMissingColumns=True)
+    days = parts.groupBy("AdvertiserID", "day").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts), F.sum("revenue").cast("decimal(29,4)").alias("revenue")
+    )
+    return days.join(amap.select("AdvertiserID", "AdvertiserName"), "AdvertiserID", "left").select(
+        "AdvertiserID", "day", "AdvertiserName", *counts, "revenue"
+    )
+
+
+def update_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The morning job: run the daily update, then report each advertiser's days from the warehouse it leaves."""
+    t = FeedTables(spark, folder)
+    wh = scratch_warehouse(spark, t)
+    run_daily_update(spark, Landing.from_tables(t), wh)
+    return advertiser_days(wh, dims.advertiser_map(t.match_lines))
+
+
 def record_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after one daily run: existing rows unchanged plus this run's names at the run time."""
     t = FeedTables(spark, folder)

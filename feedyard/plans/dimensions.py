@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedyard.operators import dimensions as dims
 from feedyard.operators.files import unrecorded
 from feedyard.plans.feeds import duck_int_sql
+from feedyard.plans.files import FILE_DATE_SQL
 from feedyard.session import ensure_checkpoint_dir
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.warehouse import Warehouse, scratch_warehouse
@@ -28,6 +29,11 @@ def latest_match_rows(spark: SparkSession, folder: str) -> DataFrame:
     return dims.latest_match_rows(FeedTables(spark, folder).match_lines)
 
 
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every dimension entry with the period it held, so that old events can take the names of their time."""
+    return dims.dimension_versions(FeedTables(spark, folder).match_lines)
+
+
 def rejected_match_files(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension files refused whole because some line's field count differs from the header's."""
     return dims.rejected_match_files(FeedTables(spark, folder).match_lines)
@@ -135,6 +141,18 @@ SELECT table_name, fields[1] AS id_value, arg_max(file_name, (file_name, line_no
 FROM ({_ACCEPTED_SQL}) GROUP BY 1, 2
 """
 
+DIMENSION_HISTORY_SQL = f"""
+WITH held AS (
+  SELECT table_name, fields[1] AS id_value, {FILE_DATE_SQL} AS snapshot, arg_max(fields, (file_name, line_no)) AS fields
+  FROM ({_ACCEPTED_SQL}) GROUP BY ALL),
+changed AS (
+  SELECT *, lag(fields) OVER (PARTITION BY table_name, id_value ORDER BY snapshot NULLS FIRST) AS before FROM held
+  QUALIFY before IS NULL OR before <> fields)
+SELECT table_name, id_value, snapshot AS valid_from,
+       lead(snapshot) OVER (PARTITION BY table_name, id_value ORDER BY snapshot NULLS FIRST) AS valid_to, fields
+FROM changed
+"""
+
 _ADVERTISER_ROWS_SQL = f"""
 SELECT TRY_CAST(trim(fields[list_position(header, 'AdvertiserID')]) AS INTEGER) AS AdvertiserID,
        left(fields[list_position(header, 'AdvertiserName')], 255) AS AdvertiserName, file_name, line_no
