@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.tables import read_table
+from feedyard.operators.joins import bounded_broadcast
 
 # Documents used for training and calibration, at most; languages get equal shares as far as they have documents.
 SAMPLE_DOCUMENTS = 6000
@@ -135,7 +136,9 @@ def labelled_ids(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> DataFrame:
     known = docs.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
     # where a language has many documents, only those with low hashes are ranked: about twice as many as can be taken
     place = (F.xxhash64("doc_id").cast("double") + 2.0**63) / 2.0**64
-    few = known.join(known.groupBy("lang").agg(F.count("*").alias("n")), "lang").filter(place * F.col("n") < 2 * size)
+    # the counts go to the documents, which would meet in one task for each language otherwise
+    counts = bounded_broadcast(known.groupBy("lang").agg(F.count("*").alias("n")), F.length("lang"))
+    few = known.join(counts, "lang").filter(place * F.col("n") < 2 * size)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     ranked = few.select("doc_id", "lang", nth.alias("nth")).filter(F.col("nth") <= size)
     return ranked.orderBy("nth", "lang").limit(size).select("doc_id", "lang")

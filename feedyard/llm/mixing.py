@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.tables import read_table, stage
+from feedyard.operators.joins import bounded_broadcast
 
 # Labelled documents used for training, at most, for each domain.
 SAMPLE_PER_DOMAIN = 500
@@ -82,7 +83,7 @@ def train(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = SAM
     known = docs.select("doc_id", "domain").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     # of a domain with many documents only those with low hashes are ranked, about twice as many as are taken
     place = (F.xxhash64("doc_id").cast("double") + 2.0**63) / 2.0**64
-    counts = known.groupBy("domain").agg(F.count("*").alias("n"))
+    counts = bounded_broadcast(known.groupBy("domain").agg(F.count("*").alias("n")), F.length(F.col("domain").cast("string")))
     few = known.join(counts, "domain").filter(place * F.col("n") < 2 * per_domain)
     nth = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = few.withColumn("nth", nth).filter(F.col("nth") <= per_domain).select("doc_id", "domain").distinct()
