@@ -46,14 +46,17 @@ def ingest_batch(batch: DataFrame, wh: Warehouse, match_lines: DataFrame, run_ts
         conv = facts.new_keyed_rows(facts.kind_rows(lines, CONVERSION), stored_keys.read(), CONVERSION)
         rich = facts.new_kind_rows(facts.kind_rows(lines, RICH), wh.facts("rich_events"), RICH)
         for table, rows, kind in (("conv_events", conv, CONVERSION), ("rich_events", rich, RICH), ("std_events", std, STANDARD)):
-            rows = rows.checkpoint()
+            rows = rows.persist()
             # the source positions are recorded before the rows, so a replay after a stop in
             # between still reports them (the facts then drop out as already stored)
             done = rows.select(F.lit(kind.name).alias("kind"), "file_name", "line_no")
             wh.append_source_lines("ingested", done, lines)
             wh.append(table, rows.drop("file_name", "line_no"))
             if kind is CONVERSION:
+                # rows lost from memory are computed again, without those just stored; the keys then lack
+                # some, and the next batch builds them anew
                 stored_keys.append(rows)
+            rows.unpersist()
         wh.append_source_lines("rejects", facts.all_rejects(lines), lines)
         files = lines.select(F.col("file_name").alias("filename")).distinct()
         files = files.join(wh.ledger().select("filename"), "filename", "left_anti")
