@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedyard.operators.reach import incremental_reach
 from feedyard.plans.stored import OPTED_OUT_USER
 from feedyard.sources.tables import FeedTables
 
@@ -106,6 +107,16 @@ def conversion_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("conversion_rate", F.col("converted_users") / F.col("reached_users"))
 
 
+def site_incremental_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Media plan per advertiser: its sites in the order in which each next one adds the most users not reached yet.
+
+    Users are those who saw an impression on the site; the opted-out ID, which many users share, is left out.
+    """
+    seen = FeedTables(spark, folder).std_events.filter((F.col("EventTypeID") == 1) & (F.col("UserID") != OPTED_OUT_USER))
+    plan = incremental_reach(seen.select(F.col("AdvertiserID").alias("grp"), F.col("SiteID").alias("site"), F.col("UserID").alias("user")))
+    return plan.withColumnsRenamed({"grp": "AdvertiserID", "site": "SiteID"})
+
+
 # Reference SQL (DuckDB dialect).
 CONVERSION_BY_FREQUENCY_SQL = f"""
 WITH first AS (SELECT AdvertiserID, UserID, min(ConversionDate) AS first FROM conv_events WHERE AdvertiserID IS NOT NULL GROUP BY ALL),
