@@ -67,6 +67,16 @@ def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
+def buckets_in_order(summary: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
+    """What a window over a key has to order: its bucket summaries, and a mark (`__o` = 0) for each bucket with probes.
+
+    Their number depends on the time covered, not on how many events or probes a key has.  Marks have
+    nulls in the summaries' other columns and sort before their bucket's summary by `__o`.
+    """
+    marks = probes.select(*keys, "__b").distinct().withColumn("__o", F.lit(0))
+    return summary.withColumn("__o", F.lit(1)).unionByName(marks, allowMissingColumns=True)
+
+
 def latest_before(
     events: DataFrame,
     probes: DataFrame,
@@ -82,7 +92,8 @@ def latest_before(
     are unique per key and time).  `probes` has `__probe_id`, `keys` and `__probe_time`.
     The answer is the latest event in the probe's own bucket (a running max over one key's
     bucket) or else the latest bucket summary before it (a running max over one key's bucket
-    summaries).  No probe is paired with every event of its key.
+    summaries).  No probe is paired with every event of its key, and a key's buckets are ordered
+    without its probes, so a key that holds most events and probes fills no task.
     """
     ev = events.select(*keys, F.floor(epoch_seconds(time_col) / bucket_seconds).alias("__b"), payload.alias("__p"))
     pr = probes.select("__probe_id", *keys, "__probe_time")
@@ -93,17 +104,15 @@ def latest_before(
     pr_rows = pr.select(*keys, "__b", F.col("__probe_time").alias("__t"), F.lit(1).alias("__o"), F.lit(None).cast(ev.schema["__p"].dataType).alias("__p"), "__probe_id")
     w_in = Window.partitionBy(*keys, "__b").orderBy("__t", "__o").rowsBetween(Window.unboundedPreceding, 0)
     inside = ev_rows.unionByName(pr_rows).withColumn("__best", F.max("__p").over(w_in))
-    inside = inside.filter(F.col("__o") == 1).select("__probe_id", F.col("__best").alias("__in"))
+    inside = inside.filter(F.col("__o") == 1).select("__probe_id", *keys, "__b", F.col("__best").alias("__in"))
 
-    # earlier buckets: per-bucket maxima, ordered per key; a probe sees only buckets before its own
+    # earlier buckets: per-bucket maxima, ordered per key; a bucket with probes sees only those before it
     summary = ev.groupBy(*keys, "__b").agg(F.max("__p").alias("__p"))
-    s_rows = summary.select(*keys, "__b", F.lit(1).alias("__o"), "__p", F.lit(None).cast("string").alias("__probe_id"))
-    p_rows = pr.select(*keys, "__b", F.lit(0).alias("__o"), F.lit(None).cast(ev.schema["__p"].dataType).alias("__p"), "__probe_id")
     w_prior = Window.partitionBy(*keys).orderBy("__b", "__o").rowsBetween(Window.unboundedPreceding, 0)
-    prior = s_rows.unionByName(p_rows).withColumn("__best", F.max("__p").over(w_prior))
-    prior = prior.filter(F.col("__o") == 0).select("__probe_id", F.col("__best").alias("__before"))
+    prior = buckets_in_order(summary, pr, keys).withColumn("__best", F.max("__p").over(w_prior))
+    prior = prior.filter(F.col("__o") == 0).select(*keys, "__b", F.col("__best").alias("__before"))
 
-    return inside.join(prior, "__probe_id", "inner").select(
+    return inside.join(prior, [*keys, "__b"], "left").select(
         "__probe_id", F.coalesce("__in", "__before").alias("__match")
     )
 
@@ -122,7 +131,8 @@ def window_counts(
     Counts are differences of running totals at the two ends of the range; a running total is
     the sum over earlier buckets (running sum over per-key bucket summaries) plus a running sum
     inside the bucket.  The earliest event in range is the first event at or after the lower end
-    (same bucket, else the first later bucket), kept when it is not after the probe.
+    (same bucket, else the first later bucket), kept when it is not after the probe.  A key's buckets
+    are ordered without its probes.
     `counts` maps output names to 0/1 indicator columns over `events`.
     """
     names = list(counts)
@@ -150,24 +160,22 @@ def window_counts(
     part = Window.partitionBy(*keys, "__b").orderBy("__t", "__o")
     inside = ev_rows.unionByName(pr_rows)
     inside = inside.select(
-        "__probe_id", "__end",
+        "__probe_id", "__end", *keys, "__b",
         *[F.sum(n).over(part.rowsBetween(Window.unboundedPreceding, 0)).alias(f"__in_{n}") for n in names],
         F.min("__et").over(part.rowsBetween(0, Window.unboundedFollowing)).alias("__next_in"),
     ).filter(F.col("__probe_id").isNotNull())
 
     summary = ev.groupBy(*keys, "__b").agg(*[F.sum(n).alias(n) for n in names], F.min("__t").alias("__et"))
-    s_rows = summary.select(*keys, "__b", F.lit(1).alias("__o"), *names, "__et", F.lit(None).cast("string").alias("__probe_id"), F.lit(None).cast("string").alias("__end"))
-    p_rows = pr.select(*keys, "__b", F.lit(0).alias("__o"), *[zero[n].alias(n) for n in names], F.lit(None).cast(ev.schema["__t"].dataType).alias("__et"), "__probe_id", "__end")
-    # before: buckets strictly earlier (probe sorts first in its bucket); after: strictly later
+    # before: buckets strictly earlier (a mark sorts first in its bucket); after: strictly later
     pw = Window.partitionBy(*keys).orderBy("__b", "__o")
     p_after = Window.partitionBy(*keys).orderBy(F.col("__b").desc(), F.col("__o").asc())
-    prior = s_rows.unionByName(p_rows).select(
-        "__probe_id", "__end",
+    prior = buckets_in_order(summary, pr, keys).select(
+        *keys, "__b", "__o",
         *[F.sum(n).over(pw.rowsBetween(Window.unboundedPreceding, 0)).alias(f"__pre_{n}") for n in names],
         F.min("__et").over(p_after.rowsBetween(Window.unboundedPreceding, 0)).alias("__next_after"),
-    ).filter(F.col("__probe_id").isNotNull())
+    ).filter(F.col("__o") == 0)
 
-    ends = inside.join(prior, ["__probe_id", "__end"])
+    ends = inside.join(prior, [*keys, "__b"], "left")
     ends = ends.select(
         "__probe_id", "__end",
         *[(F.col(f"__in_{n}") + F.coalesce(F.col(f"__pre_{n}"), F.lit(0))).alias(n) for n in names],

@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from feedyard.operators.timeline import latest_before, sessions, window_counts
+from feedyard.operators.timeline import buckets_in_order, latest_before, sessions, window_counts
 from feedyard.plans import stored
 
 BASE = dt.datetime(2024, 1, 1)
@@ -79,6 +79,20 @@ def test_latest_before_and_window_counts_match_brute_force(spark):
         assert counted[pid] == expect, pid
 
 
+def test_windows_of_a_hot_user_hold_buckets_not_conversions(spark):
+    # one user ID, such as the opted-out one, holds all events and conversions
+    at = "TIMESTAMP_NTZ '2026-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id * 60)"
+    events = spark.range(3000).selectExpr("'u' AS UserID", "7 AS AdvertiserID", f"{at} AS EventDate", "1 AS EventTypeID")
+    probes = spark.range(3000).selectExpr("CAST(id AS STRING) AS __probe_id", "'u' AS UserID", "7 AS AdvertiserID", f"{at} AS __probe_time")
+    keys, payload = ["UserID", "AdvertiserID"], F.struct(F.col("EventDate").alias("__t"))
+    latest = latest_before(events, probes, keys, "EventDate", payload)
+    paths = window_counts(events, probes, keys, "EventDate", {"n": F.lit(1)}, 3600)
+    assert latest.join(probes, "__probe_id").filter("__match.__t = __probe_time").count() == 3000
+    assert paths.filter("n = least(CAST(__probe_id AS INT), 60) + 1").count() == 3000
+    hours = [df.selectExpr(*keys, f"date_part('hour', {at}) AS __b", "1 AS n") for df, at in ((events, "EventDate"), (probes, "__probe_time"))]
+    assert buckets_in_order(hours[0].distinct(), hours[1], keys).count() == 2 * 24
+
+
 @pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
 def test_conversion_paths_do_not_depend_on_the_machines_time_zone(spark, scratch_dir, monkeypatch, zone):
     at = dt.datetime(2026, 3, 31, 12)
