@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.sql import ident
 from feedyard.functions.text import feed_file_date_sql
+from feedyard.operators.joins import bounded_broadcast
 from feedyard.schemas import KIND_ORDER
 
 
@@ -58,5 +59,14 @@ def unrecorded(files: DataFrame, ledger: DataFrame, name_col: str = "file_name")
     return files.join(names, F.col(name_col) == F.col("__recorded"), "left_anti")
 
 
+def unrecorded_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Lines of the files that the ledger lacks.
+
+    Only the files' names meet the ledger; the lines stay where they were read, and no task gets a whole file.
+    """
+    names = unrecorded(lines.select("file_name").distinct(), ledger)
+    return lines.join(bounded_broadcast(names, F.length("file_name")), "file_name", "left_semi")
+
+
 def with_file_date(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     return files.withColumn("file_date", F.expr(feed_file_date_sql(ident(name_col))))

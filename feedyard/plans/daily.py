@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from feedyard.operators import dimensions as dims
 from feedyard.operators import facts
 from feedyard.operators.files import classify_files, unrecorded, with_file_date
+from feedyard.operators.joins import bounded_broadcast
 from feedyard.plans.dimensions import append_dimensions
 from feedyard.plans.files import AS_OF, RETENTION_DAYS, expired_files, pending_files
 from feedyard.schemas import CONVERSION, RICH, STANDARD
-from feedyard.session import ensure_checkpoint_dir
+from feedyard.session import ensure_checkpoint_dir, staged
 from feedyard.sources.archives import archive_lines, refused_files, whole_archives
 from feedyard.sources.keys import StoredKeys
 from feedyard.sources.landing import list_landing, read_archives, read_feed_files
@@ -113,7 +114,7 @@ class DailyPlan:
         )
         unpacked = landing.unpacked(zips.drop("archive_kind"))
         if stage:
-            unpacked = unpacked.checkpoint()  # each zip is opened once per run
+            unpacked = staged(unpacked)  # each zip is opened once per run
         self.refused = refused_files(unpacked)
         unpacked, self.bad_archives = whole_archives(unpacked)
         plain = names.filter(~F.col("file_name").endswith("zip"))
@@ -135,6 +136,9 @@ class DailyPlan:
         member_match = member_lines.filter(F.col("feed_kind") == "Match").drop("feed_kind")
 
         plain_events = plain.filter(F.col("kind").isin(*EVENT_KINDS)).select("file_name", F.col("kind").alias("feed_kind"))
+        if stage:
+            # lines are read in place, not sent to one task for each file
+            plain_events = bounded_broadcast(plain_events, F.length("file_name"))
         event_lines = landing.feed_lines.join(plain_events, "file_name").select("file_name", "line_no", "line", "feed_kind")
         self.event_lines = event_lines.unionByName(member_lines.filter(F.col("feed_kind").isin(*EVENT_KINDS)))
         pending_match = landing.match_lines.join(plain.filter(F.col("kind") == "Match").select("file_name"), "file_name", "left_semi")
@@ -171,12 +175,12 @@ class DailyPlan:
     @cached_property
     def dimension_rows(self) -> DataFrame:
         rows = dims.match_rows_long(self.pending_match)
-        return rows.checkpoint() if self.stage else rows
+        return staged(rows) if self.stage else rows
 
     @cached_property
     def parsed(self) -> dict[str, DataFrame]:
         parsed = {k.name: facts.parsed_kind(self.event_lines, k) for k in (STANDARD, CONVERSION, RICH)}
-        return {k: p.checkpoint() for k, p in parsed.items()} if self.stage else parsed
+        return {k: staged(p) for k, p in parsed.items()} if self.stage else parsed
 
     @cached_property
     def std_rows(self) -> DataFrame:
@@ -234,7 +238,7 @@ def run_daily_update(
     if "dimensions" in phases:
         append_dimensions(wh, plan.dimension_rows)
     if "facts" in phases:
-        conversions = plan.conv_rows.checkpoint()
+        conversions = staged(plan.conv_rows)
         wh.append("conv_events", conversions.drop("file_name", "line_no"))
         StoredKeys(wh, "conv_events", CONVERSION).append(conversions)
         wh.append("rich_events", plan.rich_rows.drop("file_name", "line_no"))

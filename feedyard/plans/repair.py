@@ -21,7 +21,7 @@ from feedyard.plans.files import AS_OF
 from feedyard.plans.loads import FACT_TABLES
 from feedyard.plans.retention import keep_from
 from feedyard.schemas import CONVERSION, FEED_KINDS, RICH, STANDARD, FeedKind
-from feedyard.session import ensure_checkpoint_dir
+from feedyard.session import ensure_checkpoint_dir, staged
 from feedyard.sources.archives import archive_lines, whole_archives
 from feedyard.sources.keys import StoredKeys
 from feedyard.sources.tables import FeedTables
@@ -47,7 +47,7 @@ def recorded_sources(feed_lines: DataFrame, archives: DataFrame, ledger: DataFra
     plain = classify_files(plain).filter(kinds).selectExpr("CAST(NULL AS STRING) AS archive_name", "file_name", "kind")
 
     wanted = classify_files(archives, "archive_name").filter(kinds)
-    unpacked, _ = whole_archives(archive_lines(wanted).checkpoint())  # each archive is opened once
+    unpacked, _ = whole_archives(staged(archive_lines(wanted)))  # each archive is opened once
     unpacked = unpacked.filter("error IS NULL AND member_name IS NOT NULL").withColumnRenamed("member_name", "file_name")
     members = unpacked.select("archive_name", "file_name").distinct()
     by_archive = members.join(names.withColumnRenamed("file_name", "archive_name"), "archive_name", "left_semi")
@@ -98,7 +98,7 @@ def repair(wh: Warehouse, feed_lines: DataFrame, match_lines: DataFrame, archive
             expired = F.col("event_date") < F.lit(keep_from(as_of))
         else:
             rows, expired = facts.kind_rows(lines, kind), F.lit(False)
-        rows = rows.withColumn("expired", expired).checkpoint()
+        rows = staged(rows.withColumn("expired", expired))
         live = rows.filter("NOT expired").drop("expired")
         if kind is CONVERSION:
             stored = StoredKeys(wh, table, kind).read()
@@ -108,7 +108,7 @@ def repair(wh: Warehouse, feed_lines: DataFrame, match_lines: DataFrame, archive
         valid = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("valid_rows"), F.count_if("expired").alias("expired"))
         # both are fixed before the first write changes the store
         reports.append(valid.join(counts, "file_name", "left").checkpoint())
-        restored[table] = missing.checkpoint()
+        restored[table] = staged(missing)
     for table, rows in restored.items():
         wh.append(table, rows.drop("file_name", "line_no"))
         if table == FACT_TABLES[CONVERSION.name]:
