@@ -6,22 +6,13 @@ import zipfile
 from feedyard.plans import repair
 from feedyard.schemas import CONVERSION, RICH, STANDARD
 from feedyard.sources.tables import FeedTables
-from feedyard.sources.warehouse import FACT_SCHEMAS, Warehouse
+from feedyard.sources.warehouse import Warehouse
 from tests.conftest import data_dir
-from tests.feeds import ADV_HEADER, ADV_ROWS, LINES_SCHEMA, file_lines
+from tests.feeds import feed, file_lines, write_folder
 
 A, B, C = (f"MM_CLD_Standard_1_26120{n}_01.csv" for n in (1, 2, 3))
 CONV, RICH_FILE = "MM_CLD_Conversion_1_261201.csv", "MM_CLD_Rich_1_261201_01.csv"
 ZIPS = ["MM_CLD_Rich_1_261201.zip", "MM_CLD_Rich_1_261202.zip", "MM_CLD_Rich_1_261203.zip", "MM_CLD_Rich_1_261204.zip"]
-TIME = {"EventDate", "ConversionDate", "InteractionDate"}
-
-
-def feed(kind, *rows):
-    """A file's lines: its header, then rows with the given fields, `1` for other numbers and texts."""
-    lines = [",".join(kind.names)]
-    for row in rows:
-        lines.append(",".join(row.get(n, "12/1/2026 1:00:00 AM" if n in TIME else "1") for n in kind.names))
-    return lines
 
 
 def zipped(lines, name=RICH_FILE):
@@ -52,19 +43,11 @@ def test_missing_rows_come_back_once(spark, scratch_dir):
     ]
     # the first archive is recorded itself, the second by its member's name
     names = [A, B, CONV, "MM_CLD_Standard_1_261204_01.csv", ZIPS[0], ZIPS[3], RICH_FILE]
-    tables = {
-        "feed_lines": spark.createDataFrame(lines, LINES_SCHEMA),
-        "match_lines": spark.createDataFrame(file_lines("MM_CLD_Match_AdvertisersMatchFile_240101.csv", [ADV_HEADER] + ADV_ROWS), LINES_SCHEMA),
-        "feed_archives": spark.createDataFrame(archives, "archive_name string, content binary"),
-        "processed_files": spark.createDataFrame([(n,) for n in names], "filename string").selectExpr("filename", "current_timestamp() AS ts"),
+    stored = {
+        "std_events": {"EventID": "'e-1'", "EventDate": "TIMESTAMP_NTZ '2026-12-01 01:00:00'", "event_date": "DATE '2026-12-01'", "advertiser_table": "'Std_Former'"},
+        "conv_events": {"ConversionID": "'c-1'"},
     }
-    for name, table in tables.items():
-        table.write.parquet(f"{scratch_dir}/{name}.parquet")
-    stored = {"std_events": {"EventID": "'e-1'", "EventDate": "TIMESTAMP_NTZ '2026-12-01 01:00:00'", "event_date": "DATE '2026-12-01'", "advertiser_table": "'Std_Former'"}}
-    stored |= {"conv_events": {"ConversionID": "'c-1'"}, "rich_events": {}}
-    for name, values in stored.items():
-        columns = [f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_SCHEMAS[name]]
-        spark.range(1 if values else 0).selectExpr(*columns).write.parquet(f"{scratch_dir}/{name}.parquet")
+    write_folder(spark, scratch_dir, lines, archives, names, stored)
 
     t = FeedTables(spark, scratch_dir)
     wh = Warehouse(spark, f"{scratch_dir}/warehouse", seed=t)
