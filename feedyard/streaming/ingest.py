@@ -19,7 +19,7 @@ from feedyard.operators import dimensions as dims
 from feedyard.operators import facts
 from feedyard.operators.files import unrecorded
 from feedyard.schemas import CONVERSION, RICH, STANDARD
-from feedyard.session import ensure_checkpoint_dir
+from feedyard.session import ensure_checkpoint_dir, staged
 from feedyard.sources.keys import StoredKeys
 from feedyard.sources.warehouse import Warehouse
 
@@ -41,23 +41,21 @@ def ingest_batch(batch: DataFrame, wh: Warehouse, match_lines: DataFrame, run_ts
     lines = unrecorded(batch, wh.ledger()).persist()
     try:
         amap = dims.advertiser_map(match_lines)
-        std = facts.new_standard_rows(facts.standard_rows(lines, amap), wh.facts("std_events"))
+        parsed = {k.name: staged(facts.parsed_kind(lines, k)) for k in (STANDARD, CONVERSION, RICH)}
+        std = facts.new_standard_rows(facts.standard_rows(lines, amap, parsed["Standard"]), wh.facts("std_events"))
         stored_keys = StoredKeys(wh, "conv_events", CONVERSION)
-        conv = facts.new_keyed_rows(facts.kind_rows(lines, CONVERSION), stored_keys.read(), CONVERSION)
-        rich = facts.new_kind_rows(facts.kind_rows(lines, RICH), wh.facts("rich_events"), RICH)
+        conv = facts.new_keyed_rows(facts.kind_rows(lines, CONVERSION, parsed["Conversion"]), stored_keys.read(), CONVERSION)
+        rich = facts.new_kind_rows(facts.kind_rows(lines, RICH, parsed["Rich"]), wh.facts("rich_events"), RICH)
         for table, rows, kind in (("conv_events", conv, CONVERSION), ("rich_events", rich, RICH), ("std_events", std, STANDARD)):
-            rows = rows.persist()
+            rows = staged(rows)  # fixed before its own writes change the store
             # the source positions are recorded before the rows, so a replay after a stop in
             # between still reports them (the facts then drop out as already stored)
             done = rows.select(F.lit(kind.name).alias("kind"), "file_name", "line_no")
             wh.append_source_lines("ingested", done, lines)
             wh.append(table, rows.drop("file_name", "line_no"))
             if kind is CONVERSION:
-                # rows lost from memory are computed again, without those just stored; the keys then lack
-                # some, and the next batch builds them anew
                 stored_keys.append(rows)
-            rows.unpersist()
-        wh.append_source_lines("rejects", facts.all_rejects(lines), lines)
+        wh.append_source_lines("rejects", facts.all_rejects(lines, parsed), lines)
         files = lines.select(F.col("file_name").alias("filename")).distinct()
         files = files.join(wh.ledger().select("filename"), "filename", "left_anti")
         wh.append(
