@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from feedyard.plans import daily
+from feedyard.plans import daily, loads
 from feedyard.schemas import CONVERSION, STANDARD
 from tests.feeds import feed, file_lines, write_folder
 
@@ -39,3 +39,10 @@ def test_report_after_the_update(spark, folder):
         (7, day(2)): ("Acme Co", 3, 0, 0, 0, None),
         (1, day(1)): (None, 0, 0, 0, 1, 2.5),
     }
+
+
+def test_redelivery_report_parses_the_feeds_once(spark, folder):
+    report = loads.redelivery_report(spark, folder)
+    # what is left to do reads typed rows, not the feeds' text
+    assert report.inputFiles() and not any("feed_lines" in f for f in report.inputFiles())
+    assert sorted(map(tuple, report.collect())) == [("MM_CLD_Standard_1_261203_01.csv", 3, 1, 1), ("MM_CLD_Standard_1_undated.csv", 2, 1, 0)]
