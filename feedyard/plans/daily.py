@@ -33,6 +33,8 @@ from feedyard.sources.zips import read_zip_lines
 
 RUN_TS = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 EVENT_KINDS = ("Standard", "Rich", "Conversion")
+# Tasks a core that the pending lines are dealt to.
+TASKS_PER_CORE = 4
 
 
 @dataclass
@@ -141,6 +143,10 @@ class DailyPlan:
             plain_events = bounded_broadcast(plain_events, F.length("file_name"))
         event_lines = landing.feed_lines.join(plain_events, "file_name").select("file_name", "line_no", "line", "feed_kind")
         self.event_lines = event_lines.unionByName(member_lines.filter(F.col("feed_kind").isin(*EVENT_KINDS)))
+        if stage:
+            # pending files lie side by side, in few of the tasks that read the folder; parsing needs them all
+            tasks = TASKS_PER_CORE * wh.spark.sparkContext.defaultParallelism
+            self.event_lines = staged(self.event_lines.repartition(tasks))
         pending_match = landing.match_lines.join(plain.filter(F.col("kind") == "Match").select("file_name"), "file_name", "left_semi")
         self.pending_match = pending_match.unionByName(member_match)
         # the run's own dimension snapshots take part in routing

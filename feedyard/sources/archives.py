@@ -110,13 +110,18 @@ def _zip_inventory_udtf():
     return udtf(ZipInventory, returnType="readable boolean, members int, lines bigint, member_name string, error string")
 
 
+def _dealt(archives: DataFrame) -> DataFrame:
+    """Archive rows over all cores: they are few and small before they are unpacked, so a scan puts them in one task."""
+    return archives.select("archive_name", "content").repartition(archives.sparkSession.sparkContext.defaultParallelism)
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """archive_name, member_name, line_no, line, error for every archive row.
 
     An `error` without a member_name concerns the whole archive, else only that member.
     """
     zip_lines = _zip_lines_udtf()
-    return archives.select("archive_name", "content").lateralJoin(zip_lines(F.col("content").outer())).drop("content")
+    return _dealt(archives).lateralJoin(zip_lines(F.col("content").outer())).drop("content")
 
 
 def refused_files(lines: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def whole_archives(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def archive_inventory_rows(archives: DataFrame) -> DataFrame:
     zip_inventory = _zip_inventory_udtf()
-    return archives.select("archive_name", "content").lateralJoin(zip_inventory(F.col("content").outer())).drop("content")
+    return _dealt(archives).lateralJoin(zip_inventory(F.col("content").outer())).drop("content")
 
 
 def register(spark: SparkSession) -> None:

@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedyard.plans import daily, loads
 from feedyard.schemas import CONVERSION, STANDARD
+from feedyard.sources.tables import FeedTables
+from feedyard.sources.warehouse import scratch_warehouse
 from tests.feeds import feed, file_lines, write_folder
 
 
@@ -41,6 +44,16 @@ def test_report_after_the_update(spark, folder):
     }
 
 
+def test_pending_lines_of_one_folder_file_are_parsed_by_several_tasks(spark, folder):
+    t = FeedTables(spark, folder)
+    t.feed_lines.coalesce(1).write.parquet(f"{folder}/one")
+    landing = daily.Landing.from_tables(t)
+    landing.feed_lines = spark.read.parquet(f"{folder}/one")
+    lines = daily.plan_daily_update(landing, scratch_warehouse(spark, t), stage=True).event_lines
+    assert lines.count() == landing.feed_lines.count()
+    assert lines.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_redelivery_report_parses_the_feeds_once(spark, folder):
     report = loads.redelivery_report(spark, folder)
     # what is left to do reads typed rows, not the feeds' text
