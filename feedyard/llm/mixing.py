@@ -76,8 +76,8 @@ def train(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = SAM
     """Fit on at most `per_domain` documents of each domain, of those whose doc_id is in `labels`.
 
     `docs` has doc_id, text and the column `domain`; rows where that is null take no part.  The
-    sample is picked by a hash of doc_id, and only its texts are fetched.  Without any such document
-    the classifier knows no domains.
+    sample is picked by a hash of doc_id and fitted in one task, so that only the classifier reaches the
+    driver.  Without any such document the classifier knows no domains.
     """
     docs = docs.filter(F.col(domain).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "text", F.col(domain).alias("domain"))
     known = docs.select("doc_id", "domain").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -92,12 +92,21 @@ def train(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = SAM
     def frequencies(texts: pd.Series) -> pd.Series:
         return pd.Series([trigram_frequencies(t).tobytes() for t in texts], dtype="object")
 
-    # the texts stay in the tasks; each document sends a few thousand numbers
-    sample = docs.join(F.broadcast(picked), ["doc_id", "domain"]).select(frequencies("text").alias("x"), "domain").collect()
-    if not sample:
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = sorted((x, d) for batch in batches for x, d in zip(batch["x"], batch["domain"], strict=True))
+        if not sample:
+            return
+        model = fit(np.stack([np.frombuffer(x, dtype=np.float32) for x, _ in sample]), [d for _, d in sample])
+        yield pd.DataFrame({"domains": [model.domains], "weights": [model.weights.tobytes()], "bias": [model.bias.tobytes()]})
+
+    # the texts stay where they are; each document sends a few thousand numbers to the one task that fits
+    sample = docs.join(F.broadcast(picked), ["doc_id", "domain"]).select(frequencies("text").alias("x"), "domain")
+    kind = docs.schema["domain"].dataType.simpleString()
+    row = sample.repartition(1).mapInPandas(fitted, f"domains array<{kind}>, weights binary, bias binary").first()
+    if row is None:  # an empty sample
         return DomainClassifier([], np.zeros((1 << TRIGRAM_BITS, 0), np.float32), np.zeros(0, np.float32))
-    sample.sort()
-    return fit(np.stack([np.frombuffer(r["x"], dtype=np.float32) for r in sample]), [r["domain"] for r in sample])
+    weights, bias = (np.frombuffer(row[c], dtype=np.float32) for c in ("weights", "bias"))
+    return DomainClassifier(row["domains"], weights.reshape(-1, len(bias)), bias)
 
 
 def with_memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:

@@ -271,3 +271,19 @@ def test_no_documents(spark):
     assert repeated_passages.without_copies(none).count() == 0
     assert near_duplicates.keep_one_of_each(none).count() == 0
     assert decontamination.find_items(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+def test_language_classifier_is_fitted_in_a_task(spark, monkeypatch):
+    fit = mixing.fit
+
+    def fit_in_task(x, domains):
+        from pyspark import TaskContext
+
+        assert TaskContext.get() is not None, "the sample was gathered outside the tasks"
+        return fit(x, domains)
+
+    monkeypatch.setattr(mixing, "fit", fit_in_task)
+    # texts made up for the test
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de")], "doc_id long, text string, lang string")
+    assert mixing.train(docs, docs.select("doc_id"), "lang").domains == ["de", "en"]
+    assert mixing.train(docs.limit(0), docs.select("doc_id"), "lang").domains == []
